@@ -1,0 +1,20 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, functions as F
+
+# Largest dimension (in rows) that lookups broadcast to every task.  Beyond it
+# the lookup falls back to a shuffle join, which AQE may still turn into a
+# broadcast or split when skewed.
+BROADCAST_ROW_LIMIT = 2_000_000
+
+
+def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Hint a broadcast of ``dim`` only after checking it has at most ``max_rows``.
+
+    The check reads at most ``max_rows + 1`` rows of the (already pruned)
+    dimension, so its cost is bounded whatever the table's size.
+    """
+    small = dim.limit(max_rows + 1).count() <= max_rows
+    return F.broadcast(dim) if small else dim
