@@ -118,3 +118,162 @@ def unattributed_checkouts(spark: SparkSession, root: str) -> DataFrame:
     """Known users' checkouts no click within 30 minutes explains, with the reason."""
     checkouts, clicks, users = _inputs(spark, root)
     return reports.unattributed(checkouts, clicks, users, 30)
+
+
+def attribute_checkouts_incremental(spark: SparkSession, checkouts: DataFrame, clicks: DataFrame,
+                                    users: DataFrame, table: KeyedTable, batch_id: int,
+                                    lookback_minutes: int = 30) -> bool:
+    """Recompute attribution over everything arrived so far and merge it into ``table``.
+
+    New and changed rows are written and checkouts that lost their rank are
+    deleted, in one atomic merge per batch; a replayed batch id is skipped.
+    The left-anti comparison against the stored rows (with NULL-safe column
+    matching) keeps unchanged rows, and their processing time, as they were.
+    """
+    result = A.attribute_checkouts(checkouts, clicks, users, lookback_minutes, "user_product")
+    return table.sync(result, batch_id=batch_id)
+
+
+# DuckDB statements of what the attribution jobs return, over the landed
+# tables registered as views under their own names.  Used by the tests.
+
+KNOWN_PAIRS_SQL = """
+WITH co AS (
+  SELECT c.*, u.username AS user_name FROM checkout_log c JOIN shop_users u ON c.user_id = u.id),
+pairs AS (
+  SELECT co.*, cl.click_id, cl.user_id AS click_user_id, cl.product_id AS click_product_id,
+         cl.datetime_occured AS click_time, cl.arrival_time AS click_arrival,
+         cl.topic_offset AS click_offset
+  FROM co LEFT JOIN click_log cl
+    ON co.user_id = cl.user_id AND co.product_id = cl.product_id
+   AND cl.datetime_occured <= co.datetime_occured
+   AND co.datetime_occured <= cl.datetime_occured + INTERVAL {minutes} MINUTE)
+"""
+
+ATTRIBUTE_CHECKOUTS_BACKFILL_SQL = KNOWN_PAIRS_SQL.format(minutes=30) + """,
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY click_user_id, click_product_id
+    ORDER BY click_time NULLS LAST, click_id NULLS LAST, datetime_occured NULLS LAST,
+             checkout_id NULLS LAST, arrival_time NULLS LAST, click_arrival NULLS LAST) AS rn
+  FROM pairs),
+survivors AS (
+  SELECT *, row_number() OVER (PARTITION BY checkout_id
+    ORDER BY datetime_occured DESC NULLS LAST, arrival_time DESC NULLS LAST) AS rn2
+  FROM ranked WHERE rn = 1 AND checkout_id IS NOT NULL)
+SELECT checkout_id, user_id, user_name, click_id, product_id, payment_method,
+       CAST(total_amount AS DOUBLE) AS total_amount, shipping_address, billing_address,
+       user_agent, ip_address, datetime_occured AS checkout_time, click_time,
+       click_arrival AS click_time_source, arrival_time AS checkout_time_source
+FROM survivors WHERE rn2 = 1
+"""
+
+PER_CHECKOUT_SQL = """
+WITH co AS (
+  SELECT c.*, u.username AS user_name,
+         row_number() OVER () AS _row
+  FROM checkout_log c JOIN shop_users u ON c.user_id = u.id),
+pairs AS (
+  SELECT co.*, cl.click_id, cl.datetime_occured AS click_time, cl.arrival_time AS click_arrival
+  FROM co LEFT JOIN click_log cl
+    ON co.user_id = cl.user_id AND co.product_id = cl.product_id
+   AND cl.datetime_occured <= co.datetime_occured
+   AND co.datetime_occured <= cl.datetime_occured + INTERVAL 60 MINUTE),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY _row
+    ORDER BY click_time NULLS LAST, click_id NULLS LAST, click_arrival NULLS LAST) AS rn
+  FROM pairs)
+"""
+
+ATTRIBUTE_CHECKOUTS_PER_CHECKOUT_SQL = PER_CHECKOUT_SQL + """
+SELECT checkout_id, user_id, user_name, click_id, product_id,
+       CAST(total_amount AS DOUBLE) AS total_amount, datetime_occured AS checkout_time,
+       click_time, arrival_time AS checkout_arrival, click_arrival
+FROM ranked WHERE rn = 1
+"""
+
+ATTRIBUTED_REVENUE_BY_PRODUCT_SQL = PER_CHECKOUT_SQL + """
+SELECT r.product_id, p.name, count(*) AS attributed,
+       sum(CAST(r.total_amount AS DOUBLE)) AS amount, count(DISTINCT r.user_id) AS distinct_users
+FROM ranked r LEFT JOIN catalog_products p ON p.id = r.product_id
+WHERE r.rn = 1 AND r.click_time IS NOT NULL
+GROUP BY r.product_id, p.name
+"""
+
+LATEST_ATTRIBUTIONS_SQL = ATTRIBUTE_CHECKOUTS_BACKFILL_SQL.replace(
+    "SELECT checkout_id, user_id, user_name, click_id, product_id, payment_method,",
+    "SELECT * FROM (SELECT checkout_id, user_id, user_name, click_id, product_id, payment_method,"
+) + """) WHERE checkout_time IS NOT NULL
+ORDER BY checkout_time DESC, checkout_id DESC LIMIT 5
+"""
+LATEST_ATTRIBUTIONS_SQL = ("SELECT checkout_id, click_id, checkout_time, click_time, user_name FROM ("
+                           + LATEST_ATTRIBUTIONS_SQL + ")")
+
+JOIN_CHECKOUTS_TO_CLICKS_SQL = KNOWN_PAIRS_SQL.format(minutes=30) + """
+SELECT checkout_id, topic_offset AS checkout_offset, click_id, click_offset, user_id, product_id,
+       datetime_occured AS checkout_time, click_time
+FROM pairs
+"""
+
+ATTRIBUTION_LOOKBACK_SWEEP_SQL = """
+WITH co AS (SELECT c.* FROM checkout_log c WHERE c.user_id IN (SELECT id FROM shop_users)),
+l AS (SELECT unnest([15, 30, 60, 120]) AS lookback_minutes),
+hits AS (
+  SELECT l.lookback_minutes,
+         (SELECT count(*) FROM co) AS checkouts,
+         (SELECT count(*) FROM co WHERE EXISTS (
+            SELECT 1 FROM click_log cl WHERE cl.user_id = co.user_id AND cl.product_id = co.product_id
+              AND cl.datetime_occured <= co.datetime_occured
+              AND co.datetime_occured <= cl.datetime_occured + to_minutes(l.lookback_minutes))) AS attributed
+  FROM l)
+SELECT CAST(lookback_minutes AS INTEGER) AS lookback_minutes, checkouts, attributed,
+       CASE WHEN checkouts > 0 THEN attributed / checkouts END AS share
+FROM hits
+"""
+
+ATTRIBUTION_DAILY_SUMMARY_SQL = """
+WITH co AS (
+  SELECT c.*, c.user_id IN (SELECT id FROM shop_users) AS known,
+         EXISTS (SELECT 1 FROM click_log cl WHERE cl.user_id = c.user_id AND cl.product_id = c.product_id
+                 AND cl.datetime_occured <= c.datetime_occured
+                 AND c.datetime_occured <= cl.datetime_occured + INTERVAL 30 MINUTE) AS in30,
+         EXISTS (SELECT 1 FROM click_log cl WHERE cl.user_id = c.user_id AND cl.product_id = c.product_id
+                 AND cl.datetime_occured <= c.datetime_occured
+                 AND c.datetime_occured <= cl.datetime_occured + INTERVAL 60 MINUTE) AS in60
+  FROM checkout_log c WHERE c.datetime_occured IS NOT NULL)
+SELECT CAST(datetime_occured AS DATE) AS day, count(*) AS checkouts,
+       count(*) FILTER (WHERE known) AS known_user,
+       count(*) FILTER (WHERE known AND in30) AS attributed_30,
+       count(*) FILTER (WHERE known AND in60) AS attributed_60,
+       sum(CAST(total_amount AS DOUBLE)) FILTER (WHERE known AND in60) AS amount_60
+FROM co GROUP BY 1
+"""
+
+UNATTRIBUTED_CHECKOUTS_SQL = """
+WITH co AS (SELECT c.* FROM checkout_log c WHERE c.user_id IN (SELECT id FROM shop_users)),
+miss AS (
+  SELECT * FROM co WHERE NOT EXISTS (
+    SELECT 1 FROM click_log cl WHERE cl.user_id = co.user_id AND cl.product_id = co.product_id
+      AND cl.datetime_occured <= co.datetime_occured
+      AND co.datetime_occured <= cl.datetime_occured + INTERVAL 30 MINUTE))
+SELECT checkout_id, topic_offset, user_id, product_id, datetime_occured AS checkout_time,
+  CASE WHEN EXISTS (SELECT 1 FROM click_log cl WHERE cl.user_id = miss.user_id
+                      AND cl.product_id = miss.product_id
+                      AND cl.datetime_occured < miss.datetime_occured - INTERVAL 30 MINUTE)
+         THEN 'click_too_old'
+       WHEN EXISTS (SELECT 1 FROM click_log cl WHERE cl.user_id = miss.user_id
+                      AND cl.product_id = miss.product_id
+                      AND cl.datetime_occured > miss.datetime_occured)
+         THEN 'click_after_checkout'
+       ELSE 'no_click' END AS reason
+FROM miss
+"""
+
+ATTRIBUTION_CANDIDATE_FANOUT_SQL = KNOWN_PAIRS_SQL.format(minutes=30) + """,
+g AS (
+  SELECT user_id, product_id, count(*) AS pairs,
+         count(DISTINCT (topic_partition, topic_offset)) AS checkouts
+  FROM pairs WHERE click_time IS NOT NULL GROUP BY user_id, product_id)
+SELECT CAST(row_number() OVER (ORDER BY pairs DESC, user_id, product_id) AS INTEGER) AS rank,
+       user_id, product_id, pairs, checkouts
+FROM g ORDER BY pairs DESC, user_id, product_id LIMIT 20
+"""

@@ -41,16 +41,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, as named by ``spark.checkpoint.dir``.
 
     Jobs write intermediate tables, sinks and streaming checkpoints below it
-    when the caller does not pass explicit paths.  A machine-local folder would
-    not survive the loss of an executor, so there is no local fallback here.
+    when the caller does not pass explicit paths.  Without it, the session's
+    table warehouse is used; a machine-local temporary folder would not
+    survive the loss of an executor, so it is never chosen here.
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; set it to a folder every executor "
-            "can reach, or pass explicit output paths")
+        # The table warehouse is the other location a cluster shares by design.
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path.rstrip("/")
 
 

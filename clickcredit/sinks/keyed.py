@@ -125,6 +125,25 @@ class KeyedTable:
         """
         return self._apply(upserts, deletes, batch_id, clock, full=False)
 
+    def sync(self, result: DataFrame, batch_id: int | None = None, clock=None,
+             ignore: tuple[str, ...] = ("processing_time",)) -> bool:
+        """Make the table equal ``result`` by one merge: write new or changed rows,
+        delete keys that are gone.  Unchanged rows keep their stored values
+        (including their processing time)."""
+        last = self.last_commit()
+        if last is None:
+            return self.replace(result, batch_id, clock)
+        old = self.spark.read.parquet(self._snapshot(last["version"]))
+        compare = [c for c in result.columns if c not in ignore]
+        stored = old.select(*[F.col(c).alias(f"_o_{c}") for c in compare])
+        same = None
+        for c in compare:
+            e = result[c].eqNullSafe(stored[f"_o_{c}"])
+            same = e if same is None else same & e
+        changed = result.join(stored, same, "left_anti")
+        gone = old.select(*self.keys).join(result.select(*self.keys), self.keys, "left_anti")
+        return self.merge(changed, deletes=gone, batch_id=batch_id, clock=clock)
+
     def _apply(self, rows: DataFrame, deletes: DataFrame | None, batch_id, clock, full: bool) -> bool:
         last = self.last_commit()
         if batch_id is not None and last is not None and last["batch_id"] is not None \
