@@ -95,3 +95,40 @@ def load_products_dimension(spark: SparkSession, root: str, target: str | None =
     table = KeyedTable(spark, f"{base}/products", ["id"])
     table.replace(good)
     return table.read().select("id", "name", "description", "price")
+
+
+# DuckDB statements of what the dimension jobs return.
+
+USERS_SCAN_SQL = "SELECT id, username FROM shop_users"
+
+PRODUCTS_SCAN_SQL = "SELECT id, name, price FROM catalog_products"
+
+ENRICH_CHECKOUTS_WITH_USERS_SQL = """
+SELECT c.checkout_id, c.user_id, u.username AS user_name, c.product_id, c.payment_method,
+       c.total_amount, c.shipping_address, c.billing_address, c.user_agent, c.ip_address,
+       c.datetime_occured, c.arrival_time
+FROM checkout_log c JOIN shop_users u ON c.user_id = u.id
+"""
+
+UNKNOWN_USER_CHECKOUTS_SQL = """
+SELECT checkout_id, user_id, topic_partition, topic_offset, arrival_time,
+       CASE WHEN user_id IS NULL THEN 'null_user' ELSE 'unknown_user' END AS reason,
+       coalesce(user_id IS NOT NULL AND EXISTS (
+         SELECT 1 FROM user_changes ch WHERE ch.id = c.user_id AND ch.op = 'c'
+           AND ch.changed_at > c.arrival_time), false) AS created_later
+FROM checkout_log c
+WHERE user_id IS NULL OR user_id NOT IN (SELECT id FROM shop_users)
+"""
+
+LOAD_PRODUCTS_DIMENSION_SQL = """
+SELECT id, name, description, price FROM catalog_products p
+WHERE name IS NOT NULL AND price IS NOT NULL AND length(name) <= 255
+  AND (SELECT count(*) FROM catalog_products q WHERE q.id = p.id) = 1
+"""
+
+LOAD_USERS_DIMENSION_SQL = """
+SELECT id, username FROM shop_users s
+WHERE username IS NOT NULL AND password IS NOT NULL
+  AND length(username) <= 255 AND length(password) <= 255
+  AND (SELECT count(*) FROM shop_users t WHERE t.id = s.id) = 1
+"""

@@ -134,3 +134,90 @@ def publish_events(spark: SparkSession, root: str, target: str | None = None) ->
     path = target or run_dir(spark, "topic_clicks")
     messages.write.mode("append").parquet(path)
     return spark.read.parquet(path)
+
+
+# DuckDB statements of what the event jobs return (processing_time aside),
+# over the landed tables registered as views under their own names.
+
+def _first_per_group(table: str, id_col: str) -> str:
+    return f"""
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY {id_col}, product_id, user_id
+    ORDER BY datetime_occured NULLS LAST, arrival_time, topic_offset) AS rn
+  FROM {table}) WHERE rn = 1"""
+
+
+DEDUP_CLICKS_SQL = ("SELECT click_id, user_id, product_id, product, price, url, user_agent, ip_address, "
+                    "datetime_occured FROM (" + _first_per_group("click_log", "click_id") + ")")
+
+DEDUP_CHECKOUTS_SQL = ("SELECT checkout_id, user_id, product_id, payment_method, total_amount, "
+                       "shipping_address, billing_address, user_agent, ip_address, datetime_occured FROM ("
+                       + _first_per_group("checkout_log", "checkout_id") + ")")
+
+
+def _sink_rebuild(table: str, id_col: str, columns: str) -> str:
+    return f"""
+WITH s AS ({_first_per_group(f"(SELECT * FROM {table} WHERE {id_col} IS NOT NULL)", id_col)}),
+t AS (SELECT *, row_number() OVER (PARTITION BY {id_col} ORDER BY arrival_time DESC, topic_offset DESC) AS rn2
+      FROM s)
+SELECT {columns} FROM t WHERE rn2 = 1"""
+
+
+CLICKS_SINK_BACKFILL_SQL = _sink_rebuild(
+    "click_log", "click_id",
+    "click_id, user_id, product_id, product, CAST(price AS DECIMAL(10,2)) AS price, url, user_agent, "
+    "ip_address, datetime_occured")
+
+CHECKOUTS_SINK_BACKFILL_SQL = _sink_rebuild(
+    "checkout_log", "checkout_id",
+    "checkout_id, user_id, product_id, payment_method, CAST(total_amount AS DOUBLE) AS total_amount, "
+    "shipping_address, billing_address, user_agent, ip_address, datetime_occured")
+
+_CENTS = "round(CAST(total_amount AS DOUBLE) * 100)"
+_MONEY = f"CASE WHEN abs({_CENTS}) <= 9999999999 THEN CAST({_CENTS} AS DECIMAL(18,0)) / 100 END"
+_OVERFLOW = f"coalesce(abs({_CENTS}) > 9999999999, false)"
+
+CONFORM_CHECKOUTS_TO_ARCHIVE_SQL = f"""
+SELECT checkout_id, user_id, product_id, payment_method, {_MONEY} AS total_amount,
+       CAST(total_amount AS DOUBLE) AS amount_double, shipping_address, billing_address,
+       user_agent, ip_address, datetime_occured, thread_id, {_OVERFLOW} AS overflow
+FROM checkout_log
+"""
+
+ARCHIVE_CHECKOUTS_SQL = f"""
+SELECT checkout_id, user_id, product_id, payment_method, {_MONEY} AS total_amount,
+       shipping_address, billing_address, user_agent, ip_address, datetime_occured, thread_id,
+       CAST(datetime_occured AS DATE) AS event_date
+FROM checkout_log WHERE datetime_occured IS NOT NULL AND NOT {_OVERFLOW}
+"""
+
+ARCHIVE_EVENTS_SQL = """
+SELECT click_id, user_id, product_id, product, CAST(price AS DECIMAL(10,2)) AS price, url,
+       user_agent, ip_address, datetime_occured, thread_id, CAST(datetime_occured AS DATE) AS event_date
+FROM click_log WHERE datetime_occured IS NOT NULL
+"""
+
+
+def _violations(table: str, id_col: str, rules: list[tuple[str, str]]) -> str:
+    parts = [f"SELECT topic_partition, topic_offset, {id_col}, '{name}' AS rule FROM c WHERE {cond}"
+             for name, cond in [("null_key", f"{id_col} IS NULL"),
+                                ("repeated_key", f"{id_col} IS NOT NULL AND n > 1")] + rules]
+    return (f"WITH c AS (SELECT *, count(*) OVER (PARTITION BY {id_col}) AS n FROM {table})\n"
+            + "\nUNION ALL\n".join(parts))
+
+
+CHECK_SINK_CONSTRAINTS_SQL = _violations("click_log", "click_id", [
+    ("null_time", "datetime_occured IS NULL"),
+    ("long_product", "length(product) > 255"),
+    ("long_user_agent", "length(user_agent) > 255"),
+    ("long_ip", "length(ip_address) > 45"),
+    ("price_overflow", "abs(round(price * 100)) > 9999999999"),
+])
+
+CHECK_CHECKOUT_CONSTRAINTS_SQL = _violations("checkout_log", "checkout_id", [
+    ("null_time", "datetime_occured IS NULL"),
+    ("long_payment_method", "length(payment_method) > 255"),
+    ("long_user_agent", "length(user_agent) > 255"),
+    ("long_ip", "length(ip_address) > 45"),
+    ("amount_overflow", f"abs({_CENTS}) > 9999999999"),
+])

@@ -70,3 +70,121 @@ def late_event_counts(spark: SparkSession, root: str) -> DataFrame:
 def watermark_progress(spark: SparkSession, root: str) -> DataFrame:
     """How each stream's watermark advances per minute of arrival."""
     return lateness.watermark_progress(_events(spark, root), 10)
+
+
+# DuckDB statements of what the monitoring jobs return.
+
+_COUNTERS = "('gc_time_ms_total', 'source_bytes_consumed_total')"
+_GAUGES = ("('heap_used_bytes', 'emit_event_time_lag_ms', 'bytes_in_per_second', "
+           "'bytes_out_per_second', 'job_uptime_ms', 'job_restarts')")
+
+
+def _samples(metrics: str) -> str:
+    return (f"SELECT DISTINCT * FROM metric_samples WHERE metric IN {metrics} "
+            "AND value IS NOT NULL AND NOT isnan(value)")
+
+
+COUNTER_RATE_SQL = f"""
+WITH s AS ({_samples(_COUNTERS)}),
+d AS (SELECT *, lag(ts) OVER w AS pts, lag(value) OVER w AS pv FROM s
+      WINDOW w AS (PARTITION BY metric, job, instance ORDER BY ts)),
+steps AS (SELECT *, CASE WHEN value >= pv THEN value - pv ELSE value END AS delta FROM d
+          WHERE pv IS NOT NULL)
+SELECT s.metric, s.job, s.instance, s.ts,
+       coalesce((SELECT sum(delta) FROM steps p WHERE p.metric = s.metric AND p.job = s.job
+                   AND p.instance = s.instance AND p.pts >= s.ts - INTERVAL 5 MINUTE
+                   AND p.ts <= s.ts), 0) / 300 * 0.001 AS rate
+FROM s
+"""
+
+COUNTER_RESETS_SQL = f"""
+WITH s AS ({_samples(_COUNTERS)}),
+d AS (SELECT *, lag(ts) OVER w AS previous_ts, lag(value) OVER w AS previous_value FROM s
+      WINDOW w AS (PARTITION BY metric, job, instance ORDER BY ts))
+SELECT metric, job, instance, ts, previous_ts, previous_value, value FROM d
+WHERE value < previous_value
+"""
+
+GAUGE_SUMMARY_SQL = f"""
+SELECT metric, job, instance, count(*) AS samples, min(value) AS min_value, max(value) AS max_value,
+       avg(value) AS mean_value, arg_max(value, ts) AS current_value, max(ts) AS last_ts
+FROM ({_samples(_GAUGES)}) GROUP BY metric, job, instance
+"""
+
+GAUGE_HOURLY_ROLLUP_SQL = f"""
+SELECT metric, job, instance, date_trunc('hour', ts) AS hour, count(*) AS samples,
+       min(value) AS min_value, max(value) AS max_value, avg(value) AS mean_value
+FROM ({_samples(_GAUGES)}) GROUP BY ALL
+"""
+
+JOB_HEALTH_SQL = f"""
+SELECT job, instance, date_trunc('hour', ts) AS hour,
+       arg_max(value, ts) FILTER (WHERE metric = 'job_uptime_ms') AS uptime_ms,
+       arg_max(value, ts) FILTER (WHERE metric = 'job_restarts') AS restarts,
+       max(ts) AS last_ts
+FROM ({_samples("('job_uptime_ms', 'job_restarts')")}) GROUP BY ALL
+"""
+
+INSTANCE_LIFETIMES_SQL = """
+SELECT instance, any_value(job) AS job, min(ts) AS first_seen, max(ts) AS last_seen,
+       count(*) AS rows, count(*) FILTER (WHERE value IS NULL OR isnan(value)) AS null_values,
+       count(DISTINCT metric) AS metrics
+FROM (SELECT DISTINCT * FROM metric_samples) GROUP BY instance
+"""
+
+SCRAPE_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT metric, job, instance, ts FROM metric_samples),
+g AS (SELECT *, lead(ts) OVER (PARTITION BY metric, job, instance ORDER BY ts) AS gap_end FROM t)
+SELECT metric, job, instance, ts AS gap_start, gap_end,
+       CAST(floor((epoch_us(gap_end) - epoch_us(ts)) / 5000000.0 + 0.5) AS BIGINT) - 1 AS missing
+FROM g WHERE epoch_us(gap_end) - epoch_us(ts) > 7500000
+"""
+
+_EVENTS = """
+SELECT 'clicks' AS stream, topic_partition, topic_offset, datetime_occured, arrival_time FROM click_log
+UNION ALL
+SELECT 'checkouts', topic_partition, topic_offset, datetime_occured, arrival_time FROM checkout_log
+"""
+
+EVENT_TIME_LAG_SQL = f"""
+WITH e AS ({_EVENTS})
+SELECT stream, date_trunc('minute', arrival_time) AS minute, count(*) AS events,
+       min((epoch_us(arrival_time) - epoch_us(datetime_occured)) / 1000.0) AS min_lag_ms,
+       avg((epoch_us(arrival_time) - epoch_us(datetime_occured)) / 1000.0) AS avg_lag_ms,
+       max((epoch_us(arrival_time) - epoch_us(datetime_occured)) / 1000.0) AS max_lag_ms
+FROM e WHERE datetime_occured IS NOT NULL GROUP BY ALL
+"""
+
+_MARKED = f"""
+WITH e AS ({_EVENTS}),
+w AS (SELECT *, max(datetime_occured) OVER (PARTITION BY stream
+        ORDER BY arrival_time, topic_partition, topic_offset
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - INTERVAL 10 SECOND AS watermark
+      FROM e WHERE datetime_occured IS NOT NULL),
+m AS (SELECT *, coalesce(datetime_occured <= watermark, false) AS late,
+        CAST((epoch_us(watermark) - epoch_us(datetime_occured)) // 1000 AS BIGINT) AS behind_ms
+      FROM w)
+"""
+
+LATE_EVENTS_SQL = _MARKED + """
+SELECT stream, topic_partition, topic_offset, datetime_occured, arrival_time, watermark, behind_ms
+FROM m WHERE late
+"""
+
+LATE_EVENT_COUNTS_SQL = _MARKED + """
+SELECT stream, date_trunc('hour', arrival_time) AS hour, count(*) AS arrivals,
+       count(*) FILTER (WHERE late) AS late, max(behind_ms) FILTER (WHERE late) AS max_behind_ms
+FROM m GROUP BY ALL
+"""
+
+WATERMARK_PROGRESS_SQL = _MARKED + """,
+a AS (SELECT stream, date_trunc('minute', arrival_time) AS minute, count(*) AS arrivals,
+             max(datetime_occured) AS mx FROM e GROUP BY ALL),
+l AS (SELECT stream, date_trunc('minute', arrival_time) AS minute, count(*) AS late
+      FROM m WHERE late GROUP BY ALL)
+SELECT a.stream, a.minute, a.arrivals,
+       max(a.mx) OVER (PARTITION BY a.stream ORDER BY a.minute
+                       ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - INTERVAL 10 SECOND AS watermark,
+       coalesce(l.late, 0) AS late
+FROM a LEFT JOIN l USING (stream, minute)
+"""

@@ -99,3 +99,23 @@ def record_throughput(spark: SparkSession, root: str) -> DataFrame:
         F.col("checkout_id").alias("event_id"))
     events = clicks.unionByName(checkouts).unionByName(wc).unionByName(wk)
     return throughput.records_per_minute(events)
+
+
+# DuckDB statements of what the envelope accounting jobs return.
+
+READ_TOPICS_FROM_EARLIEST_SQL = """
+SELECT topic, topic_partition, count(*) AS messages, min(topic_offset) AS min_offset,
+       max(topic_offset) AS max_offset, min(arrival_time) AS first_arrival,
+       max(arrival_time) AS last_arrival, CAST(sum(coalesce(octet_length(message_key), 0)) AS BIGINT) AS key_bytes,
+       CAST(sum(octet_length(message_value)) AS BIGINT) AS value_bytes
+FROM wire_messages GROUP BY topic, topic_partition
+"""
+
+BYTES_CONSUMED_SQL = """
+WITH m AS (SELECT topic, date_trunc('minute', arrival_time) AS minute,
+                  CAST(sum(octet_length(message_value)) AS BIGINT) AS bytes
+           FROM wire_messages GROUP BY ALL)
+SELECT topic, minute, bytes,
+       CAST(sum(bytes) OVER (PARTITION BY topic ORDER BY minute) AS BIGINT) AS total_bytes
+FROM m
+"""

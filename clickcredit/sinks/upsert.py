@@ -53,7 +53,7 @@ def merge_event_batch(batch: DataFrame, kind: str, sink: KeyedTable, survivors:
         stored = before.join(touched, cond, "left_semi").withColumn("_fresh", F.lit(False))
         candidates = stored.unionByName(fresh)
     # A stored survivor wins ties, so re-delivered rows never count as changes.
-    winners = first_row(candidates, keys, [*dedup.SURVIVOR_ORDER, "_fresh"])
+    winners = first_row(candidates, keys, [*dedup.survivor_order(), "_fresh"])
     changed = winners.where(F.col("_fresh")).drop("_fresh").cache()
     try:
         if per_id_order == "arrival":
