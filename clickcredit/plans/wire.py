@@ -56,14 +56,21 @@ def attribute_wire_messages(spark: SparkSession, root: str, target: str | None =
     """
     env = tables.wire_messages(spark, root)
     base = target or run_dir(spark, "attribute_wire_messages")
-    clicks = wire.decode_clicks(env)
-    checkouts = wire.decode_checkouts(env)
-    clicks.where(F.col("malformed")).unionByName(checkouts.where(F.col("malformed")),
-                                                 allowMissingColumns=True) \
-        .select("topic_partition", "topic_offset", "arrival_time", "message_key", "message_value") \
-        .write.mode("append").parquet(f"{base}/quarantine")
-    result = A.attribute_checkouts(wire.landed(checkouts), wire.landed(clicks),
-                                   tables.users_scan(spark, root), 30, "user_product")
+    # Decode each message once into a written table; the quarantine and the
+    # attribution both read it, and a lost executor recomputes from it.
+    decoded = wire.decode_clicks(env).withColumn("topic", F.lit("clicks")).unionByName(
+        wire.decode_checkouts(env).withColumn("topic", F.lit("checkouts")), allowMissingColumns=True)
+    decoded.write.mode("overwrite").partitionBy("topic").parquet(f"{base}/decoded")
+    stored = spark.read.parquet(f"{base}/decoded")
+    stored.where(F.col("malformed")).select(
+        "topic", "topic_partition", "topic_offset", "arrival_time", "message_key", "message_value"
+    ).write.mode("append").parquet(f"{base}/quarantine")
+    ok = stored.where(~F.col("malformed"))
+    clicks = ok.where(F.col("topic") == "clicks").select(*CLICK_COLUMNS, "topic_partition",
+                                                         "topic_offset", "arrival_time")
+    checkouts = ok.where(F.col("topic") == "checkouts").select(*CHECKOUT_COLUMNS, "topic_partition",
+                                                               "topic_offset", "arrival_time")
+    result = A.attribute_checkouts(checkouts, clicks, tables.users_scan(spark, root), 30, "user_product")
     table = KeyedTable(spark, f"{base}/attributed_checkouts", ["checkout_id"])
     table.replace(result)
     return table.read()
@@ -81,7 +88,7 @@ def bytes_consumed(spark: SparkSession, root: str) -> DataFrame:
 
 def byte_throughput(spark: SparkSession, root: str) -> DataFrame:
     """Bytes per second into decoding and out of it, per topic in 10-second buckets."""
-    return throughput.byte_throughput(wire.with_validation(tables.wire_messages(spark, root)))
+    return throughput.byte_throughput(wire.validated(tables.wire_messages(spark, root)))
 
 
 def record_throughput(spark: SparkSession, root: str) -> DataFrame:

@@ -17,8 +17,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
+from clickcredit.functions.joins import spread
 from clickcredit.functions.time import parse_event_time
-from clickcredit.schemas import CHECKOUT_FIELDS, CLICK_FIELDS, TOPIC_CHECKOUTS, TOPIC_CLICKS
+from clickcredit.schemas import (CHECKOUT_FIELDS, CLICK_FIELDS, EVENT_TIME_PATTERN, TOPIC_CHECKOUTS,
+                                 TOPIC_CLICKS)
 
 FIELDS_BY_TOPIC = {TOPIC_CLICKS: CLICK_FIELDS, TOPIC_CHECKOUTS: CHECKOUT_FIELDS}
 
@@ -50,43 +52,34 @@ def _value(v: Column, name: str, dtype: T.DataType) -> Column:
     return F.try_variant_get(v, f"$.{name}", dtype.simpleString())
 
 
-def with_validation(envelope: DataFrame, fields: list[tuple[str, T.DataType]] | None = None) -> DataFrame:
+def with_validation(envelope: DataFrame, fields: list[tuple[str, T.DataType]]) -> DataFrame:
     """Add ``_v`` (parsed value) and ``reject_reason`` (NULL when decodable).
 
-    ``fields`` defaults to the schema of each row's topic.
+    The JSON type of each declared field is computed once per row in its own
+    projection; the checks then compare plain strings, which keeps the
+    generated code small.
     """
     text = F.col("message_value").cast("string")
-    well_formed = (F.is_valid_utf8(text)
-                   & F.rtrim(text).endswith("}"))
-    parsed = F.when(well_formed, F.try_parse_json(text))
-    df = envelope.withColumn("_v", parsed)
+    well_formed = F.is_valid_utf8(text) & F.rtrim(text).endswith("}")
+    df = envelope.withColumn("_v", F.when(well_formed, F.try_parse_json(text)))
     v = F.col("_v")
-    is_object = F.schema_of_variant(v).startswith("OBJECT")
-
-    def checks(flds):
-        type_ok = F.lit(True)
-        time_ok = F.lit(True)
-        for name, dtype in flds:
-            jt = _json_type(v, name)
-            type_ok = type_ok & _type_ok(jt, dtype)
-            if isinstance(dtype, T.TimestampType):
-                raw = F.variant_get(v, f"$.{name}", "string")
-                time_ok = time_ok & (raw.isNull() | (jt != F.lit("STRING"))
-                                     | parse_event_time(raw).isNotNull())
-        return type_ok, time_ok
-
-    if fields is not None:
-        type_ok, time_ok = checks(fields)
-    else:
-        ct, ctime = checks(CLICK_FIELDS)
-        kt, ktime = checks(CHECKOUT_FIELDS)
-        is_click = F.col("topic") == F.lit(TOPIC_CLICKS)
-        type_ok = F.when(is_click, ct).otherwise(kt)
-        time_ok = F.when(is_click, ctime).otherwise(ktime)
-    reason = (F.when(v.isNull() | ~is_object, F.lit(NOT_JSON))
+    typed = df.select("*", F.schema_of_variant(v).startswith("OBJECT").alias("_obj"),
+                      *[_json_type(v, n).alias(f"_t_{n}") for n, _ in fields],
+                      *[F.variant_get(v, f"$.{n}", "string").alias(f"_raw_{n}")
+                        for n, t in fields if isinstance(t, T.TimestampType)])
+    type_ok = F.lit(True)
+    time_ok = F.lit(True)
+    for name, dtype in fields:
+        jt = F.col(f"_t_{name}")
+        type_ok = type_ok & _type_ok(jt, dtype)
+        if isinstance(dtype, T.TimestampType):
+            raw = F.col(f"_raw_{name}")
+            time_ok = time_ok & (raw.isNull() | (jt != F.lit("STRING")) | raw.rlike(EVENT_TIME_PATTERN))
+    reason = (F.when(v.isNull() | ~F.coalesce(F.col("_obj"), F.lit(False)), F.lit(NOT_JSON))
               .when(~type_ok, F.lit(BAD_TYPE))
               .when(~time_ok, F.lit(BAD_TIME)))
-    return df.withColumn("reject_reason", reason)
+    temp = [c for c in typed.columns if c.startswith("_t_") or c.startswith("_raw_")] + ["_obj"]
+    return typed.withColumn("reject_reason", reason).drop(*temp)
 
 
 def decode_messages(envelope: DataFrame, topic: str) -> DataFrame:
@@ -96,7 +89,7 @@ def decode_messages(envelope: DataFrame, topic: str) -> DataFrame:
     ``message_value``) and carry NULL in every payload column.
     """
     fields = FIELDS_BY_TOPIC[topic]
-    df = with_validation(envelope.where(F.col("topic") == topic), fields)
+    df = with_validation(spread(envelope.where(F.col("topic") == topic)), fields)
     malformed = F.col("reject_reason").isNotNull()
     v = F.col("_v")
     payload = [F.when(~malformed, _value(v, n, t)).cast(t).alias(n) for n, t in fields]
@@ -117,9 +110,16 @@ def decode_checkouts(envelope: DataFrame) -> DataFrame:
     return decode_messages(envelope, TOPIC_CHECKOUTS)
 
 
+def validated(envelope: DataFrame) -> DataFrame:
+    """Envelopes of both topics, each checked against its own topic's schema."""
+    env = spread(envelope)
+    return with_validation(env.where(F.col("topic") == TOPIC_CLICKS), CLICK_FIELDS).unionByName(
+        with_validation(env.where(F.col("topic") == TOPIC_CHECKOUTS), CHECKOUT_FIELDS))
+
+
 def rejects(envelope: DataFrame) -> DataFrame:
     """Every message a strict decode would stop at, with the first failing reason."""
-    return (with_validation(envelope)
+    return (validated(envelope)
             .where(F.col("reject_reason").isNotNull())
             .select("topic", "topic_partition", "topic_offset",
                     F.col("reject_reason").alias("reason")))
