@@ -27,5 +27,7 @@ def spread(df: DataFrame) -> DataFrame:
     a big input already has more splits than cores and is left as it is, so
     no shuffle is added at scale.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

@@ -78,6 +78,11 @@ class KeyedTable:
             raise FileNotFoundError(f"no committed version in {self.path}")
         return self.spark.read.parquet(self._snapshot(last["version"]))
 
+    def applied(self, batch_id: int) -> bool:
+        """Has a batch with this id (or a later one) been committed?"""
+        last = self.last_commit()
+        return bool(last and last["batch_id"] is not None and batch_id <= last["batch_id"])
+
     def exists(self) -> bool:
         return self.last_commit() is not None
 
