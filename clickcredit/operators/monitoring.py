@@ -65,9 +65,19 @@ def counter_resets(samples: DataFrame, metrics: Sequence[str] = tuple(COUNTER_ME
         *SERIES, "ts", "previous_ts", "previous_value", "value")
 
 
-def gauge_summary(samples: DataFrame, metrics: Sequence[str] = tuple(GAUGE_METRICS)) -> DataFrame:
-    """Min, max, mean and latest value of each gauge series."""
+def gauge_summary(samples: DataFrame, metrics: Sequence[str] = tuple(GAUGE_METRICS),
+                  end=None, span_minutes: int | None = None) -> DataFrame:
+    """Min, max, mean and latest value of each gauge series.
+
+    With ``end`` (and optionally ``span_minutes``) only samples in
+    ``(end - span, end]`` count, as a dashboard's time range does.
+    """
     s = clean_samples(samples, metrics)
+    if end is not None:
+        s = s.where(F.col("ts") <= F.lit(end).cast("timestamp"))
+        if span_minutes is not None:
+            s = s.where(F.col("ts") > F.lit(end).cast("timestamp")
+                        - F.make_dt_interval(mins=F.lit(span_minutes)))
     return s.groupBy(*SERIES).agg(
         F.count(F.lit(1)).alias("samples"),
         F.min("value").alias("min_value"),

@@ -14,7 +14,7 @@ from clickcredit.sinks.archive import append_partitioned, split_quarantine
 from clickcredit.sinks.keyed import KeyedTable
 from clickcredit.sinks.upsert import event_tables, merge_event_batch
 from clickcredit.sources import tables
-from clickcredit.sources.wire import encode_events
+from clickcredit.sinks.topics import publish_events as publish
 
 
 def dedup_clicks(spark: SparkSession, root: str) -> DataFrame:
@@ -127,13 +127,12 @@ def publish_events(spark: SparkSession, root: str, target: str | None = None) ->
     layout the topic reader consumes.
     """
     clicks = tables.click_log(spark, root)
-    messages = encode_events(clicks, "clicks").select(
+    path = target or run_dir(spark, "topic_clicks")
+    publish(clicks, "clicks", folder=path)
+    return spark.read.parquet(path).select(
         "topic", "message_key", "message_value",
         F.col("topic_partition").alias("source_partition"),
         F.col("topic_offset").alias("source_offset"))
-    path = target or run_dir(spark, "topic_clicks")
-    messages.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
 
 
 # DuckDB statements of what the event jobs return (processing_time aside),

@@ -66,3 +66,25 @@ def merge_event_batch(batch: DataFrame, kind: str, sink: KeyedTable, survivors:
     finally:
         changed.unpersist()
     return applied
+
+
+def upsert(df: DataFrame, table: KeyedTable, batch_id: int | None = None,
+           deletes: DataFrame | None = None) -> bool:
+    """Upsert rows (one per key) into a keyed table and delete ``deletes``' keys."""
+    return table.merge(df, deletes=deletes, batch_id=batch_id)
+
+
+def upsert_attributed_checkouts(df: DataFrame, path: str, batch_id: int | None = None,
+                                displaced: DataFrame | None = None) -> bool:
+    """Upsert ``attributed_checkouts`` rows on ``checkout_id``; delete displaced winners."""
+    return upsert(df, KeyedTable(df.sparkSession, path, ["checkout_id"]), batch_id, displaced)
+
+
+def upsert_checkouts(df: DataFrame, path: str, batch_id: int | None = None) -> bool:
+    """Upsert ``checkouts_sink`` rows on ``checkout_id``."""
+    return upsert(df, KeyedTable(df.sparkSession, path, ["checkout_id"]), batch_id)
+
+
+def upsert_clicks(df: DataFrame, path: str, batch_id: int | None = None) -> bool:
+    """Upsert ``clicks_sink`` rows on ``click_id``."""
+    return upsert(df, KeyedTable(df.sparkSession, path, ["click_id"]), batch_id)

@@ -80,3 +80,24 @@ def register_views(spark: SparkSession, root: str, names=ALL_TABLES) -> None:
 def user_ids(users: DataFrame) -> DataFrame:
     """Distinct known user ids, for membership tests."""
     return users.select(F.col("id").alias("user_id")).where(F.col("user_id").isNotNull()).distinct()
+
+
+def jdbc_dimension(spark: SparkSession, url: str, table: str, columns: list[str],
+                   properties: dict[str, str], partition_column: str | None = None,
+                   bounds: tuple[int, int] | None = None, num_partitions: int = 8) -> DataFrame:
+    """Read a dimension table over JDBC, selecting only ``columns``.
+
+    Credentials come from the caller's ``properties``.  With a numeric
+    ``partition_column`` and its ``bounds`` the read is split into
+    ``num_partitions`` range queries so a large table is not read by one task.
+    The selected columns are pushed into the generated SQL, so unlisted
+    columns (such as a password) never leave the database.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in properties.items():
+        reader = reader.option(key, value)
+    if partition_column and bounds:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(bounds[0])).option("upperBound", str(bounds[1]))
+                  .option("numPartitions", str(num_partitions)))
+    return reader.load().select(*columns)

@@ -160,3 +160,22 @@ def encode_events(df: DataFrame, topic: str) -> DataFrame:
         F.encode(body, "UTF-8").alias("message_value"),
         *[c for c in ("topic_partition", "topic_offset") if c in df.columns],
     )
+
+
+def clicks_source(envelope: DataFrame, mode: str = "FAILFAST") -> DataFrame:
+    """Typed clicks from envelopes: ``FAILFAST`` stops at the first malformed
+    message; ``PERMISSIVE`` keeps it, flagged, with NULL payload columns."""
+    return _source(envelope, TOPIC_CLICKS, mode)
+
+
+def checkouts_source(envelope: DataFrame, mode: str = "FAILFAST") -> DataFrame:
+    """Typed checkouts from envelopes, with the same modes as :func:`clicks_source`."""
+    return _source(envelope, TOPIC_CHECKOUTS, mode)
+
+
+def _source(envelope: DataFrame, topic: str, mode: str) -> DataFrame:
+    if mode.upper() == "FAILFAST":
+        return strict_decode(envelope, topic)
+    if mode.upper() == "PERMISSIVE":
+        return decode_messages(envelope, topic)
+    raise ValueError(f"unknown decode mode {mode!r}")
