@@ -4,20 +4,25 @@ A streaming job that tolerates ``delay`` of disorder keeps a watermark equal to
 the largest event time seen so far minus ``delay``; a row whose event time is
 at or behind the watermark set by earlier arrivals is dropped by a streaming
 join.  Replaying that here needs, per row, the maximum event time over all
-rows that arrived strictly before it -- a running maximum over the whole
-stream in arrival order.
-
-A single window over the whole stream would run in one task.  Instead the
-arrival axis is cut into buckets (``bucket_seconds`` wide): the maximum of all
-earlier buckets comes from a per-bucket aggregate (one row per bucket, a table
-bounded by the time span, not by the data) followed by a prefix maximum, and
-the maximum within the row's own bucket from a window partitioned by bucket.
-The row's watermark is the larger of the two.
+rows that arrived strictly before it: a running maximum over the whole stream
+in arrival order.
+
+A window over the whole stream would run in one task, and a window per
+arrival minute would put a burst minute in one task.  Instead the rows are
+range-partitioned on the arrival order itself (the partitioner samples the
+keys, so a burst is split across partitions by partition and offset), each
+partition computes its running maximum with a vectorised ``cummax``
+(``mapInPandas``), and the maximum of all earlier partitions comes from a
+prefix maximum over one row per partition.  The range-partitioned rows are
+checkpointed once so that both passes see the same partitions; this needs
+the session's checkpoint folder (``spark.checkpoint.dir``).  The row's watermark is the
+larger of the two.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import types as T
 
 from clickcredit.functions.joins import broadcast_if_small
 from clickcredit.functions.time import floor_time, shift_seconds, whole_millis_between
@@ -32,25 +37,62 @@ def stream_events(clicks: DataFrame, checkouts: DataFrame) -> DataFrame:
             .unionByName(checkouts.select(F.lit("checkouts").alias("stream"), *cols)))
 
 
-def with_watermark(events: DataFrame, delay_seconds: int = 10, bucket_seconds: int = 60) -> DataFrame:
+def with_watermark(events: DataFrame, delay_seconds: int = 10, partitions: int | None = None) -> DataFrame:
     """Add ``watermark`` (from strictly earlier arrivals) and ``late`` to each row.
 
     Rows with NULL event time are skipped.  ``events`` needs ``stream`` and the
-    arrival-order columns.
+    arrival-order columns.  ``partitions`` defaults to the session's shuffle
+    partition count.
     """
+    def running_max_before(batches):
+        """Per partition (rows sorted by stream, then arrival order): the largest
+        event time (``_event_us``, epoch microseconds) of the strictly earlier
+        rows of the same stream in the partition, as ``_inside_us`` (NaN when
+        none).  Microseconds below 2**53 are exact in float64, so NaN can mark
+        "none".  Defined here so that it is shipped to the workers by value.
+        """
+        import numpy as np
+        from pyspark import TaskContext
+
+        pid = TaskContext.get().partitionId()
+        carry: dict = {}
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            stream = pdf["stream"]
+            event = pdf["_event_us"].astype("float64")
+            upto = event.groupby(stream, sort=False).cummax()
+            before = upto.groupby(stream, sort=False).shift(1)
+            seen = stream.map(lambda k: carry.get(k, np.nan)).astype("float64")
+            before = np.fmax(before.to_numpy(), seen.to_numpy())
+            for key, last in upto.groupby(stream, sort=False).last().items():
+                carry[key] = np.fmax(carry.get(key, np.nan), last)
+            yield pdf.assign(_pid=pid, _inside_us=before)
+
+    spark = events.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = ["stream", *ARRIVAL_ORDER]
     ev = (events.where(F.col("datetime_occured").isNotNull())
-          .withColumn("_b", floor_time("arrival_time", bucket_seconds)))
-    per_bucket = ev.groupBy("stream", "_b").agg(F.max("datetime_occured").alias("_bmax"))
-    before = Window.partitionBy("stream").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    prefix = per_bucket.select("stream", "_b", F.max("_bmax").over(before).alias("_before"))
-    inside = (Window.partitionBy("stream", "_b").orderBy(*ARRIVAL_ORDER)
-              .rowsBetween(Window.unboundedPreceding, -1))
-    ev = ev.withColumn("_inside", F.max("datetime_occured").over(inside))
-    ev = ev.join(broadcast_if_small(prefix), ["stream", "_b"], "inner")
+          .withColumn("_event_us", F.unix_micros("datetime_occured")))
+    # A reliable checkpoint (in the session's checkpoint folder) fixes the
+    # range partitions once: the Python pass and the per-partition maxima below
+    # then read the very same partitions, and the lineage is cut.
+    ranged = ev.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    schema = T.StructType(ev.schema.fields + [
+        T.StructField("_pid", T.IntegerType()), T.StructField("_inside_us", T.DoubleType())])
+    scanned = (ranged.mapInPandas(running_max_before, schema)
+               .withColumn("_inside", F.timestamp_micros(F.col("_inside_us").cast("long")))
+               .drop("_event_us", "_inside_us"))
+    # Partition ids of the checkpointed data agree with those the Python pass saw.
+    per_part = (ranged.withColumn("_pid", F.spark_partition_id())
+                .groupBy("stream", "_pid").agg(F.max("datetime_occured").alias("_pmax")))
+    before = Window.partitionBy("stream").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = per_part.select("stream", "_pid", F.max("_pmax").over(before).alias("_before"))
+    joined = scanned.join(broadcast_if_small(prefix), ["stream", "_pid"], "inner")
     seen = F.greatest(F.col("_before"), F.col("_inside"))
-    ev = ev.withColumn("watermark", shift_seconds(seen, -delay_seconds))
+    marked = joined.withColumn("watermark", shift_seconds(seen, -delay_seconds))
     late = F.coalesce(F.col("datetime_occured") <= F.col("watermark"), F.lit(False))
-    return ev.withColumn("late", late).drop("_b", "_before", "_inside")
+    return marked.withColumn("late", late).drop("_pid", "_before", "_inside")
 
 
 def late_events(events: DataFrame, delay_seconds: int = 10) -> DataFrame:
@@ -81,7 +123,7 @@ def watermark_progress(events: DataFrame, delay_seconds: int = 10) -> DataFrame:
     upto = Window.partitionBy("stream").orderBy("minute").rowsBetween(Window.unboundedPreceding, 0)
     per_minute = per_minute.withColumn(
         "watermark", shift_seconds(F.max("_mmax").over(upto), -delay_seconds))
-    late = (with_watermark(events, delay_seconds, 60).where(F.col("late"))
+    late = (with_watermark(events, delay_seconds).where(F.col("late"))
             .groupBy("stream", floor_time("arrival_time", 60).alias("minute"))
             .agg(F.count(F.lit(1)).alias("late")))
     return (per_minute.join(late, ["stream", "minute"], "left")
