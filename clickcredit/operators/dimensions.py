@@ -39,9 +39,11 @@ def current_users(users: DataFrame, changes: DataFrame) -> DataFrame:
     """
     ev = change_events(users, changes)
     resets = F.col("op").isin("c", "d")
-    whole = Window.partitionBy("id")
-    ev = ev.withColumn("_reset", F.max(F.when(resets, F.col("change_seq"))).over(whole))
-    live = ev.where(F.col("change_seq") >= F.col("_reset"))
+    # The last create or delete per user is an aggregate (partially combined
+    # before the shuffle); joining it back keeps a user with a very long feed
+    # splittable by adaptive skew handling, which a per-user window is not.
+    last_reset = ev.groupBy("id").agg(F.max(F.when(resets, F.col("change_seq"))).alias("_reset"))
+    live = ev.join(last_reset, "id").where(F.col("change_seq") >= F.col("_reset"))
     names = F.col("op").isin("c") | ((F.col("op") == "u") & F.col("username").isNotNull())
     state = live.groupBy("id").agg(
         F.max_by("op", F.when(resets, F.col("change_seq"))).alias("_reset_op"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from clickcredit.functions.joins import broadcast_if_small
 from clickcredit.functions.money import double_money_overflows, float_money_overflows, float_to_money
@@ -17,13 +17,15 @@ def _too_long(c: str, limit: int) -> Column:
 def constraint_violations(log: DataFrame, id_col: str, rules: dict[str, Column]) -> DataFrame:
     """One row per (row, broken rule): topic_partition, topic_offset, id, rule.
 
-    ``repeated_key`` (the id occurs in more than one row) is a count over a
-    window partitioned by id: ids are nearly unique, so one shuffle by id is
-    cheaper than aggregating and joining back.  Rows with a NULL id skip the
-    window so they do not all land in one task.
+    ``repeated_key`` (the id occurs in more than one row) comes from a count
+    per id joined back.  The count is combined map-side, and the join lets
+    adaptive execution split an id repeated across a large share of the rows,
+    which a window partitioned by id could not.  Rows with a NULL id skip the
+    join so they do not all hash into one task.
     """
     keyed = log.where(F.col(id_col).isNotNull())
-    with_n = keyed.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(id_col))).unionByName(
+    counts = keyed.groupBy(id_col).agg(F.count(F.lit(1)).alias("_n"))
+    with_n = keyed.join(counts, id_col, "inner").unionByName(
         log.where(F.col(id_col).isNull()).withColumn("_n", F.lit(None).cast("long")))
     checks = {"null_key": F.col(id_col).isNull(),
               "repeated_key": F.coalesce(F.col("_n") > 1, F.lit(False)),
