@@ -48,25 +48,31 @@ class KeyedTable:
         # When True, NULL is a key value equal to itself (dedup groups);
         # otherwise rows with a NULL key are never written (primary keys).
         self.null_keys = null_keys
+        self._log_cache: list[dict] | None = None
 
     # -- commit log -------------------------------------------------------
-    def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log")
-        except AnalysisException:
-            return None
+    # The log is read from storage once per table object and then kept in
+    # step with this object's own commits (one writer per table).
+    def _entries(self) -> list[dict]:
+        if self._log_cache is None:
+            try:
+                log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log")
+                self._log_cache = sorted((r.asDict() for r in log.collect()),
+                                         key=lambda e: e["version"])
+            except AnalysisException:
+                self._log_cache = []
+        return self._log_cache
 
     def last_commit(self) -> dict | None:
-        log = self._log()
-        if log is None:
-            return None
-        row = log.orderBy(F.col("version").desc()).limit(1).collect()
-        return row[0].asDict() if row else None
+        entries = self._entries()
+        return entries[-1] if entries else None
 
     def _commit(self, version: int, batch_id: int | None, clock, written: int, deleted: int) -> None:
         record = self.spark.createDataFrame(
             [(version, batch_id, clock, written, deleted)], LOG_SCHEMA).coalesce(1)
         record.write.mode("overwrite").json(f"{self.path}/_log/version={version}")
+        self._entries().append({"version": version, "batch_id": batch_id, "clock": clock,
+                                "rows_written": written, "rows_deleted": deleted})
 
     def _snapshot(self, version: int) -> str:
         return f"{self.path}/v={version}"
@@ -92,12 +98,8 @@ class KeyedTable:
         Snapshots are immutable, so a replayed batch sees the same input state
         as its first attempt did.
         """
-        log = self._log()
-        if log is None:
-            return None
-        row = (log.where(F.col("batch_id").isNull() | (F.col("batch_id") < batch_id))
-               .orderBy(F.col("version").desc()).limit(1).collect())
-        return self.spark.read.parquet(self._snapshot(row[0]["version"])) if row else None
+        earlier = [e for e in self._entries() if e["batch_id"] is None or e["batch_id"] < batch_id]
+        return self.spark.read.parquet(self._snapshot(earlier[-1]["version"])) if earlier else None
 
     def _anti(self, left: DataFrame, right: DataFrame) -> DataFrame:
         if not self.null_keys:
@@ -111,11 +113,10 @@ class KeyedTable:
 
     def batch_clock(self, batch_id: int):
         """The clock recorded for an applied batch, or None."""
-        log = self._log()
-        if log is None:
-            return None
-        row = log.where(F.col("batch_id") == batch_id).select("clock").limit(1).collect()
-        return row[0]["clock"] if row else None
+        for e in self._entries():
+            if e["batch_id"] == batch_id:
+                return e["clock"]
+        return None
 
     # -- writes ---------------------------------------------------------------
     def replace(self, df: DataFrame, batch_id: int | None = None, clock=None) -> bool:

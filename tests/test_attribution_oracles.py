@@ -21,3 +21,9 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_oracle(spark, mid_dir, job, sql):
     assert_same(job(spark, mid_dir), duck(mid_dir), sql)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_matches_oracle_on_odd_rows(spark, odd_dir, job, sql):
+    """The odd tables hold NULLs, repeated rows and repeated keys."""
+    assert_same(job(spark, odd_dir), duck(odd_dir), sql)
