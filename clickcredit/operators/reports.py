@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, functions as F
 
 from clickcredit.functions.joins import broadcast_if_small
-from clickcredit.functions.time import utc_day
+from clickcredit.functions.time import floor_time, utc_day
 from clickcredit.operators import attribution as A
+from clickcredit.operators.dimensions import created_after
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -182,7 +183,6 @@ def heavy_hitters(clicks: DataFrame, min_share: float = 0.01) -> DataFrame:
 
 def distinct_clickers_per_hour(clicks: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Clicks and approximate distinct clicking users per hour (HyperLogLog++)."""
-    from clickcredit.functions.time import floor_time
     rows = clicks.where(F.col("user_id").isNotNull() & F.col("datetime_occured").isNotNull())
     return rows.groupBy(floor_time("datetime_occured", 3600).alias("hour")).agg(
         F.count(F.lit(1)).alias("clicks"),
@@ -191,7 +191,6 @@ def distinct_clickers_per_hour(clicks: DataFrame, rsd: float = 0.01) -> DataFram
 
 def unknown_user_checkouts(checkouts: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
     """Checkouts the user lookup drops, and whether the account is created later."""
-    from clickcredit.operators.dimensions import created_after
     ids = users.select(F.col("id").alias("user_id"))
     cols = ["checkout_id", "user_id", "topic_partition", "topic_offset", "arrival_time"]
     null_user = checkouts.where(F.col("user_id").isNull()).select(

@@ -1,7 +1,7 @@
 """Incremental, idempotent upserts of event batches into the keyed sinks.
 
-Each batch (a micro-batch of a stream, or one slice of a backfill) is merged
-against the group survivors kept so far:
+Each batch (one slice of a backfill or of an incremental load) is merged
+against the group survivors kept so far in a survivors table:
 
 1. the survivors of the batch's (id, product, user) groups are compared with
    the survivors stored before this batch; a group *changes* when a batch row
@@ -28,7 +28,7 @@ from clickcredit.sinks.keyed import KeyedTable
 
 def event_tables(spark, path: str, kind: str) -> tuple[KeyedTable, KeyedTable]:
     """The (sink, survivors) tables of one event kind below ``path``."""
-    id_col, _ = dedup._spec(kind)
+    id_col, _ = dedup.event_spec(kind)
     sink = KeyedTable(spark, f"{path}/sink", [id_col])
     survivors = KeyedTable(spark, f"{path}/survivors", [id_col, "product_id", "user_id"], null_keys=True)
     return sink, survivors
@@ -37,7 +37,7 @@ def event_tables(spark, path: str, kind: str) -> tuple[KeyedTable, KeyedTable]:
 def merge_event_batch(batch: DataFrame, kind: str, sink: KeyedTable, survivors: KeyedTable,
                       batch_id: int, clock, per_id_order: str = "arrival") -> bool:
     """Apply one batch of landed event rows; False when it was applied before."""
-    id_col, cols = dedup._spec(kind)
+    id_col, cols = dedup.event_spec(kind)
     keys = [id_col, "product_id", "user_id"]
     fresh = dedup.group_survivors(batch, kind).withColumn("_fresh", F.lit(True))
     before = survivors.read_before(batch_id)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
 from clickcredit.functions.joins import spread
-from clickcredit.functions.time import parse_event_time
+from clickcredit.functions.time import format_event_time, parse_event_time
 from clickcredit.schemas import (CHECKOUT_FIELDS, CLICK_FIELDS, EVENT_TIME_PATTERN, TOPIC_CHECKOUTS,
                                  TOPIC_CLICKS)
 
@@ -145,7 +145,6 @@ def encode_events(df: DataFrame, topic: str) -> DataFrame:
 
     JSON ``null`` stands for NULL; the event time is written as wire text.
     """
-    from clickcredit.functions.time import format_event_time
     fields = FIELDS_BY_TOPIC[topic]
     values = []
     for name, dtype in fields:
