@@ -11,18 +11,23 @@ inclusive; NULLs never match).  Two rankings of the qualifying clicks exist:
 * **per checkout** (the app's documentation): every checkout keeps its earliest
   qualifying click, or NULL click columns when none qualifies.
 
-Plan shape.  The interval join is an equi-join on ``(user_id, product_id,
-time bucket)`` with the range as a residual filter.  Buckets are ``lookback``
+Plan shape.  The rankings never materialise (checkout, click) pairs: each
+is answered with as-of lookups (``operators.asof``) over one range-partitioned
+order of clicks and checkouts, so a user who clicks one product thousands of
+times within the lookback costs no more than those clicks, and a hot key is
+split across tasks by the sampled range bounds.
+
+Listing the candidate pairs themselves (``candidate_pairs``: every click that
+could have led to a checkout) is an equi-join on ``(user_id, product_id, time
+bucket)`` with the range as a residual filter.  Buckets are ``lookback``
 wide; each click is listed under its own bucket and the next one, each
 checkout under its own, so every qualifying pair meets in exactly one bucket
-and a busy (user, product) -- a load-test account -- only pairs rows that are
-at most two lookbacks apart instead of its whole history.  Checkouts that can
+and only rows at most two lookbacks apart are compared.  Checkouts that can
 never match (NULL user, product or time) bypass the join instead of hashing
 into one hot NULL partition.  Exact copies of a checkout (same partition and
 offset) are folded into one row with a ``copies`` count before the join and
-expanded again where the output counts copies.  The copies fold, the join and
-the per-checkout ranking share one hash partitioning on the join keys, so the
-checkout side is shuffled once.
+expanded again where the output counts copies; the fold and the join share
+one hash partitioning, so the checkout side is shuffled once.
 """
 
 from __future__ import annotations
@@ -32,6 +37,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, functions as F
 
 from clickcredit.functions.joins import broadcast_if_small
+from clickcredit.operators.asof import next_at_or_after
 from clickcredit.functions.rows import first_row, last_row, nulls_last
 from clickcredit.functions.time import within_lookback
 
@@ -144,21 +150,6 @@ def per_checkout(cands: Candidates, *aggs: Column) -> DataFrame:
     return cands.pairs.groupBy(*GROUP_KEYS).agg(*carried, *aggs)
 
 
-def first_click_per_checkout(cands: Candidates) -> DataFrame:
-    """Every checkout keeps its earliest qualifying click (NULL when none).
-
-    Earliest means by click time, then click id, then click arrival.  One row
-    per landed checkout row: exact copies give repeated rows.
-    """
-    order = [*nulls_last("click_time"), *nulls_last("click_id"), *nulls_last("click_arrival")]
-    best = F.min(F.struct(*[k.alias(f"_k{i}") for i, k in enumerate(order)],
-                          F.struct(*CLICK_CANDIDATE_COLUMNS).alias("_row"))).alias("_best")
-    picked = per_checkout(cands, best)
-    picked = picked.select(*GROUP_KEYS, *cands.checkout_columns, "copies",
-                           *[F.col(f"_best._row.{c}").alias(c) for c in CLICK_CANDIDATE_COLUMNS])
-    return expand_copies(picked.unionByName(cands.unmatched.select(*picked.columns)))
-
-
 def first_click_per_user_product(cands: Candidates) -> DataFrame:
     """The app's SQL ranking: one surviving checkout per clicked user and product.
 
@@ -215,11 +206,10 @@ def attribute_checkouts(checkouts: DataFrame, clicks: DataFrame, users: DataFram
     result has the ``attributed_checkouts`` layout.
     """
     known = enrich_with_users(checkouts.select(*CHECKOUT_PAYLOAD), users)
-    cands = candidate_pairs(known, clicks, lookback_minutes)
     if scope == "user_product":
-        ranked = first_click_per_user_product(cands)
+        ranked = first_click_per_user_product_asof(known, clicks, lookback_minutes)
     elif scope == "checkout":
-        ranked = first_click_per_checkout(cands)
+        ranked = first_click_per_checkout_asof(known, clicks, lookback_minutes)
     else:
         raise ValueError(f"unknown attribution scope {scope!r}")
     return attributed_columns(ranked, clock)
@@ -237,15 +227,123 @@ def latest_attributions(attributed: DataFrame, n: int = 5) -> DataFrame:
             .select("checkout_id", "click_id", "checkout_time", "click_time", "user_name"))
 
 
-def earliest_delay(cands: Candidates) -> DataFrame:
-    """Per folded checkout, the shortest click-to-checkout delay in microseconds.
+# -- rankings by as-of lookup ------------------------------------------------
+#
+# The per-checkout ranking needs only the first qualifying click, and the
+# lookback reports only the latest click at or before each checkout: both are
+# as-of lookups, answered without materialising any (checkout, click) pairs,
+# so a user who clicks one product thousands of times costs no more than the
+# clicks themselves.
+
+def _matchable(checkouts: DataFrame) -> Column:
+    return (F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+            & F.col("datetime_occured").isNotNull())
+
+
+def _click_targets(clicks: DataFrame, sign: int) -> DataFrame:
+    usable = clicks.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+                          & F.col("datetime_occured").isNotNull())
+    return usable.select(
+        "user_id", "product_id", (F.unix_micros("datetime_occured") * sign).alias("_t"),
+        "click_id", F.unix_micros("arrival_time").alias("_click_arrival_us"),
+        F.col("topic_partition").alias("click_partition"),
+        F.col("topic_offset").alias("click_offset"))
 
-    NULL when no click qualifies within the join's lookback.  Used to answer
-    several shorter lookbacks from one join.
+
+def first_click_per_checkout_asof(checkouts: DataFrame, clicks: DataFrame,
+                                  lookback_minutes: int) -> DataFrame:
+    """Every checkout row with its earliest qualifying click (NULL when none).
+
+    The earliest click with ``click_time >= checkout_time - lookback`` (ties by
+    click id, NULL last, then arrival) is found by :func:`asof.next_at_or_after`;
+    it qualifies when it is not later than the checkout.  Rows that cannot
+    match (NULL user, product or time) skip the lookup.
+    """
+    window_us = lookback_minutes * 60_000_000
+    probes = checkouts.where(_matchable(checkouts)).withColumn(
+        "_t", F.unix_micros("datetime_occured") - window_us)
+    found = next_at_or_after(probes, _click_targets(clicks, 1), ["user_id", "product_id"],
+                             ["click_id", "_click_arrival_us"])
+    hit = F.col("_target_t") <= F.unix_micros("datetime_occured")
+    matched = found.select(
+        *checkouts.columns,
+        F.when(hit, F.col("click_id")).alias("click_id"),
+        F.when(hit, F.timestamp_micros("_target_t")).alias("click_time"),
+        F.when(hit, F.timestamp_micros("_click_arrival_us")).alias("click_arrival"),
+        F.when(hit, F.col("click_partition")).alias("click_partition"),
+        F.when(hit, F.col("click_offset")).alias("click_offset"))
+    unmatched = checkouts.where(~F.coalesce(_matchable(checkouts), F.lit(False))).select(
+        *checkouts.columns, F.lit(None).cast("string").alias("click_id"),
+        F.lit(None).cast("timestamp").alias("click_time"),
+        F.lit(None).cast("timestamp").alias("click_arrival"),
+        F.lit(None).cast("int").alias("click_partition"),
+        F.lit(None).cast("long").alias("click_offset"))
+    return matched.unionByName(unmatched)
+
+
+def shortest_delay(checkouts: DataFrame, clicks: DataFrame) -> DataFrame:
+    """Each checkout row with ``delay_us``: checkout time minus the latest click
+    of the same user and product at or before it (NULL when there is none).
+
+    A checkout has a click within lookback L exactly when ``delay_us <= L``, so
+    any number of lookbacks is answered from one lookup (a backward as-of,
+    run as a forward one on negated times).
+    """
+    probes = checkouts.where(_matchable(checkouts)).withColumn(
+        "_t", -F.unix_micros("datetime_occured"))
+    targets = _click_targets(clicks, -1).select("user_id", "product_id", "_t")
+    found = next_at_or_after(probes, targets, ["user_id", "product_id"], [])
+    matched = found.select(*checkouts.columns,
+                           (F.unix_micros("datetime_occured") + F.col("_target_t")).alias("delay_us"))
+    unmatched = checkouts.where(~F.coalesce(_matchable(checkouts), F.lit(False))).select(
+        *checkouts.columns, F.lit(None).cast("long").alias("delay_us"))
+    return matched.unionByName(unmatched)
+
+
+_CHECKOUT_TARGET = ["checkout_id", "user_name", "payment_method", "total_amount",
+                    "shipping_address", "billing_address", "user_agent", "ip_address"]
+
+
+def first_click_per_user_product_asof(checkouts: DataFrame, clicks: DataFrame,
+                                      lookback_minutes: int) -> DataFrame:
+    """The app's SQL ranking, one surviving checkout per clicked user and product,
+    computed from two as-of lookups instead of candidate pairs.
+
+    For a fixed click, its best candidate is the first checkout at or after it
+    (by time, id, arrival), valid when within the lookback; a group's winner is
+    then the smallest (click time, click id, checkout time, checkout id,
+    checkout arrival, click arrival) over its clicks.  Checkouts without any
+    qualifying click form the shared click-less group, whose winner is the
+    earliest of them.  ``checkouts`` are known users' checkouts with
+    ``user_name``.
     """
-    delay = F.min(F.unix_micros("datetime_occured") - F.unix_micros("click_time")).alias("delay_us")
-    matched = per_checkout(cands, delay)
-    cols = matched.columns
-    unmatched = (cands.unmatched.drop(*CLICK_CANDIDATE_COLUMNS)
-                 .withColumn("delay_us", F.lit(None).cast("long")))
-    return matched.unionByName(unmatched.select(*cols))
+    window_us = lookback_minutes * 60_000_000
+    usable = clicks.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
+                          & F.col("datetime_occured").isNotNull())
+    click_probes = usable.select(
+        "user_id", "product_id", F.unix_micros("datetime_occured").alias("_t"),
+        "click_id", F.unix_micros("arrival_time").alias("_click_arrival_us"))
+    targets = checkouts.where(_matchable(checkouts)).select(
+        "user_id", "product_id", F.unix_micros("datetime_occured").alias("_t"),
+        *_CHECKOUT_TARGET, F.unix_micros("arrival_time").alias("_checkout_arrival_us"))
+    found = next_at_or_after(click_probes, targets, ["user_id", "product_id"],
+                             ["checkout_id", "_checkout_arrival_us"])
+    pairs = found.where(F.col("_target_t") <= F.col("_t") + window_us).select(
+        "user_id", "product_id", *_CHECKOUT_TARGET, "click_id",
+        F.timestamp_micros("_target_t").alias("datetime_occured"),
+        F.timestamp_micros("_checkout_arrival_us").alias("arrival_time"),
+        F.timestamp_micros("_t").alias("click_time"),
+        F.timestamp_micros("_click_arrival_us").alias("click_arrival"))
+    order = [*nulls_last("click_time"), *nulls_last("click_id"),
+             *nulls_last("datetime_occured"), *nulls_last("checkout_id"),
+             *nulls_last("arrival_time"), *nulls_last("click_arrival")]
+    winners = first_row(pairs, ["user_id", "product_id"], order,
+                        [c for c in pairs.columns if c not in ("user_id", "product_id")])
+
+    clickless = (first_click_per_checkout_asof(checkouts, clicks, lookback_minutes)
+                 .where(F.col("click_time").isNull()))
+    lone = clickless.select(F.lit(1).alias("_group"), *[F.col(c) for c in winners.columns])
+    lone = first_row(lone, ["_group"], [*nulls_last("datetime_occured"), *nulls_last("checkout_id"),
+                                        *nulls_last("arrival_time")]).drop("_group")
+    survivors = winners.unionByName(lone.select(*winners.columns)).where(F.col("checkout_id").isNotNull())
+    return last_row(survivors, ["checkout_id"], ["datetime_occured", "arrival_time"])

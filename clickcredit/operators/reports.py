@@ -17,14 +17,14 @@ MICROS_PER_MINUTE = 60_000_000
 def lookback_sweep(delays: DataFrame, lookbacks: Sequence[int]) -> DataFrame:
     """Checkouts and how many have a click within each lookback.
 
-    ``delays`` is :func:`attribution.earliest_delay` over known users'
-    checkouts, joined once with the longest lookback: a checkout is attributed
-    under lookback L when its shortest delay is at most L.
+    ``delays`` is :func:`attribution.shortest_delay` over known users'
+    checkout rows: a checkout is attributed under lookback L when its
+    shortest delay is at most L.
     """
-    aggs = [F.sum("copies").alias("checkouts")]
+    aggs = [F.count(F.lit(1)).alias("checkouts")]
     for minutes in lookbacks:
         hit = F.col("delay_us") <= minutes * MICROS_PER_MINUTE
-        aggs.append(F.sum(F.when(hit, F.col("copies")).otherwise(0)).alias(f"a{minutes}"))
+        aggs.append(F.count(F.when(hit, 1)).alias(f"a{minutes}"))
     totals = delays.agg(*aggs)
     stack = ", ".join(f"{m}, a{m}" for m in lookbacks)
     rows = totals.selectExpr(
@@ -47,14 +47,13 @@ def daily_attribution_summary(checkouts: DataFrame, clicks: DataFrame, users: Da
         F.count(F.lit(1)).alias("checkouts"),
         F.count("_known").alias("known_user"))
     known = flagged.where(F.col("_known")).drop("_known")
-    delays = A.earliest_delay(A.candidate_pairs(known, clicks, 60))
+    delays = A.shortest_delay(known, clicks)
     in30 = F.col("delay_us") <= 30 * MICROS_PER_MINUTE
     in60 = F.col("delay_us") <= 60 * MICROS_PER_MINUTE
-    amount = F.col("total_amount").cast("double") * F.col("copies")
     attributed = delays.groupBy(utc_day("datetime_occured").alias("day")).agg(
-        F.sum(F.when(in30, F.col("copies")).otherwise(0)).alias("attributed_30"),
-        F.sum(F.when(in60, F.col("copies")).otherwise(0)).alias("attributed_60"),
-        F.sum(F.when(in60, amount)).alias("amount_60"))
+        F.count(F.when(in30, 1)).alias("attributed_30"),
+        F.count(F.when(in60, 1)).alias("attributed_60"),
+        F.sum(F.when(in60, F.col("total_amount").cast("double"))).alias("amount_60"))
     return (totals.join(attributed, "day", "left")
             .select("day", "checkouts", "known_user",
                     F.coalesce("attributed_30", F.lit(0)).cast("long").alias("attributed_30"),
@@ -107,9 +106,10 @@ def unattributed(checkouts: DataFrame, clicks: DataFrame, users: DataFrame,
     """
     known = A.known_user_checkouts(
         checkouts.select("checkout_id", "user_id", "product_id", "datetime_occured",
-                         "topic_partition", "topic_offset"), users)
-    delays = A.earliest_delay(A.candidate_pairs(known, clicks, lookback_minutes))
-    missed = A.expand_copies(delays.where(F.col("delay_us").isNull()).drop("delay_us", "_bucket"))
+                         "topic_offset"), users)
+    delays = A.shortest_delay(known, clicks)
+    missed = delays.where(F.coalesce(F.col("delay_us") > lookback_minutes * MICROS_PER_MINUTE,
+                                     F.col("delay_us").isNull())).drop("delay_us")
     span = (clicks.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
                          & F.col("datetime_occured").isNotNull())
             .groupBy("user_id", "product_id")

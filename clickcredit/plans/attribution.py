@@ -36,7 +36,7 @@ def attribute_checkouts_per_checkout(spark: SparkSession, root: str,
     """Every known user's checkout row with its earliest click in the preceding hour."""
     checkouts, clicks, users = _inputs(spark, root)
     known = A.enrich_with_users(checkouts.select(*A.CHECKOUT_PAYLOAD), users)
-    ranked = A.first_click_per_checkout(A.candidate_pairs(known, clicks, lookback_minutes))
+    ranked = A.first_click_per_checkout_asof(known, clicks, lookback_minutes)
     return per_checkout_columns(ranked)
 
 
@@ -86,10 +86,8 @@ def attribution_lookback_sweep(spark: SparkSession, root: str,
     """Checkouts attributed under several lookbacks, answered from one join."""
     checkouts, clicks, users = _inputs(spark, root)
     known = A.known_user_checkouts(
-        checkouts.select("user_id", "product_id", "datetime_occured",
-                         "topic_partition", "topic_offset"), users)
-    delays = A.earliest_delay(A.candidate_pairs(known, clicks, max(lookbacks)))
-    return reports.lookback_sweep(delays, lookbacks)
+        checkouts.select("user_id", "product_id", "datetime_occured"), users)
+    return reports.lookback_sweep(A.shortest_delay(known, clicks), lookbacks)
 
 
 def attribution_daily_summary(spark: SparkSession, root: str) -> DataFrame:

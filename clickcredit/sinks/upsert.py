@@ -37,6 +37,8 @@ def event_tables(spark, path: str, kind: str) -> tuple[KeyedTable, KeyedTable]:
 def merge_event_batch(batch: DataFrame, kind: str, sink: KeyedTable, survivors: KeyedTable,
                       batch_id: int, clock, per_id_order: str = "arrival") -> bool:
     """Apply one batch of landed event rows; False when it was applied before."""
+    if survivors.applied(batch_id) and sink.applied(batch_id):
+        return False
     id_col, cols = dedup.event_spec(kind)
     keys = [id_col, "product_id", "user_id"]
     fresh = dedup.group_survivors(batch, kind).withColumn("_fresh", F.lit(True))
