@@ -5,18 +5,19 @@ records creates (``c``), updates (``u``: NULL new values leave a field alone)
 and deletes (``d``), ordered per user by ``change_seq``.  A replayed change
 (same ``change_seq``) applies once.  An update of an absent user does nothing.
 
-State after each change is computed with running window aggregates per user
-(the feed of one user is short); the versions then carry a validity interval
-``[valid_from, valid_to)`` so that an as-of lookup is an equi-join on the user
-id with a range condition, against a versions table small enough to broadcast
-(checked).
+The current table is an aggregate per user (the last create or delete, then
+the last name since it), joined back so that a user with a very long feed
+stays splittable.  The name a user had at a given time comes from two
+backward as-of lookups (``operators.asof``) over the feed ordered by
+(changed_at, change_seq), assuming that for one user a later change never
+carries an earlier commit time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import DataFrame, functions as F
 
-from clickcredit.functions.joins import broadcast_if_small
+from clickcredit.operators.asof import next_at_or_after
 
 _FIRST = -(2 ** 63)  # orders the snapshot before every change of a user
 
@@ -52,41 +53,6 @@ def current_users(users: DataFrame, changes: DataFrame) -> DataFrame:
     return state.where(F.col("_reset_op") == "c").select("id", "username", "last_change_at")
 
 
-def user_versions(users: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every state a user passed through, with its validity interval.
-
-    Columns: id, present, username, valid_from (NULL = since ever), valid_to
-    (NULL = still valid).  Changes sharing one ``changed_at`` give empty
-    intermediate intervals, so only the state after the last of them is seen.
-    """
-    ev = change_events(users, changes)
-    upto = Window.partitionBy("id").orderBy("change_seq").rowsBetween(Window.unboundedPreceding, 0)
-    resets = F.col("op").isin("c", "d")
-    named = F.col("op").isin("c") | ((F.col("op") == "u") & F.col("username").isNotNull())
-    ev = (ev.withColumn("_last_reset", F.last(F.when(resets, F.col("op")), ignorenulls=True).over(upto))
-          .withColumn("_name", F.last(F.when(named, F.struct("username")), ignorenulls=True).over(upto)))
-    nxt = Window.partitionBy("id").orderBy("change_seq")
-    return ev.select(
-        "id",
-        F.coalesce(F.col("_last_reset") == "c", F.lit(False)).alias("present"),
-        F.col("_name.username").alias("username"),
-        F.col("changed_at").alias("valid_from"),
-        F.lead("changed_at").over(nxt).alias("valid_to"))
-
-
-def names_as_of(events: DataFrame, versions: DataFrame, user_col: str = "user_id",
-                time_col: str = "arrival_time") -> DataFrame:
-    """Attach ``user_name`` valid at ``time_col``; drop events whose user is absent then."""
-    v = versions.where(F.col("present")).select(
-        F.col("id").alias("_vid"), F.col("username").alias("user_name"), "valid_from", "valid_to")
-    v = broadcast_if_small(v)
-    t = F.col(time_col)
-    cond = ((F.col(user_col) == F.col("_vid"))
-            & (F.col("valid_from").isNull() | (F.col("valid_from") <= t))
-            & (F.col("valid_to").isNull() | (t < F.col("valid_to"))))
-    return events.join(v, cond, "inner").drop("_vid", "valid_from", "valid_to")
-
-
 def created_after(changes: DataFrame) -> DataFrame:
     """Per user id, the latest create in the feed (``_created_at``)."""
     return (changes.where(F.col("op") == "c")
@@ -107,3 +73,39 @@ def load_checked(rows: DataFrame, key: str, not_null: list[str], max_chars: dict
     reasons += [F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in not_null]
     reasons += [F.when(F.char_length(c) > n, F.lit(f"long_{c}")) for c, n in max_chars.items()]
     return checked.withColumn("reasons", F.filter(F.array(*reasons), lambda r: r.isNotNull())).drop("_n")
+
+
+_FOREVER = 2 ** 62  # sorts the snapshot after every real change in a backward lookup
+
+
+def names_at(events: DataFrame, users: DataFrame, changes: DataFrame,
+             user_col: str = "user_id", time_col: str = "arrival_time") -> DataFrame:
+    """Attach ``user_name`` valid at ``time_col``; drop events whose user is absent then.
+
+    Two backward as-of lookups per event, on the change feed ordered by
+    (changed_at, change_seq): the latest create or delete decides whether the
+    user exists, the latest naming change (a create, or an update carrying a
+    new name) gives the name.  The snapshot counts as a create before every
+    change.  No per-user window is needed, so a user with a very long feed is
+    split across tasks like any hot key.
+    """
+    feed = changes.select("id", "change_seq", "op", "username", "changed_at").dropDuplicates(
+        ["id", "change_seq"])
+    back = -F.unix_micros("changed_at")
+    snap = users.select(F.col("id").alias(user_col), F.lit(_FOREVER).cast("long").alias("_t"),
+                        F.lit(-(2 ** 62)).cast("long").alias("_neg_seq"))
+    resets = (feed.where(F.col("op").isin("c", "d"))
+              .select(F.col("id").alias(user_col), back.alias("_t"),
+                      (-F.col("change_seq")).alias("_neg_seq"), F.col("op").alias("_reset_op"))
+              .unionByName(snap.withColumn("_reset_op", F.lit("c"))))
+    names = (feed.where((F.col("op") == "c") | ((F.col("op") == "u") & F.col("username").isNotNull()))
+             .select(F.col("id").alias(user_col), back.alias("_t"),
+                     (-F.col("change_seq")).alias("_neg_seq2"), F.col("username").alias("user_name"))
+             .unionByName(users.select(F.col("id").alias(user_col), F.lit(_FOREVER).cast("long").alias("_t"),
+                                       F.lit(-(2 ** 62)).cast("long").alias("_neg_seq2"),
+                                       F.col("username").alias("user_name"))))
+    probes = events.where(F.col(user_col).isNotNull() & F.col(time_col).isNotNull()).withColumn(
+        "_t", -F.unix_micros(time_col))
+    with_reset = next_at_or_after(probes, resets, [user_col], ["_neg_seq"]).drop("_target_t", "_neg_seq")
+    with_name = next_at_or_after(with_reset, names, [user_col], ["_neg_seq2"])
+    return with_name.where(F.col("_reset_op") == "c").drop("_t", "_target_t", "_neg_seq2", "_reset_op")

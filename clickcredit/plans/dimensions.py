@@ -43,10 +43,9 @@ def enrich_checkouts_with_users(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _as_of(spark: SparkSession, root: str) -> DataFrame:
-    versions = D.user_versions(tables.users_scan(spark, root), tables.user_changes(spark, root))
     checkouts = tables.checkout_log(spark, root).select(
         "checkout_id", "user_id", "product_id", "datetime_occured", "arrival_time")
-    return D.names_as_of(checkouts.where(F.col("user_id").isNotNull()), versions)
+    return D.names_at(checkouts, tables.users_scan(spark, root), tables.user_changes(spark, root))
 
 
 def enrich_checkouts_as_of(spark: SparkSession, root: str) -> DataFrame:
