@@ -83,7 +83,7 @@ def attributed_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def attribution_lookback_sweep(spark: SparkSession, root: str,
                                lookbacks=(15, 30, 60, 120)) -> DataFrame:
-    """Checkouts attributed under several lookbacks, answered from one join."""
+    """Checkouts attributed under several lookbacks, answered from one as-of lookup."""
     checkouts, clicks, users = _inputs(spark, root)
     known = A.known_user_checkouts(
         checkouts.select("user_id", "product_id", "datetime_occured"), users)
