@@ -28,7 +28,8 @@ def apply_user_changes(spark: SparkSession, root: str, target: str | None = None
     """Merge the user change feed into the snapshot: the current users table."""
     current = D.current_users(tables.users_scan(spark, root), tables.user_changes(spark, root))
     table = KeyedTable(spark, target or run_dir(spark, "users_current"), ["id"])
-    table.replace(current)
+    # Upsert changed users and delete removed ids in one merge.
+    table.sync(current, ignore=())
     return table.read()
 
 
@@ -78,7 +79,8 @@ def load_users_dimension(spark: SparkSession, root: str, target: str | None = No
                              {"username": MAX_TEXT, "password": MAX_TEXT})
     base = target or run_dir(spark, "users_table")
     good = checked.where(F.size("reasons") == 0).drop("reasons")
-    checked.where(F.size("reasons") > 0).write.mode("append").parquet(f"{base}/rejects")
+    # Rejected accounts are kept with their reasons, but without the secret.
+    checked.where(F.size("reasons") > 0).drop("password").write.mode("append").parquet(f"{base}/rejects")
     table = KeyedTable(spark, f"{base}/users", ["id"])
     table.replace(good)
     return table.read().select("id", "username")

@@ -20,20 +20,24 @@ def _decoded_view(decoded: DataFrame, columns: list[str]) -> DataFrame:
 def decode_click_messages(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Typed click rows from the clicks topic, malformed messages flagged.
 
-    When ``quarantine`` is given, malformed messages are also written there
-    with their raw bytes.
+    Malformed messages are also written, with their raw bytes, to
+    ``quarantine`` (by default a fresh folder below the shared folder).
     """
     decoded = wire.decode_clicks(tables.wire_messages(spark, root))
-    if quarantine:
-        decoded.where(F.col("malformed")).write.mode("append").parquet(quarantine)
+    _quarantine(decoded, quarantine or run_dir(spark, "quarantine_clicks"))
     return _decoded_view(decoded, CLICK_COLUMNS)
 
 
+def _quarantine(decoded: DataFrame, path: str) -> None:
+    (decoded.where(F.col("malformed"))
+     .select("topic_partition", "topic_offset", "arrival_time", "message_key", "message_value")
+     .write.mode("append").parquet(path))
+
+
 def decode_checkout_messages(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Typed checkout rows from the checkouts topic, malformed messages flagged."""
     decoded = wire.decode_checkouts(tables.wire_messages(spark, root))
-    if quarantine:
-        decoded.where(F.col("malformed")).write.mode("append").parquet(quarantine)
+    _quarantine(decoded, quarantine or run_dir(spark, "quarantine_checkouts"))
     return _decoded_view(decoded, CHECKOUT_COLUMNS)
 
 

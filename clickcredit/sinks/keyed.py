@@ -150,11 +150,27 @@ class KeyedTable:
         gone = old.select(*self.keys).join(result.select(*self.keys), self.keys, "left_anti")
         return self.merge(changed, deletes=gone, batch_id=batch_id, clock=clock)
 
+    def _stage(self, rows: DataFrame, deletes: DataFrame | None, batch_id: int):
+        """Write a batch's upserts and deletes to staging before merging them.
+
+        The merge then reads fixed files: a retried merge sees the same batch,
+        and the lineage of the incoming rows ends here.
+        """
+        base = f"{self.path}/_staging/batch_id={batch_id}"
+        rows.write.mode("overwrite").parquet(f"{base}/upserts")
+        staged = self.spark.read.parquet(f"{base}/upserts")
+        if deletes is None:
+            return staged, None
+        deletes.select(*self.keys).write.mode("overwrite").parquet(f"{base}/deletes")
+        return staged, self.spark.read.parquet(f"{base}/deletes")
+
     def _apply(self, rows: DataFrame, deletes: DataFrame | None, batch_id, clock, full: bool) -> bool:
         last = self.last_commit()
         if batch_id is not None and last is not None and last["batch_id"] is not None \
                 and batch_id <= last["batch_id"]:
             return False
+        if batch_id is not None and not full:
+            rows, deletes = self._stage(rows, deletes, batch_id)
         if not self.null_keys:
             for k in self.keys:
                 rows = rows.where(F.col(k).isNotNull())
