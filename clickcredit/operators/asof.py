@@ -72,7 +72,9 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
         "_pid", *[F.col(f"_last.{k}").alias(f"_carry_key_{k}") for k in keys],
         F.col("_carry._t").alias("_carry_t"),
         *[F.col(f"_carry._row.{c}").alias(f"_carry_{c}") for c in target_cols])
-    # A broadcast join streams the partitions as they are: partitioning and order are kept.
+    # ``carry`` has at most one row per partition, a bound fixed by ``n``; a
+    # broadcast join streams the partitions as they are, keeping partitioning
+    # and order.
     rows = rows.join(F.broadcast(carry), "_pid", "left")
 
     schema = T.StructType([probes.schema[k] for k in keys] + [T.StructField("_t", T.LongType())]

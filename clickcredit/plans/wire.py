@@ -80,9 +80,26 @@ def attribute_wire_messages(spark: SparkSession, root: str, target: str | None =
     return table.read()
 
 
-def read_topics_from_earliest(spark: SparkSession, root: str) -> DataFrame:
-    """Read both topics from their earliest offsets and account per topic partition."""
-    return throughput.partition_accounting(tables.wire_messages(spark, root))
+def read_topics_from_earliest(spark: SparkSession, root: str, servers: str | None = None,
+                              group: str = "clickcredit") -> DataFrame:
+    """Read both topics from their earliest offsets and account per topic partition.
+
+    With broker ``servers`` the topics are read from Kafka in one batch from the
+    earliest offsets under the caller's consumer group prefix; otherwise the
+    landed envelopes below ``root`` are read.
+    """
+    if servers:
+        raw = (spark.read.format("kafka").option("kafka.bootstrap.servers", servers)
+               .option("subscribe", "clicks,checkouts").option("startingOffsets", "earliest")
+               .option("groupIdPrefix", group).load())
+        envelope = raw.select("topic", F.col("key").alias("message_key"),
+                              F.col("value").alias("message_value"),
+                              F.col("partition").alias("topic_partition"),
+                              F.col("offset").alias("topic_offset"),
+                              F.col("timestamp").alias("arrival_time"))
+    else:
+        envelope = tables.wire_messages(spark, root)
+    return throughput.partition_accounting(envelope)
 
 
 def bytes_consumed(spark: SparkSession, root: str) -> DataFrame:

@@ -18,6 +18,8 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # Remove checkpoint files (as-of lookups, watermark replay) once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
