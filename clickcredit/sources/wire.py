@@ -30,10 +30,6 @@ NOT_JSON, BAD_TYPE, BAD_TIME = "not_json", "bad_type", "bad_time"
 _INTEGER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
-def _json_type(v: Column, name: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, f"$.{name}", "variant"))
-
-
 def _type_ok(jtype: Column, dtype: T.DataType) -> Column:
     """Is a JSON value of variant type ``jtype`` acceptable for ``dtype``?"""
     absent = jtype.isNull() | (jtype == F.lit("VOID"))
@@ -46,40 +42,43 @@ def _type_ok(jtype: Column, dtype: T.DataType) -> Column:
     return absent | ok
 
 
-def _value(v: Column, name: str, dtype: T.DataType) -> Column:
-    if isinstance(dtype, T.TimestampType):
-        return parse_event_time(F.variant_get(v, f"$.{name}", "string"))
-    return F.try_variant_get(v, f"$.{name}", dtype.simpleString())
+def _wire_struct(fields: list[tuple[str, T.DataType]]) -> str:
+    """The payload as a struct type, event times kept as text for strict parsing."""
+    parts = [f"`{n}`: {'string' if isinstance(t, T.TimestampType) else t.simpleString()}"
+             for n, t in fields]
+    return "struct<" + ", ".join(parts) + ">"
 
 
 def with_validation(envelope: DataFrame, fields: list[tuple[str, T.DataType]]) -> DataFrame:
-    """Add ``_v`` (parsed value) and ``reject_reason`` (NULL when decodable).
-
-    The JSON type of each declared field is computed once per row in its own
-    projection; the checks then compare plain strings, which keeps the
-    generated code small.
+    """Add ``_v`` (parsed value), ``_p`` (payload struct) and ``reject_reason``
+    (NULL when the message decodes).
+
+    The top-level object is cast once to ``map<string, variant>`` and every
+    field's JSON type is read from it with one ``transform_values``; a value
+    that is not an object yields no map.  Values come from one cast of the
+    variant to the payload struct.  Keeping the expressions this compact keeps
+    the generated code small.
     """
     text = F.col("message_value").cast("string")
     well_formed = F.is_valid_utf8(text) & F.rtrim(text).endswith("}")
     df = envelope.withColumn("_v", F.when(well_formed, F.try_parse_json(text)))
     v = F.col("_v")
-    typed = df.select("*", F.schema_of_variant(v).startswith("OBJECT").alias("_obj"),
-                      *[_json_type(v, n).alias(f"_t_{n}") for n, _ in fields],
-                      *[F.variant_get(v, f"$.{n}", "string").alias(f"_raw_{n}")
-                        for n, t in fields if isinstance(t, T.TimestampType)])
+    types = F.transform_values(F.try_variant_get(v, "$", "map<string,variant>"),
+                               lambda _k, x: F.schema_of_variant(x))
+    df = df.withColumn("_types", types).withColumn(
+        "_p", F.try_variant_get(v, "$", _wire_struct(fields)))
     type_ok = F.lit(True)
     time_ok = F.lit(True)
     for name, dtype in fields:
-        jt = F.col(f"_t_{name}")
+        jt = F.col("_types")[name]
         type_ok = type_ok & _type_ok(jt, dtype)
         if isinstance(dtype, T.TimestampType):
-            raw = F.col(f"_raw_{name}")
+            raw = F.col(f"_p.{name}")
             time_ok = time_ok & (raw.isNull() | (jt != F.lit("STRING")) | raw.rlike(EVENT_TIME_PATTERN))
-    reason = (F.when(v.isNull() | ~F.coalesce(F.col("_obj"), F.lit(False)), F.lit(NOT_JSON))
+    reason = (F.when(v.isNull() | F.col("_types").isNull(), F.lit(NOT_JSON))
               .when(~type_ok, F.lit(BAD_TYPE))
               .when(~time_ok, F.lit(BAD_TIME)))
-    temp = [c for c in typed.columns if c.startswith("_t_") or c.startswith("_raw_")] + ["_obj"]
-    return typed.withColumn("reject_reason", reason).drop(*temp)
+    return df.withColumn("reject_reason", reason).drop("_types")
 
 
 def decode_messages(envelope: DataFrame, topic: str) -> DataFrame:
@@ -91,8 +90,14 @@ def decode_messages(envelope: DataFrame, topic: str) -> DataFrame:
     fields = FIELDS_BY_TOPIC[topic]
     df = with_validation(spread(envelope.where(F.col("topic") == topic)), fields)
     malformed = F.col("reject_reason").isNotNull()
-    v = F.col("_v")
-    payload = [F.when(~malformed, _value(v, n, t)).cast(t).alias(n) for n, t in fields]
+    # One conditional on the whole payload struct instead of one per field.
+    df = df.withColumn("_p", F.when(~malformed, F.col("_p")))
+    payload = []
+    for name, dtype in fields:
+        value = F.col(f"_p.{name}")
+        if isinstance(dtype, T.TimestampType):
+            value = parse_event_time(value)
+        payload.append(value.cast(dtype).alias(name))
     return df.select(
         *payload,
         F.col("message_key").cast("string").alias("message_key"),
@@ -113,8 +118,8 @@ def decode_checkouts(envelope: DataFrame) -> DataFrame:
 def validated(envelope: DataFrame) -> DataFrame:
     """Envelopes of both topics, each checked against its own topic's schema."""
     env = spread(envelope)
-    return with_validation(env.where(F.col("topic") == TOPIC_CLICKS), CLICK_FIELDS).unionByName(
-        with_validation(env.where(F.col("topic") == TOPIC_CHECKOUTS), CHECKOUT_FIELDS))
+    return with_validation(env.where(F.col("topic") == TOPIC_CLICKS), CLICK_FIELDS).drop("_p").unionByName(
+        with_validation(env.where(F.col("topic") == TOPIC_CHECKOUTS), CHECKOUT_FIELDS).drop("_p"))
 
 
 def rejects(envelope: DataFrame) -> DataFrame:
