@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, functions as F
 from pyspark.sql import types as T
 
+from clickcredit.session import ensure_checkpointing
+
 
 def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
                      order: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -37,6 +39,7 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
     """
     keys, order = list(keys), list(order)
     spark = probes.sparkSession
+    ensure_checkpointing(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probe_cols = [c for c in probes.columns if c not in keys and c != "_t"]
     target_cols = [c for c in targets.columns if c not in keys and c != "_t"]

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from clickcredit.functions.joins import broadcast_if_small
 from clickcredit.functions.time import floor_time, shift_seconds, whole_millis_between
+from clickcredit.session import ensure_checkpointing
 
 ARRIVAL_ORDER = ["arrival_time", "topic_partition", "topic_offset"]
 
@@ -70,6 +71,7 @@ def with_watermark(events: DataFrame, delay_seconds: int = 10, partitions: int |
             yield pdf.assign(_pid=pid, _inside_us=before)
 
     spark = events.sparkSession
+    ensure_checkpointing(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ["stream", *ARRIVAL_ORDER]
     ev = (events.where(F.col("datetime_occured").isNotNull())

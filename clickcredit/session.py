@@ -62,6 +62,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> None:
         spark.sparkContext.setCheckpointDir(fallback)
 
 
+def ensure_checkpointing(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: keep the session's checkpoint folder,
+    or, when none is set, use one below the table warehouse (shared storage on a
+    cluster, never a machine-local temporary folder)."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/_checkpoints")
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/clickcredit/{job}/run-{uuid.uuid4().hex}"
