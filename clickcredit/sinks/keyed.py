@@ -16,7 +16,7 @@ applied: a replayed batch id is skipped, which makes ``foreachBatch`` writers
 exactly-once even though micro-batches are delivered at least once.
 
 Where a table format with native MERGE (such as Delta Lake) is installed, the
-same contract maps to one ``MERGE INTO`` per batch; this implementation needs
+same interface maps to one ``MERGE INTO`` per batch; this implementation needs
 nothing beyond Parquet.
 """
 
