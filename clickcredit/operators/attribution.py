@@ -140,40 +140,6 @@ def expand_copies(df: DataFrame, column: str = "copies") -> DataFrame:
             .drop("_copy", column))
 
 
-def per_checkout(cands: Candidates, *aggs: Column) -> DataFrame:
-    """Aggregate the candidates of each folded checkout.
-
-    Grouping by the join keys plus the checkout's identity needs no new shuffle:
-    the join output is already hash partitioned on the join keys.
-    """
-    carried = [F.any_value(c).alias(c) for c in cands.checkout_columns + ["copies"]]
-    return cands.pairs.groupBy(*GROUP_KEYS).agg(*carried, *aggs)
-
-
-def first_click_per_user_product(cands: Candidates) -> DataFrame:
-    """The app's SQL ranking: one surviving checkout per clicked user and product.
-
-    Candidates are grouped by the click's user and product; every click-less
-    candidate forms one shared group.  The survivor of a group is the first by
-    click time, click id, checkout time, checkout id, checkout arrival and click
-    arrival (ascending, NULLs last).  A checkout that survives in several groups
-    keeps one row: the later checkout time wins, then the later arrival.  The
-    result has one row per non-NULL ``checkout_id``.
-
-    Both rankings are hash aggregates of ``min``/``max`` over a struct, so the
-    shared click-less group is pre-aggregated on the map side.
-    """
-    pairs = cands.all_pairs().drop("copies")
-    order = [*nulls_last("click_time"), *nulls_last("click_id"),
-             *nulls_last("datetime_occured"), *nulls_last("checkout_id"),
-             *nulls_last("arrival_time"), *nulls_last("click_arrival")]
-    payload = [c for c in pairs.columns if c not in ("click_user_id", "click_product_id", "_bucket")]
-    survivors = first_row(pairs, ["click_user_id", "click_product_id"], order, payload)
-    survivors = survivors.where(F.col("checkout_id").isNotNull())
-    return last_row(survivors, ["checkout_id"], ["datetime_occured", "arrival_time"],
-                    [c for c in payload if c != "checkout_id"])
-
-
 def attributed_columns(df: DataFrame, clock=None) -> DataFrame:
     """Project candidates to the ``attributed_checkouts`` table layout."""
     processing = F.current_timestamp() if clock is None else F.lit(clock).cast("timestamp")
