@@ -40,7 +40,6 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
     keys, order = list(keys), list(order)
     spark = probes.sparkSession
     ensure_checkpointing(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     probe_cols = [c for c in probes.columns if c not in keys and c != "_t"]
     target_cols = [c for c in targets.columns if c not in keys and c != "_t"]
     p_types = {f.name: f.dataType for f in probes.schema.fields}
@@ -57,7 +56,11 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
                             *[F.col(c) for c in target_cols])
     sort = ([F.col(k).asc() for k in keys] + [F.col("_t").asc(), F.col("_kind").asc()]
             + [F.col(c).asc_nulls_last() for c in order])
-    rows = (side_p.unionByName(side_t).repartitionByRange(n, *sort).sortWithinPartitions(*sort)
+    both = side_p.unionByName(side_t)
+    # Without an explicit count, adaptive execution may coalesce the range
+    # partitions; it merges neighbours only, so the key order is kept.
+    ranged = both.repartitionByRange(partitions, *sort) if partitions else both.repartitionByRange(*sort)
+    rows = (ranged.sortWithinPartitions(*sort)
             .checkpoint(eager=True)
             .withColumn("_pid", F.spark_partition_id()))
 
@@ -75,7 +78,7 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
         "_pid", *[F.col(f"_last.{k}").alias(f"_carry_key_{k}") for k in keys],
         F.col("_carry._t").alias("_carry_t"),
         *[F.col(f"_carry._row.{c}").alias(f"_carry_{c}") for c in target_cols])
-    # ``carry`` has at most one row per partition, a bound fixed by ``n``; a
+    # ``carry`` has at most one row per partition (bounded by the partition count); a
     # broadcast join streams the partitions as they are, keeping partitioning
     # and order.
     rows = rows.join(F.broadcast(carry), "_pid", "left")

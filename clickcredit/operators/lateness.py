@@ -43,7 +43,7 @@ def with_watermark(events: DataFrame, delay_seconds: int = 10, partitions: int |
 
     Rows with NULL event time are skipped.  ``events`` needs ``stream`` and the
     arrival-order columns.  ``partitions`` defaults to the session's shuffle
-    partition count.
+    partition count, which adaptive execution may coalesce.
     """
     def running_max_before(batches):
         """Per partition (rows sorted by stream, then arrival order): the largest
@@ -72,14 +72,14 @@ def with_watermark(events: DataFrame, delay_seconds: int = 10, partitions: int |
 
     spark = events.sparkSession
     ensure_checkpointing(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ["stream", *ARRIVAL_ORDER]
     ev = (events.where(F.col("datetime_occured").isNotNull())
           .withColumn("_event_us", F.unix_micros("datetime_occured")))
     # A reliable checkpoint (in the session's checkpoint folder) fixes the
     # range partitions once: the Python pass and the per-partition maxima below
     # then read the very same partitions, and the lineage is cut.
-    ranged = ev.repartitionByRange(n, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
+    spread_rows = ev.repartitionByRange(partitions, *keys) if partitions else ev.repartitionByRange(*keys)
+    ranged = spread_rows.sortWithinPartitions(*keys).checkpoint(eager=True)
     schema = T.StructType(ev.schema.fields + [
         T.StructField("_pid", T.IntegerType()), T.StructField("_inside_us", T.DoubleType())])
     scanned = (ranged.mapInPandas(running_max_before, schema)
