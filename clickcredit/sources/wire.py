@@ -131,13 +131,16 @@ def rejects(envelope: DataFrame) -> DataFrame:
 
 
 def strict_decode(envelope: DataFrame, topic: str) -> DataFrame:
-    """Fail-fast decode: raises when any message of the topic is malformed."""
+    """Fail-fast decode: raises when any message of the topic is malformed.
+
+    The check is a filter, so it runs for every message whatever columns the
+    caller keeps.
+    """
     decoded = decode_messages(envelope, topic)
-    checked = decoded.withColumn(
-        "_ok", F.when(F.col("malformed"),
-                      F.raise_error(F.concat(F.lit("malformed message at "), F.col("topic_partition").cast("string"),
-                                             F.lit(":"), F.col("topic_offset").cast("string")))))
-    return checked.drop("_ok", "malformed")
+    where = F.concat(F.lit("malformed message at "), F.col("topic_partition").cast("string"),
+                     F.lit(":"), F.col("topic_offset").cast("string"))
+    ok = F.when(F.col("malformed"), F.raise_error(where).cast("boolean")).otherwise(F.lit(True))
+    return decoded.where(ok).drop("malformed")
 
 
 def landed(decoded: DataFrame) -> DataFrame:

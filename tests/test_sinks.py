@@ -47,3 +47,12 @@ def test_two_batches_then_replay_is_stable(spark, mid_dir):
     assert out.select(cols).exceptAll(again.select(cols)).count() == 0
     assert out.where(F.col("click_id").isNull()).count() == 0
     assert out.count() == log.where(F.col("click_id").isNotNull()).select("click_id").distinct().count()
+
+
+def test_sync_writes_changes_and_deletes_gone_keys(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
+    t = KeyedTable(spark, path, ["k"])
+    t.sync(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string"), batch_id=0, ignore=())
+    t.sync(spark.createDataFrame([(1, "a"), (2, "B")], "k int, v string"), batch_id=1, ignore=())
+    assert sorted(map(tuple, t.read().collect())) == [(1, "a"), (2, "B")]
+    assert t.last_commit()["batch_id"] == 1

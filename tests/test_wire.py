@@ -61,3 +61,16 @@ def test_landed_schema_matches_declared(spark, small_dir):
     declared = {f.name: f.dataType for f in CLICK_LOG_SCHEMA.fields}
     for f in clicks.schema.fields:
         assert declared[f.name] == f.dataType
+
+
+def test_failfast_mode_stops_at_a_malformed_message(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    good = envelopes(spark, [GOOD])
+    assert wire.clicks_source(good, "FAILFAST").count() == 1
+    bad = envelopes(spark, [GOOD, '{"click_id": "x", "user_id": "7"}'])  # quoted integer
+    assert wire.clicks_source(bad, "PERMISSIVE").where("malformed").count() == 1
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        wire.clicks_source(bad, "FAILFAST").collect()
