@@ -36,3 +36,18 @@ def test_name_drift_matches_replay(spark, mid_dir):
            for r in dimensions.attribution_name_drift(spark, mid_dir).collect()]
     key = lambda x: tuple((v is None, str(v)) for v in x)
     assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_gauge_summary_over_a_time_range(spark, mid_dir):
+    import datetime as dt
+
+    from clickcredit.operators import monitoring
+    from clickcredit.plans.monitoring import GAUGE_SUMMARY_SQL
+
+    end = dt.datetime(2024, 3, 6, 12)
+    got = monitoring.gauge_summary(tables.metric_samples(spark, mid_dir), end=end, span_minutes=15)
+    sql = GAUGE_SUMMARY_SQL.replace(
+        "AND value IS NOT NULL",
+        "AND ts <= TIMESTAMPTZ '2024-03-06 12:00:00+00' "
+        "AND ts > TIMESTAMPTZ '2024-03-06 11:45:00+00' AND value IS NOT NULL")
+    assert_same(got, duck(mid_dir), sql)
