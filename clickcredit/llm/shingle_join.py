@@ -2,15 +2,15 @@
 
 Documents are rows and shingles columns of a sparse matrix; the product with
 its transpose counts the shingles that two documents share.  Only what can
-reach the threshold is computed:
+reach the similarity is computed:
 
 * equal shingle sets are one row of the matrix;
-* a document most of whose columns have no other entry is left out, as it can
-  miss only a fifth of its shingles in any partner;
-* the product runs over a document's rarest columns, of which a partner must
-  have enough, and pairs whose count stays below that bound are discarded;
-* inside a column, rows are first multiplied with two of them only, and then
-  just those rows that are still in different components.
+* a row goes as soon as more of its columns have no other entry than a partner
+  may lack, first judged by a part of its columns, then by all;
+* the product runs over each row's rarest columns, of which a similar row must
+  have one, at a place that leaves enough columns to share;
+* rows are first multiplied with the most typical row of a column, and then
+  only with rows that are still in another component.
 """
 
 from __future__ import annotations
@@ -72,22 +72,9 @@ def shingles(texts: Iterable[str], size: int = 5) -> Iterator[np.ndarray]:
         yield np.unique(mixed * weights[0])
 
 
-class Bounds:
-    """How much of its shingles a document can miss in a partner, and must show early."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-
-    def spare(self, n: int) -> int:
-        """The most shingles that any partner lacks."""
-        return n * (100 - self.percent) // 100
-
-    def prefix(self, n: int) -> int:
-        """Of its first so many shingles, in an order common to all documents, a partner has `shown(n)`."""
-        return min(n, self.spare(n) + 1 + n // 16)
-
-    def shown(self, n: Column) -> Column:
-        return 1 + F.floor(n / 16)
+def spare(n, percent: int):
+    """Most of a row's `n` columns that a similar row can lack."""
+    return n * (100 - percent) // 100
 
 
 def similar_documents(
@@ -105,30 +92,26 @@ def similar_documents(
     All pairs are found: bounds leave out only what cannot reach the
     similarity.  Shingles and sets are told apart by 64-bit hashes.
     """
-    bounds = Bounds(percent)
     source = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     id_type = source.schema["doc_id"].dataType.simpleString()
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _rows(batches, words, lambda grams: grams[: bounds.prefix(len(grams))])
+        return _rows(batches, words, lambda grams: grams[: spare(len(grams), percent) + 1 + len(grams) // 16])
 
     def wholes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _rows(batches, words, lambda grams: grams)
 
     schema = f"doc_id {id_type}, n long, key long, grams array<long>"
     headed = source.mapInArrow(heads, schema)
-    alone = (
-        headed.select("key", F.explode("grams").alias("gram"))
-        .groupBy("gram").agg(F.min("key").alias("key"), F.max("key").alias("other"))
-        .where("key = other").groupBy("key").agg(F.count("*").alias("alone"))
-    )
-    sets = saved(headed.select("doc_id", "n", "key", F.size("grams").alias("head")))
-    distinct = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("head").alias("head"))
-    rich = distinct.join(alone, "key", "left").where(F.coalesce("alone", F.lit(0)) <= F.floor(F.col("n") * (100 - percent) / 100))
-    rich = saved(rich.select("key", "doc_id"))
-    matrix = saved(_texts_of(source, rich).mapInArrow(wholes, schema).join(rich.select("key"), "key", "left_semi").select("key", "n", "grams"))
-
-    columns = saved(_rare_columns(matrix, bounds))
+    sets = saved(headed.select("doc_id", "n", "key"))
+    distinct = sets.where("n > 0").groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.min("n").alias("n"))
+    rich = saved(_sharing(distinct, headed, percent).select("key", "doc_id"))
+    wanted = sent_if_few(rich.select(F.col("doc_id").alias("wanted")))
+    texts = source.join(wanted, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+    rows = saved(texts.mapInArrow(wholes, schema).join(sent_if_few(rich), "key", "left_semi").select("key", "n", "grams"))
+    matrix = saved(rows.join(sent_if_few(saved(_sharing(rows.select("key", "n"), rows, percent))), "key", "left_semi"))
+
+    columns = saved(_rare_columns(matrix, percent))
     links = saved(_linked(_first_products(columns), matrix, percent))
     groups = connected_components(links)
     more = saved(_linked(_other_products(columns, groups, percent), matrix, percent))
@@ -155,60 +138,92 @@ def _rows(batches: Iterator[pa.RecordBatch], words: int, part) -> Iterator[pa.Re
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n", "key", "grams"])
 
 
-def _texts_of(source: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Rows of the wanted documents."""
-    ids = sent_if_few(wanted.select(F.col("doc_id").alias("wanted")))
-    return source.join(ids, F.col("doc_id").eqNullSafe(F.col("wanted")), "left_semi")
+def _sharing(rows: DataFrame, entries: DataFrame, percent: int) -> DataFrame:
+    """Rows without too many columns that no other row has an entry in, as far as `entries` tell."""
+    columns = entries.select("key", F.explode("grams").alias("gram")).groupBy("gram")
+    alone = columns.agg(F.min("key").alias("key"), F.max("key").alias("other")).where("key = other")
+    counts = alone.groupBy("key").agg(F.count("*").alias("alone"))
+    few = F.coalesce("alone", F.lit(0)) <= F.floor(F.col("n") * (100 - percent) / 100)
+    return rows.join(counts, "key", "left").where(few).drop("alone")
 
 
-def _rare_columns(matrix: DataFrame, bounds: Bounds) -> DataFrame:
-    """Entries of the matrix in each row's rarest columns: `gram`, `key`, `n`.
+def _rare_columns(matrix: DataFrame, percent: int) -> DataFrame:
+    """Entries in each row's rarest columns: `gram`, `key`, `n`, `place` among the row's columns, `common`.
 
     Columns with few entries come first.  The others are ordered by their
     entries; as no more than MAX_FREQUENT columns can be that full, every task
-    gets the list of them.
+    gets the list of them.  `common` is the share of such columns in the row.
     """
     total = matrix.agg(F.sum("n")).first()[0] or 0
-    full = max(8, -(-total // MAX_FREQUENT))
+    full = max(3, -(-total // MAX_FREQUENT))
     counted = matrix.select(F.explode("grams").alias("gram")).groupBy("gram").count().where(F.col("count") >= full).toArrow()
     order = np.argsort(counted.column("gram").to_numpy())
-    known = matrix.sparkSession.sparkContext.broadcast((counted.column("gram").to_numpy()[order], counted.column("count").to_numpy()[order]))
+    lists = [counted.column(name).to_numpy()[order] for name in ("gram", "count")]
+    known = matrix.sparkSession.sparkContext.broadcast(lists)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, entries = known.value
         for batch in batches:
-            for row in range(batch.num_rows):
+            found = []
+            for row, key in enumerate(batch.column("key").to_pylist()):
                 grams = batch.column("grams")[row].values.to_numpy()
                 weight = np.zeros(len(grams), np.int64)
                 if len(frequent):
                     at = np.minimum(np.searchsorted(frequent, grams), len(frequent) - 1)
                     weight = np.where(frequent[at] == grams, entries[at], 0)
-                chosen = grams[np.lexsort((grams, weight))[: bounds.prefix(len(grams))]]
-                same = [np.full(len(chosen), x, np.int64) for x in (batch.column("key")[row].as_py(), len(grams))]
-                yield pa.RecordBatch.from_arrays([pa.array(chosen), *map(pa.array, same)], ["gram", "key", "n"])
+                chosen = grams[np.lexsort((grams, weight))[: spare(len(grams), percent) + 1]]
+                same = [np.full(len(chosen), x) for x in (key, len(grams), np.mean(weight > 0))]
+                found.append([chosen, *same[:2], np.arange(len(chosen)), same[2]])
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["gram", "key", "n", "place", "common"])
 
-    return matrix.select("key", "grams").mapInArrow(rarest, "gram long, key long, n long")
+    return matrix.select("key", "grams").mapInArrow(rarest, "gram long, key long, n long, place long, common double")
 
 
 def _first_products(columns: DataFrame) -> DataFrame:
-    """Each row beside the one it shares most columns with, among the first rows of the columns."""
-    first = columns.groupBy("gram").agg(F.min("key").alias("b"))
-    shared = columns.join(splittable(first), "gram").where("key != b").groupBy(F.col("key").alias("a"), "b").count()
+    """Each row beside the one it shares most columns with, among the columns' most typical rows."""
+    typical = columns.groupBy("gram").agg(F.max(F.struct("common", "key")).alias("typical")).select("gram", F.col("typical.key").alias("b"))
+    shared = columns.join(splittable(typical), "gram").where("key != b").groupBy(F.col("key").alias("a"), "b").count()
     return shared.groupBy("a").agg(F.max(F.struct("count", "b")).alias("most")).select("a", "most.b")
 
 
 def _other_products(columns: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of rows in different components that share enough of their rarest columns."""
-    grouped = columns.join(groups.withColumnRenamed("id", "key"), "key", "left").withColumn("group", F.coalesce("component_id", "key"))
-    grouped = saved(grouped.select("gram", "group", "key", "n"))
-    mixed = grouped.groupBy("gram").agg(F.min("group").alias("g1"), F.max("group").alias("g2")).where("g1 != g2").select("gram")
-    present = grouped.select("gram", "group").distinct().join(mixed, "gram", "left_semi")
-    meeting = present.withColumnRenamed("group", "g1").join(present.withColumnRenamed("group", "g2"), "gram").where("g1 < g2")
-    side = lambda g, key, n: grouped.select("gram", F.col("group").alias(g), F.col("key").alias(key), F.col("n").alias(n))
-    pairs = meeting.join(side("g1", "a", "na"), ["gram", "g1"]).join(side("g2", "b", "nb"), ["gram", "g2"])
-    pairs = pairs.where(100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    counted = pairs.groupBy("a", "b", "na", "nb").count()
-    return counted.where(F.col("count") >= Bounds(percent).shown(F.least("na", "nb"))).select("a", "b")
+    """Pairs of rows in different components that may still be similar.
+
+    Rows of a column meet by size class: the closer two rows are in size, the
+    more columns they must share, and the earlier the first one must come.
+    """
+    grouped = columns.join(groups.withColumnRenamed("id", "key"), "key", "left")
+    grouped = _mixed(saved(grouped.select("gram", F.coalesce("component_id", "key").alias("group"), "key", "n", "place")), ["gram"])
+
+    step, band = 1.05, lambda n: F.floor(F.log(n) / F.log(F.lit(1.05))).cast("int")
+    reach = F.lit(percent / 100)
+    sized = grouped.withColumn("own", band(F.col("n"))).withColumn(
+        "other", F.explode(F.sequence(band(F.greatest(F.lit(1.0), F.col("n") * reach)), band(F.col("n") / reach)))
+    )
+    least = F.greatest(F.pow(F.lit(step), F.col("other")) - 0.001, F.col("n") * reach)
+    sized = sized.where(F.col("n") - F.col("place") >= _needed(F.col("n"), least, percent) - 0.001)
+    sized = sized.select("gram", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "group", "key", "n", F.col("place").alias("at"))
+    place = ["gram", "low", "high"]
+    sized = saved(_mixed(sized, place))
+
+    present = sized.select(*place, "group").distinct()
+    meeting = present.withColumnRenamed("group", "g1").join(present.withColumnRenamed("group", "g2"), place).where("g1 < g2")
+    side = lambda i: sized.select(*place, *(F.col(c).alias(f"{c[0]}{i}") for c in ("group", "key", "n", "at")))
+    pairs = meeting.join(side(1), [*place, "g1"]).join(side(2), [*place, "g2"])
+    left = F.least(F.col("n1") - F.col("a1"), F.col("n2") - F.col("a2"))
+    return pairs.where(left >= _needed(F.col("n1"), F.col("n2"), percent) - 0.001).select(F.col("k1").alias("a"), F.col("k2").alias("b")).distinct()
+
+
+def _needed(n: Column, m: Column, percent: int) -> Column:
+    """Columns that similar rows of `n` and `m` columns share at least."""
+    return (n + m) * percent / (100 + percent)
+
+
+def _mixed(entries: DataFrame, place: list[str]) -> DataFrame:
+    """Entries in places where several components meet."""
+    groups = entries.groupBy(place).agg(F.min("group").alias("g1"), F.max("group").alias("g2"))
+    return entries.join(splittable(groups.where("g1 != g2").select(place)), place, "left_semi")
 
 
 def _linked(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
