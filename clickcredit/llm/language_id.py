@@ -89,7 +89,7 @@ def fit(texts: list[str], languages: list[str], least_share: float = 0.2, slots:
     there than elsewhere: quotations in other languages do not count.
     """
     names = sorted(set(languages))
-    language = np.array([names.index(x) for x in languages])
+    language = np.array([names.index(x) for x in languages], np.int64)
     found = [np.unique(g) for g in ngrams(texts)]
     grams, code = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_inverse=True)
     owner = np.repeat(language, [len(g) for g in found]) if names else np.zeros(0, int)

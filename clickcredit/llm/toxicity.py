@@ -140,11 +140,11 @@ class GatedReader:
             g |= {f"x{side}": wx, f"h{side}": wh, f"c{side}": wc}
         return g
 
-    def train(self, x: np.ndarray, mask: np.ndarray, label: np.ndarray, epochs: int, rate: float = 0.01, batch: int = 128) -> None:
-        """Adam over shuffled batches."""
+    def train(self, x: np.ndarray, mask: np.ndarray, label: np.ndarray, steps: int, rate: float = 0.01, batch: int = 128) -> None:
+        """Adam over shuffled batches, whole rounds until at least so many steps are done."""
         draw, step = np.random.default_rng(5), 0
         first, second = ({k: np.zeros_like(v) for k, v in self.w.items()} for _ in range(2))
-        for _ in range(epochs):
+        while step < steps:
             order = draw.permutation(len(label))
             for i in range(0, len(order), batch):
                 rows, step = order[i : i + batch], step + 1
@@ -222,11 +222,11 @@ def fit(texts: list[str], labels: np.ndarray) -> ToxicityModel:
     owner = np.repeat(np.arange(len(counts)), np.diff(np.append(first, len(begin))))
     sums = np.concatenate([[0], np.cumsum(np.maximum(values, 0).max(axis=1) ** 2)])
     rating = sums[begin + size] - sums[begin]
-    for epochs in (6, 6):
+    for steps in (200, 200):
         ranked = np.lexsort((-rating, owner))
         place = np.arange(len(ranked)) - first[owner[ranked]]
         chosen = ranked[place < np.where(labels[owner[ranked]] > 0, 1, 2)]
-        reader.train(*_gather(values, begin[chosen], size[chosen]), labels[owner[chosen]], epochs)
+        reader.train(*_gather(values, begin[chosen], size[chosen]), labels[owner[chosen]], steps)
         worst, rating = _worst(reader, values, counts)
     model.scale, model.shift = _calibrate(worst.astype(np.float64), labels)
     return model
