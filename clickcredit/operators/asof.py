@@ -6,12 +6,11 @@ key (one task per key).  Here probes and targets of all keys are put in one
 order -- key, time, probes before targets at equal times (so the bound is
 inclusive), then the targets' tie-breakers -- and range-partitioned on it.
 The sampled range bounds split a hot key across tasks.  Each partition is
-scanned once (``mapInPandas``): a probe's answer is the next target row of
-its key, found with a vectorised backward fill.  Probes at the end of a
-partition whose key continues into later partitions take the first target
-of that key in those partitions, computed beforehand from one summary row
-per (partition, key) and attached to each partition through a broadcast
-join that keeps the partitioning.
+scanned once, from late to early and batch by batch (``mapInArrow``): a
+probe's answer is the target of its key seen last.  Where a key continues from
+one partition into the next, the scan starts with the nearest target on the
+other side, computed beforehand from one summary row per (partition, key) and
+attached to each partition through a broadcast join that keeps the partitioning.
 
 The range-partitioned rows are checkpointed once, so the summary and the
 scan see identical partitions; this needs the session's checkpoint folder.
@@ -54,8 +53,8 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
     side_t = targets.select(*keys, "_t", F.lit(1).alias("_kind"),
                             *[typed_null(c, p_types) for c in probe_cols],
                             *[F.col(c) for c in target_cols])
-    sort = ([F.col(k).asc() for k in keys] + [F.col("_t").asc(), F.col("_kind").asc()]
-            + [F.col(c).asc_nulls_last() for c in order])
+    sort = ([F.col(k).desc() for k in keys] + [F.col("_t").desc(), F.col("_kind").desc()]
+            + [F.col(c).desc_nulls_first() for c in order])
     both = side_p.unionByName(side_t)
     # Without an explicit count, adaptive execution may coalesce the range
     # partitions; it merges neighbours only, so the key order is kept.
@@ -64,7 +63,7 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
             .checkpoint(eager=True)
             .withColumn("_pid", F.spark_partition_id()))
 
-    # First target of each key in each partition, and the last key of each partition.
+    # First target of each key in each partition, and the first key of each partition.
     nulls_last = [F.struct(F.col(c).isNull().alias("n"), F.col(c).alias("v")).alias(f"_o{i}")
                   for i, c in enumerate(order)]
     first = F.min(F.struct(F.col("_t"), *nulls_last, F.struct(*target_cols).alias("_row")))
@@ -72,7 +71,7 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
     last_key = rows.groupBy("_pid").agg(F.max(F.struct(*keys)).alias("_last"))
     later = summary.select(F.col("_pid").alias("_later_pid"), F.struct(*keys).alias("_k"), "_first")
     carry = (last_key.join(later, (last_key["_last"] == later["_k"])
-                           & (later["_later_pid"] > last_key["_pid"]), "inner")
+                           & (later["_later_pid"] < last_key["_pid"]), "inner")
              .groupBy("_pid", "_last").agg(F.min("_first").alias("_carry")))
     carry = carry.select(
         "_pid", *[F.col(f"_last.{k}").alias(f"_carry_key_{k}") for k in keys],
@@ -89,39 +88,40 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
                           + [targets.schema[c] for c in target_cols])
 
     def scan(batches):
-        """One partition, in the global order: each probe takes the next target."""
+        """One partition from its last row to its first: the target last seen is a
+        probe's answer if it has the probe's key.  Only that target is kept
+        from batch to batch, and no value leaves Arrow but positions."""
         import numpy as np
-        import pandas as pd
-
-        parts = [b for b in batches if not b.empty]
-        if not parts:
-            return
-        df = pd.concat(parts, ignore_index=True)
-        is_target = (df["_kind"] == 1).to_numpy()
-        position = pd.Series(np.where(is_target, np.arange(len(df), dtype="float64"), np.nan))
-        key_frame = df[keys]
-        group = (key_frame != key_frame.shift()).any(axis=1).cumsum()
-        following = position.groupby(group).bfill().to_numpy()
-        at = np.flatnonzero(~is_target)
-        out = df.iloc[at][keys + ["_t"] + probe_cols].reset_index(drop=True)
-        nxt = following[at]
-        found = ~np.isnan(nxt)
-        idx = np.where(found, nxt, 0).astype("int64")
-        target_t = np.where(found, df["_t"].to_numpy(dtype="float64")[idx], np.nan)
-        values = {c: np.where(found, df[c].to_numpy(dtype=object)[idx], None) for c in target_cols}
-        # Probes of the partition's last key with no target left here take the
-        # first target of that key in the later partitions.
-        if not pd.isna(df["_carry_t"].iloc[0]):
-            last = np.ones(len(out), dtype=bool)
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        columns, held = keys + ["_kind", "_t"] + target_cols, None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = pa.Table.from_batches([batch])
+            known = rows.select(columns)
+            if held is None:
+                # A target of the partition's first key that lies in another partition.
+                first = rows.slice(0, 1)
+                held = pa.table([*(first.column(f"_carry_key_{k}") for k in keys), pa.array([1], pa.int32()),
+                                 first.column("_carry_t"), *(first.column(f"_carry_{c}") for c in target_cols)],
+                                schema=known.schema)
+            known = pa.concat_tables([held, known])
+            is_target = known.column("_kind").to_numpy() == 1
+            latest = np.maximum.accumulate(np.where(is_target, np.arange(len(is_target)), 0))
+            answers = known.take(pa.array(latest))
+            same = np.ones(len(latest), dtype=bool)
             for k in keys:
-                last &= (out[k] == df[f"_carry_key_{k}"].iloc[0]).to_numpy()
-            use = last & ~found
-            target_t = np.where(use, float(df["_carry_t"].iloc[0]), target_t)
-            for c in target_cols:
-                values[c] = np.where(use, df[f"_carry_{c}"].iloc[0], values[c])
-        out["_target_t"] = pd.array([None if np.isnan(v) else int(v) for v in target_t], dtype="Int64")
-        for c in target_cols:
-            out[c] = values[c]
-        yield out
-
-    return rows.mapInPandas(scan, schema)
+                equal = pc.equal(known.column(k), answers.column(k))
+                same &= pc.fill_null(equal, False).to_numpy()
+            probes = np.flatnonzero(~is_target)
+            found = known.take(pa.array(latest[probes], mask=~same[probes]))
+            asked = rows.take(pa.array(probes - 1))
+            held = known.slice(int(latest[-1]), 1)
+            out = [*(asked.column(c) for c in keys + ["_t"] + probe_cols),
+                   *(found.column(c) for c in ["_t"] + target_cols)]
+            names = keys + ["_t"] + probe_cols + ["_target_t"] + target_cols
+            yield from pa.table(out, names=names).to_batches()
+
+    return rows.mapInArrow(scan, schema)

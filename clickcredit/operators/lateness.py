@@ -12,7 +12,7 @@ arrival minute would put a burst minute in one task.  Instead the rows are
 range-partitioned on the arrival order itself (the partitioner samples the
 keys, so a burst is split across partitions by partition and offset), each
 partition computes its running maximum with a vectorised ``cummax``
-(``mapInPandas``), and the maximum of all earlier partitions comes from a
+(``mapInArrow``), and the maximum of all earlier partitions comes from a
 prefix maximum over one row per partition.  The range-partitioned rows are
 checkpointed once so that both passes see the same partitions; this needs
 the session's checkpoint folder (``spark.checkpoint.dir``).  The row's watermark is the
@@ -47,28 +47,25 @@ def with_watermark(events: DataFrame, delay_seconds: int = 10, partitions: int |
     """
     def running_max_before(batches):
         """Per partition (rows sorted by stream, then arrival order): the largest
-        event time (``_event_us``, epoch microseconds) of the strictly earlier
-        rows of the same stream in the partition, as ``_inside_us`` (NaN when
-        none).  Microseconds below 2**53 are exact in float64, so NaN can mark
-        "none".  Defined here so that it is shipped to the workers by value.
+        event time (epoch microseconds) of the strictly earlier rows of the same
+        stream in the partition, NULL when there is none.  Only the stream and the
+        number leave Arrow, so any timestamp passes through unchanged.
         """
         import numpy as np
-        from pyspark import TaskContext
+        import pandas as pd
+        import pyarrow as pa
 
-        pid = TaskContext.get().partitionId()
+        none = np.iinfo(np.int64).min
         carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            stream = pdf["stream"]
-            event = pdf["_event_us"].astype("float64")
+        for batch in batches:
+            stream = batch.column("stream").to_pandas()
+            event = pd.Series(batch.column("_event_us").to_numpy())
             upto = event.groupby(stream, sort=False).cummax()
-            before = upto.groupby(stream, sort=False).shift(1)
-            seen = stream.map(lambda k: carry.get(k, np.nan)).astype("float64")
-            before = np.fmax(before.to_numpy(), seen.to_numpy())
+            before = upto.groupby(stream, sort=False).shift(1, fill_value=none).to_numpy()
+            before = np.maximum(before, stream.map(lambda k: carry.get(k, none)).to_numpy(dtype=np.int64))
             for key, last in upto.groupby(stream, sort=False).last().items():
-                carry[key] = np.fmax(carry.get(key, np.nan), last)
-            yield pdf.assign(_pid=pid, _inside_us=before)
+                carry[key] = max(carry.get(key, none), last)
+            yield batch.append_column("_inside_us", pa.array(before, mask=before == none))
 
     spark = events.sparkSession
     ensure_checkpointing(spark)
@@ -80,14 +77,14 @@ def with_watermark(events: DataFrame, delay_seconds: int = 10, partitions: int |
     # then read the very same partitions, and the lineage is cut.
     spread_rows = ev.repartitionByRange(partitions, *keys) if partitions else ev.repartitionByRange(*keys)
     ranged = spread_rows.sortWithinPartitions(*keys).checkpoint(eager=True)
-    schema = T.StructType(ev.schema.fields + [
-        T.StructField("_pid", T.IntegerType()), T.StructField("_inside_us", T.DoubleType())])
-    scanned = (ranged.mapInPandas(running_max_before, schema)
-               .withColumn("_inside", F.timestamp_micros(F.col("_inside_us").cast("long")))
+    # The number of the stored partition; it stays with the rows if a caller
+    # coalesces or unions the result.
+    ranged = ranged.withColumn("_pid", F.spark_partition_id())
+    schema = T.StructType(ranged.schema.fields + [T.StructField("_inside_us", T.LongType())])
+    scanned = (ranged.mapInArrow(running_max_before, schema)
+               .withColumn("_inside", F.timestamp_micros("_inside_us"))
                .drop("_event_us", "_inside_us"))
-    # Partition ids of the checkpointed data agree with those the Python pass saw.
-    per_part = (ranged.withColumn("_pid", F.spark_partition_id())
-                .groupBy("stream", "_pid").agg(F.max("datetime_occured").alias("_pmax")))
+    per_part = (ranged.groupBy("stream", "_pid").agg(F.max("datetime_occured").alias("_pmax")))
     before = Window.partitionBy("stream").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_part.select("stream", "_pid", F.max("_pmax").over(before).alias("_before"))
     joined = scanned.join(broadcast_if_small(prefix), ["stream", "_pid"], "inner")

@@ -2,39 +2,34 @@
 
 The app's sinks are tables with a primary key that receive upserts and
 deletes.  Spark's built-in file sinks only append or overwrite, so a keyed
-table here is a sequence of immutable Parquet snapshots plus a commit log::
+table here is a sequence of change sets in Parquet plus a commit log::
 
-    <path>/v=<version>/          one complete snapshot per committed version
-    <path>/_log/version=<n>/     commit record: version, batch id, batch clock
+    <path>/v=<version>/          rows written by one merge; deleted keys are marked
+    <path>/_log/version=<n>/     commit record of the version
 
-A merge reads the latest committed snapshot, applies the batch (rows whose
-key is in the batch are replaced, keys listed for deletion are removed) and
-writes the next snapshot; the version becomes visible only when its commit
-record is written, so readers never see half a merge and a failed attempt
-leaves nothing behind that is read.  Each record names the micro-batch it
-applied: a replayed batch id is skipped, which makes ``foreachBatch`` writers
-exactly-once even though micro-batches are delivered at least once.
+A merge writes its own rows only; readers take the latest change of each key.
+After COMPACT_AFTER merges the table is written out once as a new starting
+point.  A version becomes visible when its commit record is written, so readers
+never see half a merge.  The record names the last batch of every run (every
+streaming checkpoint), so a batch that is delivered again is skipped, while a
+new run starts counting afresh on the same table.  One writer at a time.
 
 Where a table format with native MERGE (such as Delta Lake) is installed, the
-same interface maps to one ``MERGE INTO`` per batch; this implementation needs
-nothing beyond Parquet.
+same interface maps to one ``MERGE INTO`` per batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql import types as T
 
-LOG_SCHEMA = T.StructType([
-    T.StructField("version", T.LongType()),
-    T.StructField("batch_id", T.LongType()),
-    T.StructField("clock", T.TimestampType()),
-    T.StructField("rows_written", T.LongType()),
-    T.StructField("rows_deleted", T.LongType()),
-])
+COMPACT_AFTER = 16
+
+LOG_SCHEMA = """version long, base long, batch_id long, clock timestamp,
+                runs map<string, struct<batch_id: long, before: long>>"""
 
 
 class KeyedTable:
@@ -48,143 +43,116 @@ class KeyedTable:
         # When True, NULL is a key value equal to itself (dedup groups);
         # otherwise rows with a NULL key are never written (primary keys).
         self.null_keys = null_keys
-        self._log_cache: list[dict] | None = None
+        self._last: dict | None = None
 
-    # -- commit log -------------------------------------------------------
-    # The log is read from storage once per table object and then kept in
-    # step with this object's own commits (one writer per table).
-    def _entries(self) -> list[dict]:
-        if self._log_cache is None:
+    def last_commit(self) -> dict | None:
+        """The newest commit record, or None for a table that does not exist yet."""
+        if self._last is None:
             try:
                 log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log")
-                self._log_cache = sorted((r.asDict() for r in log.collect()),
-                                         key=lambda e: e["version"])
-            except AnalysisException:
-                self._log_cache = []
-        return self._log_cache
-
-    def last_commit(self) -> dict | None:
-        entries = self._entries()
-        return entries[-1] if entries else None
-
-    def _commit(self, version: int, batch_id: int | None, clock, written: int, deleted: int) -> None:
-        record = self.spark.createDataFrame(
-            [(version, batch_id, clock, written, deleted)], LOG_SCHEMA).coalesce(1)
-        record.write.mode("overwrite").json(f"{self.path}/_log/version={version}")
-        self._entries().append({"version": version, "batch_id": batch_id, "clock": clock,
-                                "rows_written": written, "rows_deleted": deleted})
-
-    def _snapshot(self, version: int) -> str:
-        return f"{self.path}/v={version}"
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                return None
+            newest = log.orderBy(F.desc("version")).first()
+            self._last = newest.asDict(recursive=True) if newest else None
+        return self._last
+
+    def _commit(self, record: dict) -> None:
+        row = self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1)
+        row.write.mode("overwrite").json(f"{self.path}/_log/version={record['version']}")
+        self._last = record
+
+    def _at(self, version: int) -> DataFrame:
+        """The table as of one version: the latest change of each key since the last full one."""
+        log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log/version={version}")
+        base = log.first()["base"]
+        sets = [self.spark.read.parquet(f"{self.path}/v={v}") for v in range(base, version + 1)]
+        columns = [c for c in sets[0].columns if c != "_deleted"]
+        if len(sets) > 1:
+            numbered = [s.withColumn("_version", F.lit(v)) for v, s in enumerate(sets)]
+            changes = reduce(DataFrame.unionByName, numbered)
+            rest = [c for c in columns if c not in self.keys]
+            latest = F.max_by(F.struct("_deleted", *rest), "_version").alias("_row")
+            rows = changes.groupBy(*self.keys).agg(latest)
+            rows = rows.select(*self.keys, "_row.*")
+        else:
+            rows = sets[0]
+        return rows.where(~F.col("_deleted")).select(*columns)
 
-    # -- reads --------------------------------------------------------------
     def read(self) -> DataFrame:
         last = self.last_commit()
         if last is None:
             raise FileNotFoundError(f"no committed version in {self.path}")
-        return self.spark.read.parquet(self._snapshot(last["version"]))
-
-    def applied(self, batch_id: int) -> bool:
-        """Has a batch with this id (or a later one) been committed?"""
-        last = self.last_commit()
-        return bool(last and last["batch_id"] is not None and batch_id <= last["batch_id"])
+        return self._at(last["version"])
 
-    def exists(self) -> bool:
-        return self.last_commit() is not None
+    def applied(self, batch_id: int, run: str = "") -> bool:
+        """Has this run committed a batch with this id (or a later one)?"""
+        done = ((self.last_commit() or {}).get("runs") or {}).get(run)
+        return bool(done and batch_id <= done["batch_id"])
 
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        """The table as it stood before ``batch_id`` was applied (None if empty).
+    def read_before(self, batch_id: int, run: str = "") -> DataFrame | None:
+        """The table as it stood before a run's batch was applied (None if empty).
 
-        Snapshots are immutable, so a replayed batch sees the same input state
+        Change sets are immutable, so a replayed batch sees the same input state
         as its first attempt did.
         """
-        earlier = [e for e in self._entries() if e["batch_id"] is None or e["batch_id"] < batch_id]
-        return self.spark.read.parquet(self._snapshot(earlier[-1]["version"])) if earlier else None
+        last = self.last_commit()
+        if last is None:
+            return None
+        version = last["runs"][run]["before"] if self.applied(batch_id, run) else last["version"]
+        return self._at(version) if version else None
 
-    def _anti(self, left: DataFrame, right: DataFrame) -> DataFrame:
-        if not self.null_keys:
-            return left.join(right, self.keys, "left_anti")
-        r = right.select(*[F.col(k).alias(f"_r_{k}") for k in self.keys])
-        cond = None
-        for k in self.keys:
-            c = left[k].eqNullSafe(r[f"_r_{k}"])
-            cond = c if cond is None else cond & c
-        return left.join(r, cond, "left_anti")
-
-    def batch_clock(self, batch_id: int):
-        """The clock recorded for an applied batch, or None."""
-        for e in self._entries():
-            if e["batch_id"] == batch_id:
-                return e["clock"]
-        return None
-
-    # -- writes ---------------------------------------------------------------
-    def replace(self, df: DataFrame, batch_id: int | None = None, clock=None) -> bool:
+    def replace(self, df: DataFrame, batch_id: int | None = None, clock=None, run: str = "") -> bool:
         """Overwrite the whole table with ``df`` as the next version."""
-        return self._apply(df, None, batch_id, clock, full=True)
+        return self._write(df, None, batch_id, clock, run, full=True)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None,
-              batch_id: int | None = None, clock=None) -> bool:
+              batch_id: int | None = None, clock=None, run: str = "") -> bool:
         """Upsert ``upserts`` (one row per key) and delete the keys in ``deletes``.
 
-        Returns False when ``batch_id`` was already applied (a replay).
+        A key in both is upserted.  Returns False when this run has applied
+        ``batch_id`` before (a replay).
         """
-        return self._apply(upserts, deletes, batch_id, clock, full=False)
+        return self._write(upserts, deletes, batch_id, clock, run, full=self.last_commit() is None)
 
     def sync(self, result: DataFrame, batch_id: int | None = None, clock=None,
              ignore: tuple[str, ...] = ("processing_time",)) -> bool:
         """Make the table equal ``result`` by one merge: write new or changed rows,
         delete keys that are gone.  Unchanged rows keep their stored values
         (including their processing time)."""
-        last = self.last_commit()
-        if last is None:
+        if self.last_commit() is None:
             return self.replace(result, batch_id, clock)
-        old = self.spark.read.parquet(self._snapshot(last["version"]))
+        old = self.read()
         compare = [c for c in result.columns if c not in ignore]
         stored = old.select(*[F.col(c).alias(f"_o_{c}") for c in compare])
-        same = None
-        for c in compare:
-            e = result[c].eqNullSafe(stored[f"_o_{c}"])
-            same = e if same is None else same & e
+        same = reduce(lambda a, b: a & b, [result[c].eqNullSafe(stored[f"_o_{c}"]) for c in compare])
         changed = result.join(stored, same, "left_anti")
         gone = old.select(*self.keys).join(result.select(*self.keys), self.keys, "left_anti")
         return self.merge(changed, deletes=gone, batch_id=batch_id, clock=clock)
 
-    def _stage(self, rows: DataFrame, deletes: DataFrame | None, batch_id: int):
-        """Write a batch's upserts and deletes to staging before merging them.
-
-        The merge then reads fixed files: a retried merge sees the same batch,
-        and the lineage of the incoming rows ends here.
-        """
-        base = f"{self.path}/_staging/batch_id={batch_id}"
-        rows.write.mode("overwrite").parquet(f"{base}/upserts")
-        staged = self.spark.read.parquet(f"{base}/upserts")
-        if deletes is None:
-            return staged, None
-        deletes.select(*self.keys).write.mode("overwrite").parquet(f"{base}/deletes")
-        return staged, self.spark.read.parquet(f"{base}/deletes")
-
-    def _apply(self, rows: DataFrame, deletes: DataFrame | None, batch_id, clock, full: bool) -> bool:
-        last = self.last_commit()
-        if batch_id is not None and last is not None and last["batch_id"] is not None \
-                and batch_id <= last["batch_id"]:
+    def _write(self, rows: DataFrame, deletes: DataFrame | None, batch_id, clock, run: str, full: bool) -> bool:
+        if batch_id is not None and self.applied(batch_id, run):
             return False
-        if batch_id is not None and not full:
-            rows, deletes = self._stage(rows, deletes, batch_id)
+        last = self.last_commit() or {"version": 0, "base": 1, "runs": {}}
+        changes = rows.withColumn("_deleted", F.lit(False))
+        if deletes is not None:
+            upserted = rows.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys])
+            same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in self.keys])
+            gone = deletes.select(*self.keys).distinct().join(upserted, same, "left_anti")
+            changes = changes.unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
         if not self.null_keys:
-            for k in self.keys:
-                rows = rows.where(F.col(k).isNotNull())
-        version = 1 if last is None else last["version"] + 1
-        if full or last is None:
-            new = rows
-        else:
-            old = self.spark.read.parquet(self._snapshot(last["version"]))
-            touched = rows.select(*self.keys)
-            if deletes is not None:
-                touched = touched.unionByName(deletes.select(*self.keys))
-            new = self._anti(old, touched).unionByName(rows.select(*old.columns))
-        if deletes is not None and (full or last is None):
-            new = self._anti(new, deletes.select(*self.keys))
-        new.write.mode("overwrite").parquet(self._snapshot(version))
-        self._commit(version, batch_id, clock, -1, -1)
+            changes = changes.dropna(subset=self.keys)
+        version = last["version"] + 1
+        changes.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+        runs = dict(last["runs"] or {})
+        if batch_id is not None:
+            runs[run] = {"batch_id": batch_id, "before": last["version"]}
+        record = {"version": version, "base": version if full else last["base"],
+                  "batch_id": batch_id, "clock": clock, "runs": runs}
+        self._commit(record)
+        if version - record["base"] >= COMPACT_AFTER:
+            whole = self._at(version).withColumn("_deleted", F.lit(False))
+            whole.write.mode("overwrite").parquet(f"{self.path}/v={version + 1}")
+            self._commit({**record, "version": version + 1, "base": version + 1})
         return True

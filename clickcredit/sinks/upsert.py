@@ -80,13 +80,3 @@ def upsert_attributed_checkouts(df: DataFrame, path: str, batch_id: int | None =
                                 displaced: DataFrame | None = None) -> bool:
     """Upsert ``attributed_checkouts`` rows on ``checkout_id``; delete displaced winners."""
     return upsert(df, KeyedTable(df.sparkSession, path, ["checkout_id"]), batch_id, displaced)
-
-
-def upsert_checkouts(df: DataFrame, path: str, batch_id: int | None = None) -> bool:
-    """Upsert ``checkouts_sink`` rows on ``checkout_id``."""
-    return upsert(df, KeyedTable(df.sparkSession, path, ["checkout_id"]), batch_id)
-
-
-def upsert_clicks(df: DataFrame, path: str, batch_id: int | None = None) -> bool:
-    """Upsert ``clicks_sink`` rows on ``click_id``."""
-    return upsert(df, KeyedTable(df.sparkSession, path, ["click_id"]), batch_id)

@@ -60,8 +60,12 @@ def with_validation(envelope: DataFrame, fields: list[tuple[str, T.DataType]]) -
     the generated code small.
     """
     text = F.col("message_value").cast("string")
-    well_formed = F.is_valid_utf8(text) & F.rtrim(text).endswith("}")
-    df = envelope.withColumn("_v", F.when(well_formed, F.try_parse_json(text)))
+    # The parser ignores what follows a complete value.  Text that parses both
+    # as the only element of an array and as a member of an object is one value.
+    alone = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    value = F.try_variant_get(member, "$.v", "variant")
+    df = envelope.withColumn("_v", F.when(F.is_valid_utf8(text) & alone, value))
     v = F.col("_v")
     types = F.transform_values(F.try_variant_get(v, "$", "map<string,variant>"),
                                lambda _k, x: F.schema_of_variant(x))
