@@ -10,7 +10,9 @@ reach the similarity is computed:
 * the product runs over each row's rarest columns, of which a similar row must
   have one, at a place that leaves enough columns to share;
 * rows are first multiplied with the most typical row of a column, and then
-  only with rows that are still in another component.
+  only with rows that are still in another component;
+* a short sketch of each row bounds from below how many columns two rows do not
+  share, so that most pairs end inside the join that would list them.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from clickcredit.llm.text_runs import by_text
 
 #: Bound of the list of frequent shingles that every task gets.
 MAX_FREQUENT = 1_000_000
+#: Names of the 64-bit words of a row's sketch.
+SKETCH = [f"s{i}" for i in range(8)]
 
 
 @functools.cache
@@ -114,7 +118,7 @@ def similar_documents(
     columns = saved(_rare_columns(matrix, percent))
     links = saved(_linked(_first_products(columns), matrix, percent))
     groups = connected_components(links)
-    more = saved(_linked(_other_products(columns, groups, percent), matrix, percent))
+    more = saved(_linked(_other_products(columns, groups, matrix, percent), matrix, percent))
     groups = connected_components(links.union(more)).withColumnRenamed("id", "key")
 
     grouped = saved(sets.where("n > 0").join(groups, "key", "left").select("doc_id", "n", F.coalesce("component_id", "key").alias("group")))
@@ -187,11 +191,32 @@ def _first_products(columns: DataFrame) -> DataFrame:
     return shared.groupBy("a").agg(F.max(F.struct("count", "b")).alias("most")).select("a", "most.b")
 
 
-def _other_products(columns: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+def _sketches(matrix: DataFrame) -> DataFrame:
+    """For each row, one bit per class of columns: whether it has an odd number of them.
+
+    Each bit in which two rows differ stands for at least one column that only one of them has.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        size = 64 * len(SKETCH)
+        for batch in batches:
+            bits = np.zeros((batch.num_rows, size), np.uint8)
+            for row in range(batch.num_rows):
+                classes = batch.column("grams")[row].values.to_numpy().view(np.uint64) % np.uint64(size)
+                bits[row] = np.bincount(classes.astype(np.int64), minlength=size) % 2
+            words = np.packbits(bits, axis=1).view(np.int64)
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *map(pa.array, words.T.copy())], ["key", *SKETCH])
+
+    return matrix.select("key", "grams").mapInArrow(sketch, "key long, " + ", ".join(f"{w} long" for w in SKETCH))
+
+
+def _other_products(columns: DataFrame, groups: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
     """Pairs of rows in different components that may still be similar.
 
     Rows of a column meet by size class: the closer two rows are in size, the
     more columns they must share, and the earlier the first one must come.
+    Components meet before their rows do, and only if the bits that all rows of
+    each have in common leave a similar pair possible.
     """
     grouped = columns.join(groups.withColumnRenamed("id", "key"), "key", "left")
     grouped = _mixed(saved(grouped.select("gram", F.coalesce("component_id", "key").alias("group"), "key", "n", "place")), ["gram"])
@@ -205,14 +230,20 @@ def _other_products(columns: DataFrame, groups: DataFrame, percent: int) -> Data
     sized = sized.where(F.col("n") - F.col("place") >= _needed(F.col("n"), least, percent) - 0.001)
     sized = sized.select("gram", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "group", "key", "n", F.col("place").alias("at"))
     place = ["gram", "low", "high"]
-    sized = saved(_mixed(sized, place))
-
-    present = sized.select(*place, "group").distinct()
-    meeting = present.withColumnRenamed("group", "g1").join(present.withColumnRenamed("group", "g2"), place).where("g1 < g2")
-    side = lambda i: sized.select(*place, *(F.col(c).alias(f"{c[0]}{i}") for c in ("group", "key", "n", "at")))
-    pairs = meeting.join(side(1), [*place, "g1"]).join(side(2), [*place, "g2"])
-    left = F.least(F.col("n1") - F.col("a1"), F.col("n2") - F.col("a2"))
-    return pairs.where(left >= _needed(F.col("n1"), F.col("n2"), percent) - 0.001).select(F.col("k1").alias("a"), F.col("k2").alias("b")).distinct()
+    sized = saved(_mixed(sized, place).join(_sketches(matrix), "key"))
+
+    bits = [f(w).alias(f"{name}_{w}_") for w in SKETCH for name, f in (("all", F.bit_and), ("any", F.bit_or))]
+    present = sized.groupBy(*place, "group").agg(F.count("*").alias("rows"), F.max("n").alias("n"), *bits)
+    side = lambda frame, i: frame.select(*place, *(F.col(c).alias(f"{c}{i}") for c in frame.columns if c not in place))
+    differing = lambda bits: F.expr(" + ".join(f"bit_count({bits.format(w=w)})" for w in SKETCH))
+    most = (F.col("n1") + F.col("n2")) * (100 - percent) / (100 + percent) + 0.001
+
+    meeting = side(present, 1).join(side(present, 2), place).where("(rows1, group1) < (rows2, group2)")
+    meeting = meeting.where(differing("(all_{w}_1 & ~any_{w}_2) | (all_{w}_2 & ~any_{w}_1)") <= most).select(*place, "group1", "group2")
+    pairs = meeting.join(side(sized, 1), [*place, "group1"]).join(side(sized, 2), [*place, "group2"])
+    left = F.least(F.col("n1") - F.col("at1"), F.col("n2") - F.col("at2"))
+    pairs = pairs.where(left >= _needed(F.col("n1"), F.col("n2"), percent) - 0.001).where(differing("{w}1 ^ {w}2") <= most)
+    return pairs.select(F.col("key1").alias("a"), F.col("key2").alias("b")).distinct()
 
 
 def _needed(n: Column, m: Column, percent: int) -> Column:
