@@ -115,7 +115,9 @@ def candidate_pairs(checkouts: DataFrame, clicks: DataFrame,
             *[F.any_value(c).alias(c) for c in checkout_columns],
             F.count(F.lit(1)).alias("copies"))
 
-    matchable = fold(co.where(can_match).repartition(*JOIN_KEYS))
+    # Dealt out evenly, so that the join shuffles both sides itself: only then can
+    # Spark split the checkouts of a hot key.
+    matchable = fold(co.where(can_match)).hint("rebalance")
     no_click = [F.lit(None).cast(clicks.schema[src].dataType).alias(dst)
                 for src, dst in CLICK_SIDE.items()]
     unmatched = fold(co.where(~can_match)).select("*", *no_click)
