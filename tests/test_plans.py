@@ -40,3 +40,27 @@ def test_filters_reach_the_scan(spark, small_dir):
 def test_no_cartesian_or_nested_loop_joins(spark, small_dir, job):
     plan = plan_of(job(spark, small_dir))
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_pair_join_splits_the_checkouts_of_a_hot_key(spark):
+    """Made-up checkouts that all belong to one user, product and half hour."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        both = ["if(id < 0, 2L, 1L) AS user_id", "if(id < 0, 2L, 1L) AS product_id", "0 AS topic_partition", "id AS topic_offset"]
+        checkouts = spark.range(20_000).selectExpr(
+            *both, "timestamp_seconds(1709547000 + if(id < 0, 1, 0)) AS datetime_occured", "sha2(string(id), 256) AS checkout_id")
+        clicks = spark.range(3).selectExpr(
+            *both, "timestamp_seconds(1709546700 + if(id < 0, 1, 0)) AS datetime_occured", "string(id) AS click_id",
+            "TIMESTAMP '2024-03-04 10:05:01' AS arrival_time")
+        pairs = A.candidate_pairs(checkouts, clicks).pairs
+        assert len(pairs.collect()) == 60_000
+        assert "skew=true" in plan_of(pairs)
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
