@@ -190,40 +190,41 @@ def _first_products(columns: DataFrame) -> DataFrame:
 def _other_products(columns: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Pairs of rows in different components that may still be similar.
 
-    Rows of a column meet by size class: the closer two rows are in size, the
-    more columns they must share, and the earlier the first one must come.
+    A row's place in a column limits how large a similar row can be: `most`.
+    Rows of a column meet by size class, each class pair in a place of its own
+    where only rows of the one class face rows of the other.  Components meet
+    first, by the least size and the highest limit of their rows there, and
+    then the rows of those that can still hold a similar pair.
     """
     grouped = columns.join(groups.withColumnRenamed("id", "key"), "key", "left")
-    grouped = _mixed(saved(grouped.select("gram", F.coalesce("component_id", "key").alias("group"), "key", "n", "place")), ["gram"])
+    grouped = saved(_mixed(grouped.select("gram", F.coalesce("component_id", "key").alias("group"), "key", "n", "place")))
 
     step, band = 1.05, lambda n: F.floor(F.log(n) / F.log(F.lit(1.05))).cast("int")
     reach = F.lit(percent / 100)
-    sized = grouped.withColumn("own", band(F.col("n"))).withColumn(
+    sized = grouped.withColumn("most", F.expr(f"(n - place) * {100 + percent} div {percent} - n"))
+    sized = sized.withColumn("own", band(F.col("n"))).withColumn(
         "other", F.explode(F.sequence(band(F.greatest(F.lit(1.0), F.col("n") * reach)), band(F.col("n") / reach)))
     )
-    least = F.greatest(F.pow(F.lit(step), F.col("other")) - 0.001, F.col("n") * reach)
-    sized = sized.where(F.col("n") - F.col("place") >= _needed(F.col("n"), least, percent) - 0.001)
-    sized = sized.select("gram", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "group", "key", "n", F.col("place").alias("at"))
+    sized = sized.where(F.col("most") >= F.greatest(F.pow(F.lit(step), F.col("other")), F.col("n") * reach) - 0.001)
     place = ["gram", "low", "high"]
-    sized = saved(_mixed(sized, place))
+    sized = saved(sized.select("gram", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "own", "group", "key", "n", "most"))
 
-    present = sized.select(*place, "group").distinct()
-    meeting = present.withColumnRenamed("group", "g1").join(present.withColumnRenamed("group", "g2"), place).where("g1 < g2")
-    side = lambda i: sized.select(*place, *(F.col(c).alias(f"{c[0]}{i}") for c in ("group", "key", "n", "at")))
-    pairs = meeting.join(side(1), [*place, "g1"]).join(side(2), [*place, "g2"])
-    left = F.least(F.col("n1") - F.col("a1"), F.col("n2") - F.col("a2"))
-    return pairs.where(left >= _needed(F.col("n1"), F.col("n2"), percent) - 0.001).select(F.col("k1").alias("a"), F.col("k2").alias("b")).distinct()
-
-
-def _needed(n: Column, m: Column, percent: int) -> Column:
-    """Columns that similar rows of `n` and `m` columns share at least."""
-    return (n + m) * percent / (100 + percent)
-
-
-def _mixed(entries: DataFrame, place: list[str]) -> DataFrame:
-    """Entries in places where several components meet."""
-    groups = entries.groupBy(place).agg(F.min("group").alias("g1"), F.max("group").alias("g2"))
-    return entries.join(splittable(groups.where("g1 != g2").select(place)), place, "left_semi")
+    present = sized.groupBy(*place, "own", "group").agg(F.min("n").alias("n"), F.max("most").alias("most"))
+    side = lambda rows, own, i: rows.where(F.col("own") == F.col(own)).select(
+        *place, *(F.col(c).alias(f"{c}{i}") for c in rows.columns if c not in (*place, "own"))
+    )
+    fit = lambda i, j: (F.col(f"n{i}") <= F.col(f"most{j}")) & (F.col(f"n{j}") <= F.col(f"most{i}"))
+    apart = F.expr("group1 < group2 or low < high and group1 != group2")
+    meeting = side(present, "low", 1).join(side(present, "high", 2), place).where(apart & fit(1, 2))
+    ones = meeting.drop("n1", "most1").join(side(sized, "low", 1), [*place, "group1"]).where(fit(1, 2))
+    pairs = ones.drop("n2", "most2").join(side(sized, "high", 2), [*place, "group2"]).where(fit(1, 2))
+    return pairs.select(F.col("key1").alias("a"), F.col("key2").alias("b")).distinct()
+
+
+def _mixed(entries: DataFrame) -> DataFrame:
+    """Entries in columns where several components meet."""
+    groups = entries.groupBy("gram").agg(F.min("group").alias("g1"), F.max("group").alias("g2"))
+    return entries.join(splittable(groups.where("g1 != g2").select("gram")), "gram", "left_semi")
 
 
 def _linked(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
