@@ -5,10 +5,9 @@ from clickcredit.functions.time import (
     format_event_time, parse_event_time, stamp_processing_time,
 )
 from clickcredit.functions.rows import first_row, last_row, nulls_last
-from clickcredit.functions.joins import broadcast_if_small
 
 __all__ = [
     "floor_time", "utc_day", "millis_between", "shift_minutes", "within_lookback",
     "format_event_time", "parse_event_time", "stamp_processing_time",
-    "first_row", "last_row", "nulls_last", "broadcast_if_small",
+    "first_row", "last_row", "nulls_last",
 ]

@@ -36,7 +36,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from clickcredit.functions.joins import broadcast_if_small
 from clickcredit.operators.asof import next_at_or_after
 from clickcredit.functions.rows import first_row, last_row, nulls_last
 from clickcredit.functions.time import within_lookback
@@ -62,16 +61,16 @@ def enrich_with_users(checkouts: DataFrame, users: DataFrame) -> DataFrame:
     """Inner lookup of each checkout's user; adds ``user_name``.
 
     Checkouts by a NULL or unknown user are dropped.  ``users`` needs only
-    ``id`` and ``username``; it is broadcast after a size check.
+    ``id`` and ``username``.
     """
     names = users.select(F.col("id").alias("user_id"), F.col("username").alias("user_name"))
-    return checkouts.join(broadcast_if_small(names), "user_id", "inner")
+    return checkouts.join(names, "user_id", "inner")
 
 
 def known_user_checkouts(checkouts: DataFrame, users: DataFrame) -> DataFrame:
     """Checkouts whose user is in ``users`` (a semi-join; no columns added)."""
     ids = users.select(F.col("id").alias("user_id"))
-    return checkouts.join(broadcast_if_small(ids), "user_id", "left_semi")
+    return checkouts.join(ids, "user_id", "left_semi")
 
 
 def _bucket(ts: Column, minutes: int) -> Column:

@@ -24,7 +24,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
-from clickcredit.functions.joins import broadcast_if_small
 from clickcredit.functions.time import floor_time, shift_seconds, whole_millis_between
 from clickcredit.session import ensure_checkpointing
 
@@ -87,7 +86,8 @@ def with_watermark(events: DataFrame, delay_seconds: int = 10, partitions: int |
     per_part = (ranged.groupBy("stream", "_pid").agg(F.max("datetime_occured").alias("_pmax")))
     before = Window.partitionBy("stream").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     prefix = per_part.select("stream", "_pid", F.max("_pmax").over(before).alias("_before"))
-    joined = scanned.join(broadcast_if_small(prefix), ["stream", "_pid"], "inner")
+    # One row per stream and partition.
+    joined = scanned.join(F.broadcast(prefix), ["stream", "_pid"], "inner")
     seen = F.greatest(F.col("_before"), F.col("_inside"))
     marked = joined.withColumn("watermark", shift_seconds(seen, -delay_seconds))
     late = F.coalesce(F.col("datetime_occured") <= F.col("watermark"), F.lit(False))

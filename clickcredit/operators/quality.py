@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-from clickcredit.functions.joins import broadcast_if_small
 from clickcredit.functions.money import double_money_overflows, float_money_overflows, float_to_money
 from clickcredit.functions.time import utc_day
 from clickcredit.schemas import MAX_IP, MAX_TEXT
@@ -78,8 +77,7 @@ def catalog_mismatches(clicks: DataFrame, products: DataFrame) -> DataFrame:
     cat = products.select(F.col("id").alias("product_id"), F.col("name").alias("_name"),
                           F.col("price").cast("double").alias("catalogue_price"),
                           F.lit(True).alias("_known"))
-    joined = clicks.where(F.col("product_id").isNotNull()).join(
-        broadcast_if_small(cat), "product_id", "left")
+    joined = clicks.where(F.col("product_id").isNotNull()).join(cat, "product_id", "left")
     issue = (F.when(F.col("_known").isNull(), F.lit("unknown_product"))
              .when(F.col("product").isNotNull() & (F.col("product") != F.col("_name")), F.lit("name"))
              .when(F.col("price").isNotNull() & (F.col("price") != F.col("catalogue_price")), F.lit("price")))

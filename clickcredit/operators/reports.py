@@ -6,7 +6,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from clickcredit.functions.joins import broadcast_if_small
 from clickcredit.functions.time import floor_time, utc_day
 from clickcredit.operators import attribution as A
 from clickcredit.operators.dimensions import created_after
@@ -42,7 +41,7 @@ def daily_attribution_summary(checkouts: DataFrame, clicks: DataFrame, users: Da
         "user_id", "product_id", "datetime_occured", "total_amount",
         "topic_partition", "topic_offset")
     ids = users.select(F.col("id").alias("user_id"), F.lit(True).alias("_known"))
-    flagged = timed.join(broadcast_if_small(ids), "user_id", "left")
+    flagged = timed.join(ids, "user_id", "left")
     totals = flagged.groupBy(utc_day("datetime_occured").alias("day")).agg(
         F.count(F.lit(1)).alias("checkouts"),
         F.count("_known").alias("known_user"))
@@ -196,9 +195,8 @@ def unknown_user_checkouts(checkouts: DataFrame, users: DataFrame, changes: Data
     null_user = checkouts.where(F.col("user_id").isNull()).select(
         *cols, F.lit("null_user").alias("reason"), F.lit(False).alias("created_later"))
     unknown = (checkouts.where(F.col("user_id").isNotNull()).select(*cols)
-               .join(broadcast_if_small(ids), "user_id", "left_anti"))
-    created = broadcast_if_small(created_after(changes))
-    unknown = unknown.join(created, "user_id", "left").select(
+               .join(ids, "user_id", "left_anti"))
+    unknown = unknown.join(created_after(changes), "user_id", "left").select(
         *cols, F.lit("unknown_user").alias("reason"),
         F.coalesce(F.col("_created_at") > F.col("arrival_time"), F.lit(False)).alias("created_later"))
     return null_user.unionByName(unknown)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickcredit.functions.joins import broadcast_if_small
 from clickcredit.operators import attribution as A
 from clickcredit.operators import reports
 from clickcredit.sinks.keyed import KeyedTable
@@ -77,7 +76,7 @@ def attributed_revenue_by_product(spark: SparkSession, root: str) -> DataFrame:
         F.sum("total_amount").alias("amount"),
         F.count_distinct("user_id").alias("distinct_users"))
     names = tables.products_scan(spark, root).select(F.col("id").alias("product_id"), "name")
-    return (by_product.join(broadcast_if_small(names), "product_id", "left")
+    return (by_product.join(names, "product_id", "left")
             .select("product_id", "name", "attributed", "amount", "distinct_users"))
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from clickcredit.functions.joins import broadcast_if_small
 from clickcredit.operators import attribution as A
 from clickcredit.operators import dimensions as D
 from clickcredit.operators import reports
@@ -25,11 +24,13 @@ def products_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_user_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Merge the user change feed into the snapshot: the current users table."""
-    current = D.current_users(tables.users_scan(spark, root), tables.user_changes(spark, root))
+    """Merge the user change feed into the users table; a new table starts as the snapshot."""
+    users, changes = tables.users_scan(spark, root), tables.user_changes(spark, root)
     table = KeyedTable(spark, target or run_dir(spark, "users_current"), ["id"])
+    if table.last_commit() is None:
+        table.replace(D.current_users(users, changes.limit(0)))
     # Upsert changed users and delete removed ids in one merge.
-    table.sync(current, ignore=())
+    table.sync(D.current_users(users, changes), ignore=())
     return table.read()
 
 
@@ -60,7 +61,7 @@ def attribution_name_drift(spark: SparkSession, root: str) -> DataFrame:
     then = _as_of(spark, root)
     now = D.current_users(tables.users_scan(spark, root), tables.user_changes(spark, root)).select(
         F.col("id").alias("user_id"), F.col("username").alias("name_now"))
-    joined = then.join(broadcast_if_small(now), "user_id", "left")
+    joined = then.join(now, "user_id", "left")
     return joined.where(~F.col("user_name").eqNullSafe(F.col("name_now"))).select(
         "checkout_id", "user_id", "arrival_time", F.col("user_name").alias("name_then"), "name_now")
 

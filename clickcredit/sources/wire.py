@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 from pyspark.sql import types as T
 
-from clickcredit.functions.joins import spread
+from clickcredit.functions.partitions import spread
 from clickcredit.functions.time import format_event_time, parse_event_time
 from clickcredit.schemas import (CHECKOUT_FIELDS, CLICK_FIELDS, EVENT_TIME_PATTERN, TOPIC_CHECKOUTS,
                                  TOPIC_CLICKS)
