@@ -13,13 +13,15 @@ import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.llm.staging import splittable
 
 END = "\r\n\r\n"
 START = "WARC/1.1\r\n"
+#: Stands at the start of each record and nowhere else: a payload or url that ends in WARC/1.1 has START too, but other text behind it.
+MARK = START + "WARC-Type: "
 #: Payloads below this many bytes are stored each time; a revisit record would hardly be smaller.
 LEAST_SHARED = 100
 
@@ -86,7 +88,8 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     """Write `page_id`, `url` and `html` as gzipped WARC files in the new folder `path`.
 
     `date` is given to all records as the time of capture.  Line breaks in a url
-    become blanks; other columns are not stored.
+    become blanks; other columns are not stored.  The archive is read once to
+    count its records; any that cannot be told apart stop the job.
     """
     chunks = chunk_table(find_revisits(pages), chunk_bytes)
     kind = F.when(F.col("refers_to").isNotNull(), "revisit").otherwise("response")
@@ -94,8 +97,7 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
     some = lambda name, value: F.coalesce(line(name, value), F.lit(""))
     urn = F.concat(F.lit("<urn:page:"), F.col("record"), F.lit(">"))
     header = F.concat(
-        F.lit(START),
-        line("WARC-Type", F.when(F.col("chunk") > 1, "continuation").otherwise(kind)),
+        F.lit(MARK), F.when(F.col("chunk") > 1, "continuation").otherwise(kind), F.lit("\r\n"),
         line("WARC-Record-ID", F.concat(F.lit("<urn:page:"), F.col("record"), F.lit(":"), F.col("chunk"), F.lit(">"))),
         line("WARC-Date", F.lit(date)),
         some("WARC-Target-URI", F.translate("url", "\r\n", "  ")),
@@ -110,12 +112,22 @@ def write_archive(pages: DataFrame, path: str, date: str = "1970-01-01T00:00:00Z
         F.lit("\r\n"),
     )
     record = F.concat(header.cast("binary"), F.col("content")).cast("string")
-    chunks.select(record.alias("value")).write.option("lineSep", END).option("compression", "gzip").text(path)
+    written = Observation()
+    records = chunks.select(record.alias("value")).observe(written, F.count(F.lit(1)).alias("records"))
+    records.write.option("lineSep", END).option("compression", "gzip").text(path)
+    expected, found = written.get["records"], _records(pages.sparkSession, path).count()
+    if found != expected:
+        raise RuntimeError(f"{path} holds {found} records, but {expected} were written")
+
+
+def _records(spark: SparkSession, path: str) -> DataFrame:
+    """The text of each record segment behind its MARK; the empty text before a file's first one is left out."""
+    return spark.read.option("lineSep", MARK).text(path).where("value != ''")
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The chunk table of an archive: one row per record segment, with its header fields and `content`."""
-    lines = spark.read.option("lineSep", END + START).text(path)
+    lines = _records(spark, path)
     split = F.locate(END, F.col("value"))
     header = F.substring("value", F.lit(1), split + 1)
     found = lines.select("value", split.alias("split"), header.alias("header"))

@@ -113,3 +113,18 @@ def test_archive_round_trip(spark):
     chunks = web_archive.read_archive(spark, path)
     assert rows(web_archive.archived_pages(chunks)) == sorted(wanted, key=str)
     assert max(len(r["content"]) for r in chunks.collect()) <= 97
+
+
+def test_archive_records_are_told_apart_wherever_the_read_buffer_ends(spark):
+    pages = [(i, "http://a/WARC/1.1", ["", "\r\n" * 60, "x\r\n", "WARC/1.1"][i % 4]) for i in range(400)]
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive"
+    spark.conf.set("io.file.buffer.size", "61")
+    try:
+        web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path)
+        found = web_archive.archived_pages(web_archive.read_archive(spark, path)).collect()
+    finally:
+        spark.conf.unset("io.file.buffer.size")
+    assert sorted((int(r["page_id"]), r["payload_bytes"]) for r in found) == [(i, len(html)) for i, _, html in pages]
+    empty = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive"
+    web_archive.write_archive(spark.createDataFrame([], "page_id long, url string, html string"), empty)
+    assert web_archive.read_archive(spark, empty).count() == 0
