@@ -127,15 +127,13 @@ def _records(spark: SparkSession, path: str) -> DataFrame:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """The chunk table of an archive: one row per record segment, with its header fields and `content`."""
-    lines = _records(spark, path)
-    split = F.locate(END, F.col("value"))
-    header = F.substring("value", F.lit(1), split + 1)
-    found = lines.select("value", split.alias("split"), header.alias("header"))
+    found = _records(spark, path).withColumn("header", F.substring_index("value", END, 1))
     fields = {name: F.nullif(F.regexp_extract("header", pattern, 1), F.lit("")) for name, pattern in FIELDS.items()}
-    table = found.select("value", "split", *[c.alias(name) for name, c in fields.items()])
+    begin = F.octet_length("header") + len(END) + 1
+    table = found.select("value", begin.alias("begin"), *[c.alias(name) for name, c in fields.items()])
     whole = {name: F.col(name).cast("long") for name in ("record", "chunk", "payload_bytes", "length")}
-    content = F.substring(F.col("value").cast("binary"), F.col("split") + 4, F.col("length").cast("int"))
-    return table.withColumns(whole).withColumn("content", content).drop("value", "split", "length")
+    content = F.substring(F.col("value").cast("binary"), F.col("begin"), F.col("length").cast("int"))
+    return table.withColumns(whole).withColumn("content", content).drop("value", "begin", "length")
 
 
 def payload_digests(chunks: DataFrame) -> DataFrame:

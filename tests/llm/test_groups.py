@@ -101,7 +101,7 @@ def test_cosine_duplicates(spark):
 def test_archive_round_trip(spark):
     trap = "x\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\nabc é\r\n\r\n"
     pages = [(1, "u\r\n", trap * 9), (2, None, "WARC/1.1\r\n"), (3, "a", "é" * 1000), (4, "a", "é" * 1000), (4, "b", "é" * 1000)]
-    pages += [(None, "b", "é" * 1000), (5, "X-Page-ID: 9", None), (6, "c", ""), (7, "d", "\r\n" * 60), (8, "d", "\r\n" * 60), (9, "e", "short"), (10, "e", "short")]
+    pages += [(None, "b", "é" * 1000), (5, "X-Page-ID: 9", None), (6, "c", ""), (7, "d", "\r\n" * 60), (8, "d", "\r\n" * 60), (9, "e", "short"), (10, "e", "short"), (11, "http://ü.example/日本😀", "short")]
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/archive"
     web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), path, chunk_bytes=97)
     refers = {4: "3", None: "3", 8: "7"}
