@@ -5,12 +5,15 @@ spans, which may overlap; boosted trees judge them by their format and what
 stands around them, and those above a calibrated threshold are added.
 
 The trees need no labelled corpus: the finds of the fixed rules are rewritten
-the way people disguise or shorten such data and left in their surroundings,
-against everything else that the generators propose.
+the way people disguise or shorten such data and left in their surroundings, and
+invented ones are put into the texts.  Against them stand invented lookalikes,
+such as dates and order numbers, and those proposals that cannot be real, such as
+card numbers with a wrong check digit.  What could be real is never taught as wrong.
 """
 
 from __future__ import annotations
 
+import random
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -44,6 +47,23 @@ CUES = {
 }
 AROUND = 24
 
+#: Ways to write invented data and lookalikes: # is a digit, N one from 2 to 9, w a word.
+PHONES = (
+    "(N##) N##-####", "N##-N##-####", "N##.N##.####", "N## N## ####", "1-N##-N##-####", "N##-####", "0N# #######", "0N## ######",
+    "0N## ### ####", "0N#/#######", "(0N#) ########", "00N# N## #######", "0N ## ## ## ##", "+N# (0)N# #######", "+1 (N##) N##-####",
+)
+CARDS = ("################", "####.####.####.####", "####/####/####/####", "####  ####  ####  ####", "#### ###### #####", "###############")
+EMAILS = ("w@w.com", "w.w@w.org", "w##@w.net", "w@w.w.de", "w_w@w.io", "w@w-w.fr")
+NUMBERS = (
+    "20##-0N-1#", "1#.0N.20##", "0N/1#/20##", "20##-0N-1# 1#", "19##-20##", "20##0N1#", "#######", "########", "##########", "17########",
+    "17###########", "N.#######", "N,###.####", "N## ### ###", "N.###.###", "978-#-##-######-#", "N.##.#.####", "############",
+)
+HANDLES = ("w @ w. w", "w @w. w", "w (at) w. w", "w @ N.##", "w @w.w. w", "w@N.#.#")
+CALLS = ("phone ", "call ", "Tel.: ", "mobile: ", "fax ")
+DATE = re.compile(r"(?:19|20)[0-9]{2}([./-])[0-9]{1,2}\1[0-9]{1,2}|[0-9]{1,2}([./-])[0-9]{1,2}\2(?:19|20)[0-9]{2}")
+#: Places in the texts that get invented data and lookalikes.
+PLACES = 2000
+
 
 def passes_luhn(digits: str) -> bool:
     odd, even = digits[-1::-2], digits[-2::-2]
@@ -102,6 +122,7 @@ def features(text: str, kind: str, start: int, end: int) -> list[float]:
         bool(digits) and passes_luhn(digits), "@" in span, span.count(" "), span.count("."), span.count("-"),
         edge(before[-1:]), edge(after[:1]), bool(CUES[kind].search(before)), bool(CUES[kind].search(after)),
         sum(c.isdigit() for c in before), sum(c.isdigit() for c in after),
+        int(digits[:1] or 0), groups[0], bool(DATE.match(span)), ". " in span, span[-1:].isalpha(),
     ]
 
 
@@ -117,11 +138,44 @@ def disguised(kind: str, span: str) -> list[str]:
     return [".".join(re.findall(".{1,4}", digits)), "/".join(re.findall(".{1,4}", digits))] if kind == "card" else []
 
 
+def could_be_real(kind: str, span: str) -> bool:
+    """Whether nothing in a candidate itself rules out that it is personal data."""
+    if kind == "email":
+        return span[-1:].isalpha() and ". " not in span
+    return passes_luhn(digits_of(span)) if kind == "card" else not DATE.match(span)
+
+
+def invented(draw: random.Random) -> Iterator[tuple[str, str, int]]:
+    """Made-up data (1) and lookalikes (0) with their kinds, written in ways that the fixed rules may miss."""
+    chars = {"#": lambda: draw.choice("0123456789"), "N": lambda: draw.choice("23456789")}
+    chars["w"] = lambda: "".join(draw.choices("abcdefghijklmnoprstuvwy", k=draw.randint(2, 9)))
+    fill = lambda forms: re.sub("[#N]|(?<![a-z])w(?![a-z])", lambda m: chars[m[0]](), draw.choice(forms))
+    yield "phone", draw.choice(("", draw.choice(CALLS))) + fill(PHONES), 1
+    yield "phone", draw.choice(CALLS) + fill(("N##N######", "0N#########")), 1
+    yield "email", draw.choice(disguised("email", fill(EMAILS))), 1
+    yield "email", fill(HANDLES), 0
+    card = draw.choice("3456") + fill(CARDS)[1:]
+    right = next(c for c in (card[:-1] + d for d in "0123456789") if passes_luhn(digits_of(c)))
+    yield "card", right, 1
+    yield "card", right[:-1] + str((int(right[-1]) + draw.randint(1, 9)) % 10), 0
+    yield "phone", fill(NUMBERS), 0
+    yield "phone", fill(NUMBERS), 0
+    yield "phone", draw.choice(" .-/").join(fill(("#" * draw.randint(1, 5),)) for _ in range(draw.randint(3, 7))), 0
+
+
+def _examples(before: str, span: str, after: str, kind: str, label: int) -> list[tuple[str, list[float], int]]:
+    """What the trees see of a span put between two texts; a lookalike that runs into a number beside it teaches nothing."""
+    before, after = before[-AROUND:], after[:AROUND]
+    text, end = before + span + after, len(before) + len(span)
+    touches = lambda c: c[1] < end and c[2] > len(before) if label else len(before) <= c[1] and c[2] <= end
+    return [(kind, features(text, *c), label) for c in candidates(text) if c[0] == kind and touches(c)]
+
+
 @dataclass
 class SpanJudge:
     """Trees and, for each kind, the probability from which a candidate is added."""
 
-    trees: BoostedTrees = field(default_factory=BoostedTrees)
+    trees: BoostedTrees = field(default_factory=lambda: BoostedTrees(trees=100, depth=4))
     least: dict[str, float] = field(default_factory=dict)
 
     def spans(self, text: str) -> list[tuple[str, int, int, bool]]:
@@ -151,13 +205,17 @@ def fit(texts: list[str], precision: float = 0.99) -> SpanJudge:
     for number, text in enumerate(texts):
         sure = base_spans(text)
         for c in _new(candidates(text), sure):
-            rows[number % 2].append((c[0], features(text, *c), 0))
+            if not could_be_real(c[0], text[c[1] : c[2]]):
+                rows[number % 2].append((c[0], features(text, *c), 0))
         for kind, start, end in sure:
             for other in disguised(kind, text[start:end]):
-                around = text[max(0, start - AROUND) : start] + other + text[end : end + AROUND]
-                for c in candidates(around):
-                    if c[0] == kind and c[1] < min(start, AROUND) + len(other) and c[2] > min(start, AROUND):
-                        rows[number % 2].append((kind, features(around, *c), 1))
+                rows[number % 2] += _examples(text[:start], other, text[end:], kind, 1)
+    draw = random.Random(11)
+    for number in range(PLACES if texts else 0):
+        text = draw.choice(texts)
+        place = text.find(" ", draw.randint(0, len(text))) + 1
+        for kind, span, label in invented(draw):
+            rows[number % 2] += _examples(text[:place], span, " " + text[place:], kind, label)
     judge = SpanJudge()
     if any(len({r[2] for r in half}) < 2 for half in rows):
         return judge
@@ -175,9 +233,12 @@ def fit(texts: list[str], precision: float = 0.99) -> SpanJudge:
 
 
 def train_span_judge(docs: DataFrame, text: str = "text", sample: int = 3000) -> SpanJudge:
-    """Train on about `sample` texts, whatever the corpus holds."""
-    rows = docs.select(F.col(text).cast("string").alias("text"), F.lit(0).alias("all")).where("text is not null")
-    return fit(sorted(sample_evenly(rows, "all", "text", sample).toPandas()["text"]))
+    """Train on about `sample` texts that may hold personal data, however rare they are in the corpus."""
+    value = F.col(text).cast("string")
+    holds = F.when(value.rlike(r"@|[(\[]at[)\]]"), "address").when(value.rlike(r"\+[0-9]"), "phone")
+    holds = holds.when(value.rlike(r"[0-9](?:[ ()./-]{0,2}[0-9]){6}"), "number")
+    rows = docs.select(value.alias("text"), holds.alias("holds"))
+    return fit(sorted(sample_evenly(rows, "holds", "text", sample // 3).toPandas()["text"]))
 
 
 def personal_spans(docs: DataFrame, judge: SpanJudge, text: str = "text", into: str = "spans") -> DataFrame:

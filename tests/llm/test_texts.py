@@ -105,6 +105,19 @@ def test_disguised_personal_data_is_learnt_and_redacted():
     assert personal_data.fit([]).spans("x@y.z 1") == [("email", 0, 5, True)]
 
 
+def test_numbers_that_no_fixed_rule_knows_are_redacted_where_they_are_common_or_rare(spark):
+    # All numbers are made up.
+    draw = random.Random(6)
+    common = [f"please ring ({draw.randint(200, 999)}) 555-{draw.randint(1000, 9999)} about order {draw.randint(10**9, 10**10)}" for _ in range(600)]
+    rare = spark.createDataFrame([("nothing to see here",)] * 5000 + [(t,) for t in common[:3]], "text string")
+    dashed = [re.sub(r"\((...)\) ", r"\1-", t) for t in common]
+    found = personal_data.fit(dashed)
+    assert all("[PHONE] about order" in personal_data.redacted(t, found.spans(t)) for t in dashed)
+    for judge in (personal_data.fit(common), personal_data.train_span_judge(rare)):
+        text = "please call (415) 555-0100 about order 4839201945 of 2024-03-15"
+        assert personal_data.redacted(text, judge.spans(text)) == "please call [PHONE] about order 4839201945 of 2024-03-15"
+
+
 def test_languages_of_unseen_texts():
     draw = random.Random(1)
     words = {"aa": ["alo", "balu", "kamo"], "bb": ["strik", "wend", "holt"]}
