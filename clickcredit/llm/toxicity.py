@@ -24,16 +24,33 @@ WINDOW, STEP, HIDDEN = 32, 16, 8
 HEADS, TAILS = (3, 4, 5, 6), (3, 4, 5)
 INPUTS = 1 + len(HEADS) + len(TAILS)
 SLOTS = 1 << 20
+#: Letters of scripts written without blanks, first and last: Thai and Lao, Burmese, Khmer, then kana and Chinese characters.
+UNSPACED = ((0xE00, 0xEFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+#: Longer runs, and those of such scripts, are cut into pieces of PIECE letters; Chinese and Japanese ones into pairs.
+LONGEST, PIECE = max(HEADS) + max(TAILS) + 8, 6
 #: Score from which a text counts as toxic.
 REJECT = 0.7
 
 
+def _cut_runs(codes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words, and in place of runs that hold several words a piece from each of their letters on."""
+    within = lambda ranges: np.concatenate([[0], np.cumsum(sum((codes >= a) & (codes <= b) for a, b in ranges))])
+    unspaced, pairs = within(UNSPACED), within(UNSPACED[3:])
+    cut = (end - begin > LONGEST) | (unspaced[end] > unspaced[begin])
+    if not cut.any():
+        return begin, end
+    size = np.where(pairs[end] > pairs[begin], 2, PIECE)
+    each = np.where(cut, np.maximum(1, end - begin - size + 1), 1)
+    start = np.arange(each.sum()) + np.repeat(begin - (np.cumsum(each) - each), each)
+    return start, np.minimum(start + np.repeat(np.where(cut, size, end - begin), each), np.repeat(end, each))
+
+
 def _word_slots(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """For each word, the table slots of the word, its beginnings and its endings."""
     runs = Runs(parts)
     edges = np.flatnonzero(runs.starts)
     words = runs.kinds[edges[:-1]] == LETTER if len(runs.codes) else np.zeros(0, bool)
-    begin, end = edges[:-1][words], edges[1:][words]
+    begin, end = _cut_runs(runs.codes, edges[:-1][words], edges[1:][words])
     out = np.zeros((len(begin), INPUTS), np.int32)
     codes = runs.codes.astype(np.uint64)
     column = 1

@@ -143,6 +143,17 @@ def test_toxicity_of_unseen_texts():
     assert toxicity.fit(["a b"], np.array([0])).scores(["a"])[0] < 0.1
 
 
+@pytest.mark.parametrize("first, size, insult", [(0x4E00, 300, "\u9f98\u9f99"), (0xE01, 40, "\u0e2e\u0e2d\u0e2c\u0e2b\u0e2a\u0e29"), (0x61, 8, "grumbl")])
+def test_toxicity_inside_long_runs_of_letters(first, size, insult):
+    # Random letters, made up for the test; `insult` stands for an insult.
+    draw = random.Random(3)
+    clean = lambda: "".join(chr(first + draw.randrange(size)) for _ in range(draw.randint(20, 40)))
+    text = lambda toxic: f"{clean()} {clean()}{insult if toxic else ''}{clean()}"
+    labels = np.array([i % 3 == 0 for i in range(400)], int)
+    found = toxicity.fit([text(y) for y in labels], labels).scores([text(y) for y in labels])
+    assert ((found >= toxicity.REJECT) == labels).mean() > 0.97
+
+
 def test_gradients_match_differences():
     draw = np.random.default_rng(0)
     net = toxicity.GatedReader(3, 4)
