@@ -57,12 +57,18 @@ STAGES = [
     ("personal_data", redact_personal_data),
     ("packing", pack_sequences),
 ]
+#: Stages whose result is stored in one folder for each value of a column.
+BUCKETS = {"packing": ["length"]}
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of `sf_dir`; each result is stored before the next stage reads it."""
+    """Apply all stages to the documents of `sf_dir`; each result is stored before the next stage reads it.
+
+    Sequences are stored by length, so that a training batch can be read from one bucket.
+    """
     docs, root = spark.read.parquet(f"{sf_dir}/documents.parquet"), run_dir(spark, "corpus-pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")
-        docs = spark.read.parquet(f"{root}/{name}")
+        result = stage(spark, docs, sf_dir)
+        result.write.partitionBy(*BUCKETS.get(name, [])).parquet(f"{root}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{root}/{name}").select(result.columns)
     return docs

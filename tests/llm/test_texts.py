@@ -4,11 +4,13 @@ import hashlib
 import os
 import random
 import re
+import tempfile
 
 import numpy as np
 import pytest
 import tiktoken
 
+import corpus_pipeline
 from clickcredit.llm import bpe, language_id, packing, personal_data, secret_scan, toxicity
 from clickcredit.llm.text_runs import pieces
 
@@ -63,6 +65,15 @@ def test_packing_covers_every_document(spark):
     assert packing.pack(spark.createDataFrame([], "doc_id long, text string"), vocabulary("word_bpe_49k.json")).count() == 0
 
 
+def test_pipeline_stores_sequences_by_length(spark, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.createDataFrame([(1, "one two three"), (2, "x " * 3000)], "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[-1:])
+    packed = corpus_pipeline.run(spark, folder)
+    assert dict(packed.dtypes)["length"] == "bigint" and packed.agg({"length": "sum"}).first()[0] == 4 + 3001
+    assert all(f"/length={r['length']}/" in r["file"] for r in packed.selectExpr("length", "input_file_name() AS file").collect())
+
+
 def test_secrets_are_those_of_the_plain_patterns():
     # All of these are made up: no real credentials.
     texts = ["API_KEY = 'abcd/efgh12'", "AKIA" + "Z" * 12, "AKIAKIA", 'token:short tokEN:"longenough" é', "a" * 40 + "g" + "0" * 31]
