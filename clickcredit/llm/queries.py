@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickcredit.llm import bpe, language_id, packing, personal_data, secret_scan, toxicity, web_archive
 from clickcredit.llm.block_naming import exact_duplicates
 from clickcredit.llm.cosine_links import cosine_duplicates
+from clickcredit.llm.decontamination import benchmark_passages
 from clickcredit.llm.shingle_join import similar_documents
 from clickcredit.llm.spans import base_only, listed
 from clickcredit.session import run_dir
@@ -98,3 +99,10 @@ def join_similar_documents(spark: SparkSession, root: str) -> DataFrame:
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document cut into training sequences of power-of-two length, 2048 tokens at most."""
     return packing.pack(_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json"), with_tokens=False)
+
+
+def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document lies in passages of benchmark items, and of which ones."""
+    found = benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    listed_items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), listed_items, (F.col("n_hit") > 0).alias("contaminated"))
