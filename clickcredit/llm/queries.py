@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickcredit.llm import bpe, language_id, packing, personal_data, secret_scan, toxicity, web_archive
+from clickcredit.llm import bpe, language_id, merkle, packing, personal_data, secret_scan, toxicity, web_archive
 from clickcredit.llm.block_naming import exact_duplicates
 from clickcredit.llm.cosine_links import cosine_duplicates
 from clickcredit.llm.decontamination import benchmark_passages
@@ -106,3 +106,12 @@ def find_benchmark_passages(spark: SparkSession, root: str) -> DataFrame:
     found = benchmark_passages(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
     listed_items = F.sha2(F.array_join("items", ","), 256).alias("items_sha256")
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), listed_items, (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Proof of inclusion for every document; a fifth of the texts arrive in lower case, to be told from the rest."""
+    docs = _table(spark, root, "documents").select("doc_id", "source", "lang", "n_chars", "text")
+    lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    leaf, changed = (merkle.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text) for text in (F.col("text"), lower))
+    digests = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(_part(5) == 0, changed).alias("changed"))
+    return merkle.manifest(digests.withColumn("received", F.coalesce("changed", "leaf")), received="received")
