@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.llm import bpe, language_id, merkle, packing, personal_data, secret_scan, toxicity, web_archive
+from clickcredit.llm.alignment import align_tokens
 from clickcredit.llm.block_naming import exact_duplicates
 from clickcredit.llm.cosine_links import cosine_duplicates
 from clickcredit.llm.decontamination import benchmark_passages
@@ -115,3 +116,9 @@ def verify_manifest(spark: SparkSession, root: str) -> DataFrame:
     leaf, changed = (merkle.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text) for text in (F.col("text"), lower))
     digests = docs.select("doc_id", "source", leaf.alias("leaf"), F.when(_part(5) == 0, changed).alias("changed"))
     return merkle.manifest(digests.withColumn("received", F.coalesce("changed", "leaf")), received="received")
+
+
+def align_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer line up in every document."""
+    docs = _table(spark, root, "documents")
+    return align_tokens(docs, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))[0]
