@@ -15,7 +15,7 @@ import sys
 
 from clickcredit.session import build_session
 
-PLAN_MODULES = ["attribution", "events", "dimensions", "wire", "monitoring", "reports", "sql"]
+PLAN_MODULES = ["attribution", "events", "dimensions", "wire", "monitoring", "reports", "sessions", "sql"]
 
 
 def jobs() -> dict:

@@ -15,7 +15,7 @@ carries an earlier commit time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from clickcredit.operators.asof import next_at_or_after
 
@@ -53,6 +53,34 @@ def current_users(users: DataFrame, changes: DataFrame) -> DataFrame:
     return state.where(F.col("_reset_op") == "c").select("id", "username", "last_change_at")
 
 
+def name_history(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each name a user had and when: ``id``, ``username``, ``valid_from``, ``valid_to``.
+
+    One row per unbroken stretch of time with one and the same name.  A name that
+    holds since the snapshot has no ``valid_from``, one that still holds no
+    ``valid_to``.  What a user is at a time follows from the changes committed
+    by then, applied in the order of the feed, whatever order they were committed
+    in.  Changes of the password alone are dropped before anything is sorted.
+    """
+    naming = (F.col("op") == "c") | ((F.col("op") == "u") & F.col("username").isNotNull())
+    resets = F.col("op").isin("c", "d")
+    feed = change_events(users, changes).where(naming | resets)
+    so_far = Window.partitionBy("id").orderBy(F.asc_nulls_first("changed_at"), "change_seq").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    latest = feed.select(
+        "id", "changed_at", "change_seq",
+        F.max(F.when(resets, F.struct("change_seq", "op"))).over(so_far).alias("_reset"),
+        F.max(F.when(naming, F.struct("change_seq", "username"))).over(so_far).alias("_name"))
+    present = F.coalesce(F.col("_reset.op") == "c", F.lit(False))
+    state = F.when(present, F.struct(F.col("_name.username").alias("username")))
+    # Of several changes at one moment only the outcome lasts.
+    states = latest.groupBy("id", "changed_at").agg(F.max_by(F.struct(state.alias("now")), "change_seq")["now"].alias("now"))
+    user = Window.partitionBy("id").orderBy(F.asc_nulls_first("changed_at"))
+    turns = states.withColumn("_before", F.lag("now").over(user)).where(~F.col("now").eqNullSafe(F.col("_before")))
+    spans = turns.withColumn("valid_to", F.lead("changed_at").over(user)).where(F.col("now").isNotNull())
+    return spans.select("id", "now.username", F.col("changed_at").alias("valid_from"), "valid_to")
+
+
 def created_after(changes: DataFrame) -> DataFrame:
     """Per user id, the latest create in the feed (``_created_at``)."""
     return (changes.where(F.col("op") == "c")

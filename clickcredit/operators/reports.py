@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from clickcredit.functions.time import floor_time, utc_day
 from clickcredit.operators import attribution as A
 from clickcredit.operators.dimensions import created_after
+from clickcredit.operators.ordered import in_order, with_earlier
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -75,23 +76,52 @@ def delay_quantiles(per_checkout: DataFrame, accuracy: int = 10_000) -> DataFram
                     *[F.col("_q")[i].alias(n) for i, n in enumerate(["p25_s", "p50_s", "p75_s", "p90_s"])]))
 
 
-def candidate_fanout(cands: A.Candidates, top: int = 20) -> DataFrame:
+def candidate_fanout(checkouts: DataFrame, clicks: DataFrame, lookback_minutes: int, top: int = 20) -> DataFrame:
     """The (user, product) pairs that produce the most candidate pairs.
 
-    Pairs count checkout copies; ``checkouts`` counts distinct checkout rows.
-    The per-checkout step reuses the join's partitioning; only one row per
-    checkout moves to the (user, product) aggregation.
+    No pair is built: a checkout has as many candidates as there are clicks up to
+    its time, less those before its lookback, and both are running counts over
+    one order of clicks and checkouts.  ``checkouts`` are known users' rows; their
+    copies count as pairs, and once as checkouts.
     """
-    matched = cands.pairs.where(F.col("click_time").isNotNull())
-    per = matched.groupBy(*A.GROUP_KEYS).agg(
-        (F.count(F.lit(1)) * F.any_value("copies")).alias("pairs"))
-    grouped = per.groupBy("user_id", "product_id").agg(
-        F.sum("pairs").alias("pairs"),
-        F.count_distinct("topic_partition", "topic_offset").alias("checkouts"))
-    leaders = grouped.orderBy(F.col("pairs").desc(), "user_id", "product_id").limit(top)
-    rank = F.row_number().over(Window.orderBy(F.col("pairs").desc(), "user_id", "product_id"))
-    return leaders.select(rank.cast("int").alias("rank"), "user_id", "product_id",
-                          F.col("pairs").cast("long"), F.col("checkouts").cast("long"))
+    key, row = ["user_id", "product_id"], ["topic_partition", "topic_offset"]
+    usable = F.col("user_id").isNotNull() & F.col("product_id").isNotNull() & F.col("datetime_occured").isNotNull()
+    time, before, click, after = F.unix_micros("datetime_occured"), 0, 1, 2
+    clicked = clicks.where(usable).select(*key, time.alias("t"), F.lit(click).alias("kind"), *[F.lit(None).alias(c) for c in row])
+    asked = checkouts.where(usable)
+    marks = [asked.select(*key, at.alias("t"), F.lit(kind).alias("kind"), *row)
+             for at, kind in ((time, after), (time - lookback_minutes * MICROS_PER_MINUTE, before))]
+    events = in_order(clicked.unionByName(marks[0]).unionByName(marks[1]), key, ["t", "kind"])
+    counted = with_earlier(events, key, "sum", clicks=F.when(F.col("kind") == click, 1)).where(F.col("kind") != click)
+    signed = F.when(F.col("kind") == after, F.col("clicks")).otherwise(-F.col("clicks"))
+    per = counted.groupBy(*key, *row).agg(F.sum(signed).alias("pairs")).where("pairs > 0")
+    grouped = per.groupBy(*key).agg(F.sum("pairs").alias("pairs"), F.count(F.lit(1)).alias("checkouts"))
+    leaders = grouped.orderBy(F.col("pairs").desc(), *key).limit(top)
+    rank = F.row_number().over(Window.orderBy(F.col("pairs").desc(), *key))
+    return leaders.select(rank.cast("int").alias("rank"), *key, F.col("pairs").cast("long"), F.col("checkouts").cast("long"))
+
+
+def attributed_by_payment_method(checkouts: DataFrame, clicks: DataFrame, lookback_minutes: int = 60) -> DataFrame:
+    """Known users' checkouts with a click within the lookback, and their amount, per payment method and day.
+
+    Methods are compared in lower case with single blanks; NULL and empty ones
+    are groups of their own.  Copies count each time.
+    """
+    found = A.shortest_delay(checkouts, clicks).where(F.col("delay_us") <= lookback_minutes * MICROS_PER_MINUTE)
+    method = F.trim(F.regexp_replace(F.lower("payment_method"), "[ \\t\\n\\r]+", " "))
+    return found.groupBy(method.alias("payment_method"), utc_day("datetime_occured").alias("day")).agg(
+        F.count(F.lit(1)).alias("attributed"), F.sum(F.col("total_amount").cast("double")).alias("amount"))
+
+
+def clicked_never_bought(clicks: DataFrame, checkouts: DataFrame, users: DataFrame) -> DataFrame:
+    """Products that known users clicked but never checked out, with how often and when."""
+    pair = ["user_id", "product_id"]
+    seen = clicks.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()).groupBy(*pair).agg(
+        F.count_distinct("click_id").alias("clicks"),
+        F.min("datetime_occured").alias("first_click"), F.max("datetime_occured").alias("last_click"))
+    open_pairs = seen.join(checkouts.select(*pair).distinct(), pair, "left_anti")
+    names = users.select(F.col("id").alias("user_id"), F.col("username").alias("user_name"))
+    return open_pairs.join(names, "user_id").select("user_id", "user_name", "product_id", "clicks", "first_click", "last_click")
 
 
 def unattributed(checkouts: DataFrame, clicks: DataFrame, users: DataFrame,

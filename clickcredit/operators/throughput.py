@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from clickcredit.functions.time import floor_time, millis_between
+from clickcredit.functions.time import floor_time, millis_between, utc_day
 
 
 def event_time_lag(events: DataFrame, bucket_seconds: int = 60) -> DataFrame:
@@ -29,6 +29,33 @@ def lag_quantiles(events: DataFrame, accuracy: int = 10_000) -> DataFrame:
                     F.col("_q")[1].alias("p95_ms"), F.col("_q")[2].alias("p99_ms")))
 
 
+def lag_summaries(events: DataFrame, accuracy: int = 2000) -> DataFrame:
+    """Arrival lag per stream and minute as a count and a sketch that can be merged.
+
+    A sketch of ``accuracy`` 2000 places a quantile within about 0.2% of the rows,
+    however many sketches are merged, and keeps short minutes exact.
+    """
+    lag = millis_between("arrival_time", "datetime_occured")
+    return events.where(F.col("datetime_occured").isNotNull()).groupBy(
+        "stream", floor_time("arrival_time", 60).alias("minute")).agg(
+        F.count(F.lit(1)).alias("events"), F.kll_sketch_agg_double(lag, F.lit(accuracy)).alias("lags"))
+
+
+def lag_rollup(summaries: DataFrame, accuracy: int = 2000) -> DataFrame:
+    """Median, 95th and 99th percentile of lag per hour, day and week, from :func:`lag_summaries` alone."""
+    day = floor_time("minute", 86_400)
+    starts = {"hour": floor_time("minute", 3600), "day": day,
+              "week": F.timestamp_micros(F.unix_micros(day) - F.weekday(utc_day("minute")).cast("long") * 86_400_000_000)}
+    periods = F.explode(F.array(*[F.struct(F.lit(name).alias("period"), start.alias("period_start"))
+                                  for name, start in starts.items()]))
+    merged = summaries.select("stream", periods.alias("p"), "events", "lags").groupBy(
+        "stream", "p.period", "p.period_start").agg(
+        F.sum("events").alias("events"), F.kll_merge_agg_double("lags", F.lit(accuracy)).alias("lags"))
+    return merged.select("stream", "period", "period_start", "events", *[
+        F.kll_sketch_get_quantile_double("lags", F.lit(q)).alias(name)
+        for name, q in (("p50_ms", 0.5), ("p95_ms", 0.95), ("p99_ms", 0.99))])
+
+
 def key_bytes(col: str = "message_key"):
     return F.coalesce(F.octet_length(col), F.lit(0))
 

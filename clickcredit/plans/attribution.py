@@ -107,8 +107,15 @@ def attribution_candidate_fanout(spark: SparkSession, root: str, top: int = 20)
     known = A.known_user_checkouts(
         checkouts.select("user_id", "product_id", "datetime_occured",
                          "topic_partition", "topic_offset"), users)
-    cands = A.candidate_pairs(known, clicks, 30)
-    return reports.candidate_fanout(cands, top)
+    return reports.candidate_fanout(known, clicks, 30, top)
+
+
+def attribution_by_payment_method(spark: SparkSession, root: str) -> DataFrame:
+    """Checkouts with a click in the hour before, and their amount, per payment method and day."""
+    checkouts, clicks, users = _inputs(spark, root)
+    known = A.known_user_checkouts(
+        checkouts.select("user_id", "product_id", "datetime_occured", "payment_method", "total_amount"), users)
+    return reports.attributed_by_payment_method(known, clicks)
 
 
 def unattributed_checkouts(spark: SparkSession, root: str) -> DataFrame:
@@ -274,3 +281,14 @@ SELECT CAST(row_number() OVER (ORDER BY pairs DESC, user_id, product_id) AS INTE
        user_id, product_id, pairs, checkouts
 FROM g ORDER BY pairs DESC, user_id, product_id LIMIT 20
 """
+
+ATTRIBUTION_BY_PAYMENT_METHOD_SQL = r"""
+SELECT trim(regexp_replace(lower(payment_method), '[ \t\n\r]+', ' ', 'g')) AS payment_method,
+       CAST(datetime_occured AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS attributed,
+       sum(CAST(total_amount AS DOUBLE)) AS amount
+FROM checkout_log c
+WHERE user_id IN (SELECT id FROM shop_users) AND EXISTS (
+  SELECT 1 FROM click_log k WHERE k.user_id = c.user_id AND k.product_id = c.product_id
+    AND c.datetime_occured BETWEEN k.datetime_occured AND k.datetime_occured + INTERVAL 60 MINUTE)
+GROUP BY 1, 2
+"""

@@ -34,6 +34,13 @@ def apply_user_changes(spark: SparkSession, root: str, target: str | None = None
     return table.read()
 
 
+def user_name_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write the versioned users table: each name with the time it was valid."""
+    path = target or run_dir(spark, "user_name_history")
+    D.name_history(tables.users_scan(spark, root), tables.user_changes(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def enrich_checkouts_with_users(spark: SparkSession, root: str) -> DataFrame:
     """Checkouts with the user name; checkouts by unknown users are dropped."""
     checkouts = tables.checkout_log(spark, root)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickcredit.operators import lateness, monitoring, throughput
+from clickcredit.session import run_dir
 from clickcredit.sources import tables
 
 
@@ -57,6 +58,13 @@ def lag_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return throughput.lag_quantiles(_events(spark, root))
 
 
+def lag_quantiles_rollup(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Keep a lag summary per minute and answer quantiles for hours, days and weeks from these."""
+    path = target or run_dir(spark, "lag_summaries")
+    throughput.lag_summaries(_events(spark, root)).write.mode("overwrite").parquet(path)
+    return throughput.lag_rollup(spark.read.parquet(path))
+
+
 def late_events(spark: SparkSession, root: str) -> DataFrame:
     """Events at or behind the 10-second watermark set by earlier arrivals."""
     return lateness.late_events(_events(spark, root), 10)

@@ -46,6 +46,12 @@ def top_clicked_products_approx(spark: SparkSession, root: str) -> DataFrame:
     return reports.heavy_hitters(tables.click_log(spark, root), 0.01)
 
 
+def clicked_never_bought(spark: SparkSession, root: str) -> DataFrame:
+    """Products that known users clicked but never checked out."""
+    return reports.clicked_never_bought(tables.click_log(spark, root), tables.checkout_log(spark, root),
+                                        tables.users_scan(spark, root))
+
+
 # DuckDB statements of what the report jobs return.
 
 TOP_CLICK_USERS_SQL = """
@@ -115,3 +121,12 @@ SELECT product_id, count(*) AS clicks FROM click_log WHERE product_id IS NOT NUL
 GROUP BY product_id
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM click_log WHERE product_id IS NOT NULL)
 """
+
+CLICKED_NEVER_BOUGHT_SQL = """
+SELECT k.user_id, u.username AS user_name, k.product_id, count(DISTINCT k.click_id) AS clicks,
+       min(k.datetime_occured) AS first_click, max(k.datetime_occured) AS last_click
+FROM click_log k JOIN shop_users u ON u.id = k.user_id
+WHERE k.product_id IS NOT NULL AND NOT EXISTS (
+  SELECT 1 FROM checkout_log c WHERE c.user_id = k.user_id AND c.product_id = k.product_id)
+GROUP BY 1, 2, 3
+"""

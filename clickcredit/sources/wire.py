@@ -19,8 +19,7 @@ from pyspark.sql import types as T
 
 from clickcredit.functions.partitions import spread
 from clickcredit.functions.time import format_event_time, parse_event_time
-from clickcredit.schemas import (CHECKOUT_FIELDS, CLICK_FIELDS, EVENT_TIME_PATTERN, TOPIC_CHECKOUTS,
-                                 TOPIC_CLICKS)
+from clickcredit.schemas import CHECKOUT_FIELDS, CLICK_FIELDS, TOPIC_CHECKOUTS, TOPIC_CLICKS
 
 FIELDS_BY_TOPIC = {TOPIC_CLICKS: CLICK_FIELDS, TOPIC_CHECKOUTS: CHECKOUT_FIELDS}
 
@@ -59,6 +58,8 @@ def with_validation(envelope: DataFrame, fields: list[tuple[str, T.DataType]]) -
     variant to the payload struct.  Keeping the expressions this compact keeps
     the generated code small.
     """
+    # Of a field that a message names twice, the last value counts.
+    envelope.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = F.col("message_value").cast("string")
     # The parser ignores what follows a complete value.  Text that parses both
     # as the only element of an array and as a member of an object is one value.
@@ -78,7 +79,7 @@ def with_validation(envelope: DataFrame, fields: list[tuple[str, T.DataType]]) -
         type_ok = type_ok & _type_ok(jt, dtype)
         if isinstance(dtype, T.TimestampType):
             raw = F.col(f"_p.{name}")
-            time_ok = time_ok & (raw.isNull() | (jt != F.lit("STRING")) | raw.rlike(EVENT_TIME_PATTERN))
+            time_ok = time_ok & (raw.isNull() | (jt != F.lit("STRING")) | parse_event_time(raw).isNotNull())
     reason = (F.when(v.isNull() | F.col("_types").isNull(), F.lit(NOT_JSON))
               .when(~type_ok, F.lit(BAD_TYPE))
               .when(~time_ok, F.lit(BAD_TIME)))

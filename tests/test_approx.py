@@ -53,3 +53,19 @@ def test_delay_quantiles_within_rank_error(spark, mid_dir):
         assert r["pairs"] == len(vals)
         for p, col in ((0.25, "p25_s"), (0.5, "p50_s"), (0.75, "p75_s"), (0.9, "p90_s")):
             _check_ranks(vals, r[col], p)
+
+
+def test_lag_rollup_within_rank_error_and_adds_up(spark, mid_dir):
+    ev = monitoring._events(spark, mid_dir).where("datetime_occured is not null")
+    lag = (F.unix_micros("arrival_time") - F.unix_micros("datetime_occured")) / 1000.0
+    starts = F.array(*[F.struct(F.lit(p).alias("p"), F.date_trunc(p, "arrival_time").alias("s")) for p in ("hour", "day", "week")])
+    groups = {}
+    for r in ev.select("stream", F.explode(starts).alias("x"), lag.alias("lag")).select("stream", "x.*", "lag").collect():
+        groups.setdefault((r["stream"], r["p"], r["s"]), []).append(r["lag"])
+    found = monitoring.lag_quantiles_rollup(spark, mid_dir).collect()
+    assert {(r["stream"], r["period"], r["period_start"]) for r in found} == set(groups)
+    for r in found:
+        vals = groups[r["stream"], r["period"], r["period_start"]]
+        assert r["events"] == len(vals)
+        for p, col in ((0.5, "p50_ms"), (0.95, "p95_ms"), (0.99, "p99_ms")):
+            _check_ranks(vals, r[col], p)

@@ -15,6 +15,7 @@ CASES = [
     (P.attribution_daily_summary, P.ATTRIBUTION_DAILY_SUMMARY_SQL),
     (P.unattributed_checkouts, P.UNATTRIBUTED_CHECKOUTS_SQL),
     (P.attribution_candidate_fanout, P.ATTRIBUTION_CANDIDATE_FANOUT_SQL),
+    (P.attribution_by_payment_method, P.ATTRIBUTION_BY_PAYMENT_METHOD_SQL),
 ]
 
 

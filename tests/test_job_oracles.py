@@ -2,7 +2,7 @@
 
 import pytest
 
-from clickcredit.plans import dimensions, events, monitoring, reports, wire
+from clickcredit.plans import dimensions, events, monitoring, reports, sessions, wire
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -38,6 +38,9 @@ CASES = [
     (reports.reused_id_conflicts, reports.REUSED_ID_CONFLICTS_SQL),
     (reports.duplicate_summary, reports.DUPLICATE_SUMMARY_SQL),
     (reports.top_clicked_products_approx, reports.TOP_CLICKED_PRODUCTS_APPROX_SQL),
+    (reports.clicked_never_bought, reports.CLICKED_NEVER_BOUGHT_SQL),
+    (sessions.session_click_paths, sessions.SESSION_CLICK_PATHS_SQL),
+    (sessions.products_clicked_together, sessions.PRODUCTS_CLICKED_TOGETHER_SQL),
     (wire.read_topics_from_earliest, wire.READ_TOPICS_FROM_EARLIEST_SQL),
     (wire.bytes_consumed, wire.BYTES_CONSUMED_SQL),
 ]

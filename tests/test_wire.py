@@ -74,3 +74,14 @@ def test_failfast_mode_stops_at_a_malformed_message(spark):
     assert wire.clicks_source(bad, "PERMISSIVE").where("malformed").count() == 1
     with pytest.raises((PySparkException, Py4JJavaError)):
         wire.clicks_source(bad, "FAILFAST").collect()
+
+
+def test_times_outside_the_layout_and_repeated_fields(spark):
+    """Made-up messages: text that looks like a time but is none is malformed; of a repeated field the last value counts."""
+    times = ["2024-03-10 10:00:00.000\\n", "2024-02-30 10:00:00.000", "2024-03-10 25:61:00.000", "2024-03-10 10:00:00.000"]
+    values = [f'{{"click_id":"a","datetime_occured":"{t}"}}' for t in times] + ['{"click_id":"e","price":1,"price":2}']
+    rows = [("clicks", None, v.encode(), 0, i, None) for i, v in enumerate(values)]
+    env = spark.createDataFrame(rows, "topic string, message_key binary, message_value binary, topic_partition int, topic_offset long, arrival_time timestamp")
+    found = {r["topic_offset"]: r for r in wire.decode_clicks(env).collect()}
+    assert [found[i]["malformed"] for i in range(5)] == [True, True, True, False, False]
+    assert found[4]["price"] == 2.0
