@@ -82,10 +82,10 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
     # and order.
     rows = rows.join(F.broadcast(carry), "_pid", "left")
 
-    schema = T.StructType([probes.schema[k] for k in keys] + [T.StructField("_t", T.LongType())]
-                          + [probes.schema[c] for c in probe_cols]
-                          + [T.StructField("_target_t", T.LongType())]
-                          + [targets.schema[c] for c in target_cols])
+    # Every column may hold NULL here: the other side's columns are empty in each row.
+    fields = [(k, p_types[k]) for k in keys] + [("_t", T.LongType())] + [(c, p_types[c]) for c in probe_cols]
+    fields += [("_target_t", T.LongType())] + [(c, t_types[c]) for c in target_cols]
+    schema = T.StructType([T.StructField(name, kind) for name, kind in fields])
 
     def scan(batches):
         """One partition from its last row to its first: the target last seen is a

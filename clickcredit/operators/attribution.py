@@ -32,6 +32,7 @@ one hash partitioning, so the checkout side is shuffled once.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, functions as F
@@ -141,11 +142,11 @@ def expand_copies(df: DataFrame, column: str = "copies") -> DataFrame:
             .drop("_copy", column))
 
 
-def attributed_columns(df: DataFrame, clock=None) -> DataFrame:
-    """Project candidates to the ``attributed_checkouts`` table layout."""
+def attributed_columns(df: DataFrame, clock=None, keep: Sequence[str] = ()) -> DataFrame:
+    """Project candidates to the ``attributed_checkouts`` table layout, after the columns in ``keep``."""
     processing = F.current_timestamp() if clock is None else F.lit(clock).cast("timestamp")
     return df.select(
-        "checkout_id", "user_id", "user_name", "click_id", "product_id",
+        *keep, "checkout_id", "user_id", "user_name", "click_id", "product_id",
         "payment_method", F.col("total_amount").cast("double").alias("total_amount"),
         "shipping_address", "billing_address", "user_agent", "ip_address",
         F.col("datetime_occured").alias("checkout_time"),

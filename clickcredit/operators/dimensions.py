@@ -81,6 +81,18 @@ def name_history(users: DataFrame, changes: DataFrame) -> DataFrame:
     return spans.select("id", "now.username", F.col("changed_at").alias("valid_from"), "valid_to")
 
 
+def name_at_arrival(events: DataFrame, names: DataFrame) -> DataFrame:
+    """Attach ``user_name`` as it was when each event arrived; drop events whose user was absent then.
+
+    ``names`` is a :func:`name_history`.  A plain join, so ``events`` may be a stream.
+    """
+    then = F.col("arrival_time")
+    valid = ((F.col("user_id") == F.col("_id")) & F.coalesce(F.col("valid_from") <= then, F.lit(True))
+             & F.coalesce(then < F.col("valid_to"), F.lit(True)))
+    names = names.select(F.col("id").alias("_id"), F.col("username").alias("user_name"), "valid_from", "valid_to")
+    return events.join(names, valid).drop("_id", "valid_from", "valid_to")
+
+
 def created_after(changes: DataFrame) -> DataFrame:
     """Per user id, the latest create in the feed (``_created_at``)."""
     return (changes.where(F.col("op") == "c")

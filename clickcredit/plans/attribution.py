@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from clickcredit.operators import attribution as A
 from clickcredit.operators import reports
-from clickcredit.sinks.keyed import KeyedTable
+from clickcredit.sinks.keyed import KeyedTable, stored
 from clickcredit.session import run_dir
 from clickcredit.sources import tables
 
@@ -25,9 +25,7 @@ def attribute_checkouts_backfill(spark: SparkSession, root: str, target: str | N
     """
     checkouts, clicks, users = _inputs(spark, root)
     result = A.attribute_checkouts(checkouts, clicks, users, lookback_minutes, "user_product")
-    table = KeyedTable(spark, target or run_dir(spark, "attributed_checkouts"), ["checkout_id"])
-    table.replace(result)
-    return table.read()
+    return stored(result, target or run_dir(spark, "attributed_checkouts"))
 
 
 def attribute_checkouts_per_checkout(spark: SparkSession, root: str,
@@ -126,16 +124,15 @@ def unattributed_checkouts(spark: SparkSession, root: str) -> DataFrame:
 
 def attribute_checkouts_incremental(spark: SparkSession, checkouts: DataFrame, clicks: DataFrame,
                                     users: DataFrame, table: KeyedTable, batch_id: int,
-                                    lookback_minutes: int = 30) -> bool:
+                                    lookback_minutes: int = 30) -> None:
     """Recompute attribution over everything arrived so far and merge it into ``table``.
 
     New and changed rows are written and checkouts that lost their rank are
-    deleted, in one atomic merge per batch; a replayed batch id is skipped.
-    The left-anti comparison against the stored rows (with NULL-safe column
+    deleted, by one batch; a repeated batch overwrites its own rows.  The left-anti comparison against the stored rows (with NULL-safe column
     matching) keeps unchanged rows, and their processing time, as they were.
     """
     result = A.attribute_checkouts(checkouts, clicks, users, lookback_minutes, "user_product")
-    return table.sync(result, batch_id=batch_id)
+    table.become(result, batch_id)
 
 
 # DuckDB statements of what the attribution jobs return, over the landed

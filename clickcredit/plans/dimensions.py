@@ -9,7 +9,7 @@ from clickcredit.operators import dimensions as D
 from clickcredit.operators import reports
 from clickcredit.schemas import MAX_TEXT
 from clickcredit.session import run_dir
-from clickcredit.sinks.keyed import KeyedTable
+from clickcredit.sinks.keyed import stored
 from clickcredit.sources import tables
 
 
@@ -24,21 +24,15 @@ def products_scan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def apply_user_changes(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Merge the user change feed into the users table; a new table starts as the snapshot."""
-    users, changes = tables.users_scan(spark, root), tables.user_changes(spark, root)
-    table = KeyedTable(spark, target or run_dir(spark, "users_current"), ["id"])
-    if table.last_commit() is None:
-        table.replace(D.current_users(users, changes.limit(0)))
-    # Upsert changed users and delete removed ids in one merge.
-    table.sync(D.current_users(users, changes), ignore=())
-    return table.read()
+    """Merge the user change feed into the snapshot: the current users table."""
+    current = D.current_users(tables.users_scan(spark, root), tables.user_changes(spark, root))
+    return stored(current, target or run_dir(spark, "users_current"))
 
 
 def user_name_history(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Write the versioned users table: each name with the time it was valid."""
-    path = target or run_dir(spark, "user_name_history")
-    D.name_history(tables.users_scan(spark, root), tables.user_changes(spark, root)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    history = D.name_history(tables.users_scan(spark, root), tables.user_changes(spark, root))
+    return stored(history, target or run_dir(spark, "user_name_history"))
 
 
 def enrich_checkouts_with_users(spark: SparkSession, root: str) -> DataFrame:
@@ -89,9 +83,7 @@ def load_users_dimension(spark: SparkSession, root: str, target: str | None = No
     good = checked.where(F.size("reasons") == 0).drop("reasons")
     # Rejected accounts are kept with their reasons, but without the secret.
     checked.where(F.size("reasons") > 0).drop("password").write.mode("append").parquet(f"{base}/rejects")
-    table = KeyedTable(spark, f"{base}/users", ["id"])
-    table.replace(good)
-    return table.read().select("id", "username")
+    return stored(good, f"{base}/users").select("id", "username")
 
 
 def load_products_dimension(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -101,9 +93,7 @@ def load_products_dimension(spark: SparkSession, root: str, target: str | None =
     base = target or run_dir(spark, "products_table")
     good = checked.where(F.size("reasons") == 0).drop("reasons")
     checked.where(F.size("reasons") > 0).write.mode("append").parquet(f"{base}/rejects")
-    table = KeyedTable(spark, f"{base}/products", ["id"])
-    table.replace(good)
-    return table.read().select("id", "name", "description", "price")
+    return stored(good, f"{base}/products").select("id", "name", "description", "price")
 
 
 # DuckDB statements of what the dimension jobs return.

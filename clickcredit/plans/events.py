@@ -11,7 +11,7 @@ from clickcredit.functions.time import utc_day
 from clickcredit.operators import dedup, quality
 from clickcredit.session import run_dir
 from clickcredit.sinks.archive import append_partitioned, split_quarantine
-from clickcredit.sinks.keyed import KeyedTable
+from clickcredit.sinks.keyed import stored
 from clickcredit.sinks.upsert import event_tables, merge_event_batch
 from clickcredit.sources import tables
 from clickcredit.sinks.topics import publish_events as publish
@@ -29,9 +29,7 @@ def dedup_checkouts(spark: SparkSession, root: str) -> DataFrame:
 
 def _rebuild(spark: SparkSession, log: DataFrame, kind: str, name: str, target: str | None) -> DataFrame:
     id_col = "click_id" if kind == "clicks" else "checkout_id"
-    table = KeyedTable(spark, target or run_dir(spark, name), [id_col])
-    table.replace(dedup.rebuild_sink(log, kind))
-    return table.read()
+    return stored(dedup.rebuild_sink(log, kind).where(F.col(id_col).isNotNull()), target or run_dir(spark, name))
 
 
 def clicks_sink_backfill(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

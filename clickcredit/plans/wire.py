@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from clickcredit.operators import attribution as A
 from clickcredit.operators import quality, throughput
 from clickcredit.session import run_dir
-from clickcredit.sinks.keyed import KeyedTable
+from clickcredit.sinks.keyed import stored
 from clickcredit.sources import tables, wire
 from clickcredit.schemas import CHECKOUT_COLUMNS, CLICK_COLUMNS
 
@@ -65,19 +65,17 @@ def attribute_wire_messages(spark: SparkSession, root: str, target: str | None =
     decoded = wire.decode_clicks(env).withColumn("topic", F.lit("clicks")).unionByName(
         wire.decode_checkouts(env).withColumn("topic", F.lit("checkouts")), allowMissingColumns=True)
     decoded.write.mode("overwrite").partitionBy("topic").parquet(f"{base}/decoded")
-    stored = spark.read.parquet(f"{base}/decoded")
-    stored.where(F.col("malformed")).select(
+    messages = spark.read.parquet(f"{base}/decoded")
+    messages.where(F.col("malformed")).select(
         "topic", "topic_partition", "topic_offset", "arrival_time", "message_key", "message_value"
     ).write.mode("append").parquet(f"{base}/quarantine")
-    ok = stored.where(~F.col("malformed"))
+    ok = messages.where(~F.col("malformed"))
     clicks = ok.where(F.col("topic") == "clicks").select(*CLICK_COLUMNS, "topic_partition",
                                                          "topic_offset", "arrival_time")
     checkouts = ok.where(F.col("topic") == "checkouts").select(*CHECKOUT_COLUMNS, "topic_partition",
                                                                "topic_offset", "arrival_time")
     result = A.attribute_checkouts(checkouts, clicks, tables.users_scan(spark, root), 30, "user_product")
-    table = KeyedTable(spark, f"{base}/attributed_checkouts", ["checkout_id"])
-    table.replace(result)
-    return table.read()
+    return stored(result, f"{base}/attributed_checkouts")
 
 
 def read_topics_from_earliest(spark: SparkSession, root: str, servers: str | None = None,

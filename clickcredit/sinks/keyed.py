@@ -1,21 +1,12 @@
-"""Keyed result tables with atomic, idempotent merges.
+"""Result tables that receive upserts batch by batch, as plain Parquet folders.
 
-The app's sinks are tables with a primary key that receive upserts and
-deletes.  Spark's built-in file sinks only append or overwrite, so a keyed
-table here is a sequence of change sets in Parquet plus a commit log::
+Each batch writes its rows to ``<path>/batch=<n>``, and a batch that runs again
+overwrites its own folder, so a repeated delivery changes nothing.  Readers take
+the latest row of each key.  Nothing else is kept: a batch costs what its rows
+cost, and any reader of Parquet can open the folder.
 
-    <path>/v=<version>/          rows written by one merge; deleted keys are marked
-    <path>/_log/version=<n>/     commit record of the version
-
-A merge writes its own rows only; readers take the latest change of each key.
-After COMPACT_AFTER merges the table is written out once as a new starting
-point.  A version becomes visible when its commit record is written, so readers
-never see half a merge.  The record names the last batch of every run (every
-streaming checkpoint), so a batch that is delivered again is skipped, while a
-new run starts counting afresh on the same table.  One writer at a time.
-
-Where a table format with native MERGE (such as Delta Lake) is installed, the
-same interface maps to one ``MERGE INTO`` per batch.
+A table belongs to one sequence of batches.  A streaming query that starts from
+a new checkpoint counts from 0 again and needs a new folder.
 """
 
 from __future__ import annotations
@@ -23,136 +14,61 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+
+
+def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store the rows of one batch, in place of what an earlier run of it has left."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
+def stored(rows: DataFrame, path: str) -> DataFrame:
+    """Write a whole table and read it back."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
-COMPACT_AFTER = 16
 
-LOG_SCHEMA = """version long, base long, batch_id long, clock timestamp,
-                runs map<string, struct<batch_id: long, before: long>>"""
+def _same(left: Sequence[Column], right: Sequence[Column]) -> Column:
+    return reduce(lambda a, b: a & b, [x.eqNullSafe(y) for x, y in zip(left, right)])
 
 
 class KeyedTable:
-    """A table keyed on ``keys`` at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str],
-                 null_keys: bool = False):
-        self.spark = spark
-        self.path = path.rstrip("/")
-        self.keys = list(keys)
-        # When True, NULL is a key value equal to itself (dedup groups);
-        # otherwise rows with a NULL key are never written (primary keys).
-        self.null_keys = null_keys
-        self._last: dict | None = None
-
-    def last_commit(self) -> dict | None:
-        """The newest commit record, or None for a table that does not exist yet."""
-        if self._last is None:
-            try:
-                log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log")
-            except AnalysisException as error:
-                if error.getCondition() != "PATH_NOT_FOUND":
-                    raise
-                return None
-            newest = log.orderBy(F.desc("version")).first()
-            self._last = newest.asDict(recursive=True) if newest else None
-        return self._last
-
-    def _commit(self, record: dict) -> None:
-        row = self.spark.createDataFrame([record], LOG_SCHEMA).coalesce(1)
-        row.write.mode("overwrite").json(f"{self.path}/_log/version={record['version']}")
-        self._last = record
-
-    def _at(self, version: int) -> DataFrame:
-        """The table as of one version: the latest change of each key since the last full one."""
-        log = self.spark.read.schema(LOG_SCHEMA).json(f"{self.path}/_log/version={version}")
-        base = log.first()["base"]
-        sets = [self.spark.read.parquet(f"{self.path}/v={v}") for v in range(base, version + 1)]
-        columns = [c for c in sets[0].columns if c != "_deleted"]
-        if len(sets) > 1:
-            numbered = [s.withColumn("_version", F.lit(v)) for v, s in enumerate(sets)]
-            changes = reduce(DataFrame.unionByName, numbered)
-            rest = [c for c in columns if c not in self.keys]
-            latest = F.max_by(F.struct("_deleted", *rest), "_version").alias("_row")
-            rows = changes.groupBy(*self.keys).agg(latest)
-            rows = rows.select(*self.keys, "_row.*")
-        else:
-            rows = sets[0]
-        return rows.where(~F.col("_deleted")).select(*columns)
-
-    def read(self) -> DataFrame:
-        last = self.last_commit()
-        if last is None:
-            raise FileNotFoundError(f"no committed version in {self.path}")
-        return self._at(last["version"])
-
-    def applied(self, batch_id: int, run: str = "") -> bool:
-        """Has this run committed a batch with this id (or a later one)?"""
-        done = ((self.last_commit() or {}).get("runs") or {}).get(run)
-        return bool(done and batch_id <= done["batch_id"])
-
-    def read_before(self, batch_id: int, run: str = "") -> DataFrame | None:
-        """The table as it stood before a run's batch was applied (None if empty).
-
-        Change sets are immutable, so a replayed batch sees the same input state
-        as its first attempt did.
-        """
-        last = self.last_commit()
-        if last is None:
-            return None
-        version = last["runs"][run]["before"] if self.applied(batch_id, run) else last["version"]
-        return self._at(version) if version else None
-
-    def replace(self, df: DataFrame, batch_id: int | None = None, clock=None, run: str = "") -> bool:
-        """Overwrite the whole table with ``df`` as the next version."""
-        return self._write(df, None, batch_id, clock, run, full=True)
-
-    def merge(self, upserts: DataFrame, deletes: DataFrame | None = None,
-              batch_id: int | None = None, clock=None, run: str = "") -> bool:
-        """Upsert ``upserts`` (one row per key) and delete the keys in ``deletes``.
-
-        A key in both is upserted.  Returns False when this run has applied
-        ``batch_id`` before (a replay).
-        """
-        return self._write(upserts, deletes, batch_id, clock, run, full=self.last_commit() is None)
-
-    def sync(self, result: DataFrame, batch_id: int | None = None, clock=None,
-             ignore: tuple[str, ...] = ("processing_time",)) -> bool:
-        """Make the table equal ``result`` by one merge: write new or changed rows,
-        delete keys that are gone.  Unchanged rows keep their stored values
-        (including their processing time)."""
-        if self.last_commit() is None:
-            return self.replace(result, batch_id, clock)
-        old = self.read()
-        compare = [c for c in result.columns if c not in ignore]
-        stored = old.select(*[F.col(c).alias(f"_o_{c}") for c in compare])
-        same = reduce(lambda a, b: a & b, [result[c].eqNullSafe(stored[f"_o_{c}"]) for c in compare])
-        changed = result.join(stored, same, "left_anti")
-        gone = old.select(*self.keys).join(result.select(*self.keys), self.keys, "left_anti")
-        return self.merge(changed, deletes=gone, batch_id=batch_id, clock=clock)
-
-    def _write(self, rows: DataFrame, deletes: DataFrame | None, batch_id, clock, run: str, full: bool) -> bool:
-        if batch_id is not None and self.applied(batch_id, run):
-            return False
-        last = self.last_commit() or {"version": 0, "base": 1, "runs": {}}
+    """A table keyed on ``keys`` at ``path``; NULL is a key value like any other."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        self.spark, self.path, self.keys = spark, path.rstrip("/"), list(keys)
+
+    def upsert(self, rows: DataFrame, batch_id: int, deletes: DataFrame | None = None) -> None:
+        """Write one batch: ``rows`` (one per key), and the keys in ``deletes`` that ``rows`` lacks as deleted."""
         changes = rows.withColumn("_deleted", F.lit(False))
         if deletes is not None:
-            upserted = rows.select(*[F.col(k).alias(f"_u_{k}") for k in self.keys])
-            same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_u_{k}")) for k in self.keys])
-            gone = deletes.select(*self.keys).distinct().join(upserted, same, "left_anti")
+            kept = rows.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys])
+            gone = deletes.select(*self.keys).distinct()
+            gone = gone.join(kept, _same([F.col(k) for k in self.keys], [F.col(f"_k_{k}") for k in self.keys]), "left_anti")
             changes = changes.unionByName(gone.withColumn("_deleted", F.lit(True)), allowMissingColumns=True)
-        if not self.null_keys:
-            changes = changes.dropna(subset=self.keys)
-        version = last["version"] + 1
-        changes.write.mode("overwrite").parquet(f"{self.path}/v={version}")
-        runs = dict(last["runs"] or {})
-        if batch_id is not None:
-            runs[run] = {"batch_id": batch_id, "before": last["version"]}
-        record = {"version": version, "base": version if full else last["base"],
-                  "batch_id": batch_id, "clock": clock, "runs": runs}
-        self._commit(record)
-        if version - record["base"] >= COMPACT_AFTER:
-            whole = self._at(version).withColumn("_deleted", F.lit(False))
-            whole.write.mode("overwrite").parquet(f"{self.path}/v={version + 1}")
-            self._commit({**record, "version": version + 1, "base": version + 1})
-        return True
+        write_batch(changes, self.path, batch_id)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The latest row of each key, or that of the batches before a given one."""
+        rows = self.spark.read.parquet(self.path)
+        if before is not None:
+            rows = rows.where(F.col("batch") < before)
+        columns = [c for c in rows.columns if c not in ("batch", "_deleted")]
+        rest = [c for c in columns if c not in self.keys]
+        latest = rows.groupBy(*self.keys).agg(F.max_by(F.struct("_deleted", *rest), "batch").alias("_row"))
+        return latest.select(*self.keys, "_row.*").where(~F.col("_deleted")).select(*columns)
+
+    def become(self, result: DataFrame, batch_id: int, ignore: Sequence[str] = ("processing_time",)) -> None:
+        """Write as one batch what makes the table equal ``result``: new and changed rows, and keys that are gone.
+
+        Rows that differ in ``ignore`` alone stay as they were.
+        """
+        if batch_id == 0:
+            return self.upsert(result, batch_id)
+        old = self.read(before=batch_id)
+        compared = [c for c in result.columns if c not in ignore]
+        known = old.select(*[F.col(c).alias(f"_o_{c}") for c in compared])
+        changed = result.join(known, _same([result[c] for c in compared], [known[f"_o_{c}"] for c in compared]), "left_anti")
+        present = result.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys])
+        gone = old.join(present, _same([old[k] for k in self.keys], [present[f"_k_{k}"] for k in self.keys]), "left_anti")
+        self.upsert(changed, batch_id, deletes=gone)

@@ -12,9 +12,9 @@ against the group survivors kept so far in a survivors table:
    default the one that changed last in arrival order, or the one with the
    later event time.
 
-Both tables record the batch id with each commit, and a batch always compares
-against the survivors as they stood *before* it, so replaying a batch after a
-failure reproduces the same writes, and a batch already applied is skipped.
+A batch always compares against the survivors as they stood *before* it and
+overwrites what an earlier run of it wrote, so replaying a batch after a failure
+reproduces the same tables.
 """
 
 from __future__ import annotations
@@ -30,22 +30,20 @@ def event_tables(spark, path: str, kind: str) -> tuple[KeyedTable, KeyedTable]:
     """The (sink, survivors) tables of one event kind below ``path``."""
     id_col, _ = dedup.event_spec(kind)
     sink = KeyedTable(spark, f"{path}/sink", [id_col])
-    survivors = KeyedTable(spark, f"{path}/survivors", [id_col, "product_id", "user_id"], null_keys=True)
+    survivors = KeyedTable(spark, f"{path}/survivors", [id_col, "product_id", "user_id"])
     return sink, survivors
 
 
 def merge_event_batch(batch: DataFrame, kind: str, sink: KeyedTable, survivors: KeyedTable,
-                      batch_id: int, clock, per_id_order: str = "arrival") -> bool:
-    """Apply one batch of landed event rows; False when it was applied before."""
-    if survivors.applied(batch_id) and sink.applied(batch_id):
-        return False
+                      batch_id: int, clock, per_id_order: str = "arrival") -> None:
+    """Apply one batch of landed event rows; batch ids start at 0."""
     id_col, cols = dedup.event_spec(kind)
     keys = [id_col, "product_id", "user_id"]
     fresh = dedup.group_survivors(batch, kind).withColumn("_fresh", F.lit(True))
-    before = survivors.read_before(batch_id)
-    if before is None:
+    if batch_id == 0:
         candidates = fresh
     else:
+        before = survivors.read(before=batch_id)
         # Stored survivors of the groups this batch touches (NULL equals NULL).
         touched = fresh.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
         cond = None
@@ -63,20 +61,7 @@ def merge_event_batch(batch: DataFrame, kind: str, sink: KeyedTable, survivors:
         else:
             per_id = last_row(changed, [id_col], ["datetime_occured", "arrival_time"])
         rows = dedup.sink_columns(per_id, kind, clock)
-        applied = survivors.merge(changed, batch_id=batch_id, clock=clock)
-        sink.merge(rows, batch_id=batch_id, clock=clock)
+        survivors.upsert(changed, batch_id)
+        sink.upsert(rows, batch_id)
     finally:
         changed.unpersist()
-    return applied
-
-
-def upsert(df: DataFrame, table: KeyedTable, batch_id: int | None = None,
-           deletes: DataFrame | None = None) -> bool:
-    """Upsert rows (one per key) into a keyed table and delete ``deletes``' keys."""
-    return table.merge(df, deletes=deletes, batch_id=batch_id)
-
-
-def upsert_attributed_checkouts(df: DataFrame, path: str, batch_id: int | None = None,
-                                displaced: DataFrame | None = None) -> bool:
-    """Upsert ``attributed_checkouts`` rows on ``checkout_id``; delete displaced winners."""
-    return upsert(df, KeyedTable(df.sparkSession, path, ["checkout_id"]), batch_id, displaced)

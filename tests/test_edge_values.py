@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickcredit.functions.money import float_money_overflows, float_to_money
 from clickcredit.operators.asof import next_at_or_after
 from clickcredit.operators.lateness import with_watermark
-from clickcredit.sinks.keyed import COMPACT_AFTER, KeyedTable
+from clickcredit.sinks.keyed import write_batch
 from clickcredit.sources import wire
 from clickcredit.streaming import jobs
 
@@ -53,32 +53,8 @@ def test_lookup_passes_values_through_unchanged(spark):
     assert (row["at"], row["seen"], row["_target_t"]) == (far, far, 7) and row["amount"] != row["amount"]
 
 
-def test_a_new_run_loses_no_batch_and_a_repeated_one_changes_nothing(spark):
-    table = lambda: KeyedTable(spark, path, ["k"])
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
-    row = lambda k: spark.createDataFrame([(k, f"v{k}")], "k int, v string")
-    for batch in (0, 1):
-        assert table().merge(row(batch), batch_id=batch, run="first")
-    assert table().merge(row(7), batch_id=0, run="second")
-    assert not table().merge(row(8), batch_id=0, run="second")
-    assert sorted(r["k"] for r in table().read().collect()) == [0, 1, 7]
-    assert spark.read.parquet(f"{path}/v=3").count() == 1
-
-
-def test_compaction_keeps_the_table(spark):
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
-    table = KeyedTable(spark, path, ["k"])
-    for i in range(COMPACT_AFTER + 2):
-        gone = spark.createDataFrame([(i - 1,)], "k int") if i % 2 else None
-        table.merge(spark.createDataFrame([(i, i)], "k int, v int"), gone, batch_id=i)
-    assert table.last_commit()["base"] > 1
-    assert sorted(r["k"] for r in table.read().collect()) == list(range(1, COMPACT_AFTER + 2, 2))
-
-
 def test_a_displaced_checkout_stays_while_it_wins_elsewhere(spark):
     base, at = tempfile.mkdtemp(prefix="run-", dir="/tmp"), dt.datetime(2024, 1, 1, 10)
-    winners = KeyedTable(spark, f"{base}/w", ["click_user_id", "click_product_id"], null_keys=True)
-    sink = KeyedTable(spark, f"{base}/s", ["checkout_id"])
 
     def candidates(*rows):
         made = [dict(checkout_id=c, user_id=1, user_name="u", product_id=p, payment_method="card", total_amount=1.0,
@@ -88,6 +64,7 @@ def test_a_displaced_checkout_stays_while_it_wins_elsewhere(spark):
         return spark.createDataFrame([json.loads(json.dumps(r, default=str)) for r in made]).withColumns(
             {c: F.col(c).cast("timestamp") for c in ("datetime_occured", "arrival_time", "click_time", "click_arrival")})
 
-    jobs.merge_user_product_winners(candidates(("X", 10, 5), ("X", 11, 5)), winners, sink, 0, at)
-    jobs.merge_user_product_winners(candidates(("Y", 10, 9)), winners, sink, 1, at)
-    assert {r["checkout_id"]: r["product_id"] for r in sink.read().collect()} == {"X": 11, "Y": 10}
+    for batch, rows in enumerate(([("X", 10, 5), ("X", 11, 5)], [("Y", 10, 9)])):
+        write_batch(jobs.best_per_group(candidates(*rows), at), f"{base}/w", batch)
+    found = jobs.winners(spark.read.parquet(f"{base}/w")).collect()
+    assert {r["checkout_id"]: r["product_id"] for r in found} == {"X": 11, "Y": 10}

@@ -11,18 +11,15 @@ from clickcredit.sinks.keyed import KeyedTable
 from clickcredit.sources import tables
 
 
-def test_merge_replaces_deletes_and_skips_replays(spark):
+def test_batches_replace_delete_and_run_again(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
-    t = KeyedTable(spark, path, ["k"])
-    t.merge(spark.createDataFrame([(1, "a"), (2, "b"), (None, "x")], "k int, v string"), batch_id=0)
-    t.merge(spark.createDataFrame([(2, "B"), (3, "c")], "k int, v string"),
-            deletes=spark.createDataFrame([(1,)], "k int"), batch_id=1)
+    t, rows = KeyedTable(spark, path, ["k"]), lambda *r: spark.createDataFrame(r, "k int, v string")
+    t.upsert(rows((1, "a"), (2, "b"), (None, "x")), 0)
+    for last in ("C", "c"):  # a batch that runs again replaces what it wrote before
+        t.upsert(rows((2, "B"), (3, last)), 1, deletes=rows((1, None), (2, None), (None, None)))
     assert sorted(map(tuple, t.read().collect())) == [(2, "B"), (3, "c")]
-    applied = t.merge(spark.createDataFrame([(9, "z")], "k int, v string"), batch_id=1)
-    assert applied is False
-    assert sorted(map(tuple, t.read().collect())) == [(2, "B"), (3, "c")]
-    before = t.read_before(1)
-    assert sorted(map(tuple, before.collect())) == [(1, "a"), (2, "b")]
+    assert sorted(map(tuple, t.read(before=1).collect()), key=str) == [(1, "a"), (2, "b"), (None, "x")]
+    assert spark.read.parquet(f"{path}/batch=1").count() == 4
 
 
 def test_single_batch_upsert_equals_rebuild(spark, mid_dir):
@@ -39,20 +36,19 @@ def test_single_batch_upsert_equals_rebuild(spark, mid_dir):
 
 def test_two_batches_then_replay_is_stable(spark, mid_dir):
     log = tables.click_log(spark, mid_dir)
-    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     cut = dt.datetime(2024, 3, 7)
-    out = upsert_in_batches(spark, log, "clicks", [cut], path, replay_last=False)
-    again = upsert_in_batches(spark, log, "clicks", [cut], path, replay_last=True)
+    out, again = (upsert_in_batches(spark, log, "clicks", [cut], tempfile.mkdtemp(prefix="run-", dir="/tmp"), replay)
+                  for replay in (False, True))
     cols = [c for c in out.columns if c != "processing_time"]
     assert out.select(cols).exceptAll(again.select(cols)).count() == 0
     assert out.where(F.col("click_id").isNull()).count() == 0
     assert out.count() == log.where(F.col("click_id").isNotNull()).select("click_id").distinct().count()
 
 
-def test_sync_writes_changes_and_deletes_gone_keys(spark):
+def test_becoming_a_result_writes_changes_and_deletes_gone_keys(spark):
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/t"
-    t = KeyedTable(spark, path, ["k"])
-    t.sync(spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "k int, v string"), batch_id=0, ignore=())
-    t.sync(spark.createDataFrame([(1, "a"), (2, "B")], "k int, v string"), batch_id=1, ignore=())
+    t, rows = KeyedTable(spark, path, ["k"]), lambda *r: spark.createDataFrame(r, "k int, v string")
+    t.become(rows((1, "a"), (2, "b"), (3, "c")), 0)
+    t.become(rows((1, "a"), (2, "B")), 1)
     assert sorted(map(tuple, t.read().collect())) == [(1, "a"), (2, "B")]
-    assert t.last_commit()["batch_id"] == 1
+    assert spark.read.parquet(f"{path}/batch=1").count() == 2
