@@ -30,13 +30,22 @@ MAX_STATES, MAX_WORDS = 300_000, 400_000
 
 
 class State:
-    """What is undecided after some bytes: the token before `pending` and, for each end in it, the last token."""
+    """What is undecided after some bytes.
+
+    `lasts` holds the last token for each end in `pending` (where it starts, and
+    its id), `live` the places from which a token may go on behind it.  A step is
+    the token that all of `pending` and the next byte would form, what is emitted
+    and the next state.  Whether that token can follow the one emitted last is
+    looked up on the way, so states do not multiply with what came before them;
+    where it cannot, `apart` has the step to take.
+    """
 
-    __slots__ = ("before", "final", "lasts", "next", "pending")
+    __slots__ = ("apart", "final", "lasts", "live", "next", "pending")
 
-    def __init__(self, before: int, pending: bytes, lasts: tuple):
-        self.before, self.pending, self.lasts = before, pending, lasts
-        self.next: dict[int, tuple[tuple[int, ...], State]] = {}
+    def __init__(self, pending: bytes, lasts: tuple, live: tuple):
+        self.pending, self.lasts, self.live = pending, lasts, live
+        self.next: dict[int, tuple[int | None, tuple[int, ...], State]] = {}
+        self.apart: dict[int, tuple[int | None, tuple[int, ...], State]] = {}
         self.final: tuple[int, ...] | None = None
 
 
@@ -48,18 +57,21 @@ class Transducer:
             self.tokens[rank] = token
         self.prefixes = {token[:i] for token in ranks for i in range(1, len(token))}
         self.stable: dict[tuple[int, int], bool] = {}
+        #: Remembered words, newer and older ones; those of use move back to the newer.
         self.words: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self._restart()
 
     def _restart(self) -> None:
-        self.states: dict[tuple[int, bytes], State] = {}
-        self.root = self._state(START, b"", ())
+        self.states: dict[tuple[bytes, tuple], State] = {}
+        self.root = self._state(b"", (), ())
 
-    def _state(self, before: int, pending: bytes, lasts: tuple) -> State:
-        key = (before, pending)
-        if key not in self.states:
-            self.states[key] = State(before, pending, lasts)
-        return self.states[key]
+    def _state(self, pending: bytes, lasts: tuple, live: tuple) -> State:
+        key = (pending, lasts)
+        state = self.states.get(key)
+        if state is None:
+            state = self.states[key] = State(pending, lasts, live)
+        return state
 
     def merge(self, word: bytes) -> list[int]:
         """The defining rule: join the neighbours of lowest rank, leftmost first, while any can be joined."""
@@ -77,49 +89,40 @@ class Transducer:
         return [self.ranks[p] for p in parts]
 
     def _is_stable(self, left: int, right: int) -> bool:
-        pair = (left, right)
-        known = self.stable.get(pair)
+        """Whether the merge rules leave two tokens in a row, or the first of a word, as they are."""
+        known = self.stable.get((left, right))
         if known is None:
             word = self.tokens[right] if left == START else self.tokens[left] + self.tokens[right]
             known = self.merge(word) == ([right] if left == START else [left, right])
             if len(self.stable) >= 4 * MAX_STATES:
                 self.stable.clear()
-            self.stable[pair] = known
+            self.stable[left, right] = known
         return known
 
-    def _compile(self, state: State, byte: int) -> tuple[tuple[int, ...], State]:
-        pending, end = state.pending + bytes((byte,)), len(state.pending) + 1
-        lasts = state.lasts
-        for start in range(end):
-            token = self.ranks.get(pending[start:])
-            if token is None:
-                continue
-            before = state.before if start == 0 else lasts[start - 1] and lasts[start - 1][1]
-            if before is not None and self._is_stable(before, token):
-                lasts = (*lasts, (start, token))
-                break
-        else:
-            lasts = (*lasts, None)
-        if pending in self.prefixes:
-            return (), self._state(state.before, pending, lasts)
-        agreed = self._boundaries(lasts, end)
-        for start in range(1, end):
-            if pending[start:] in self.prefixes and lasts[start - 1]:
-                path = self._boundaries(lasts, start)
-                agreed = [x for x in agreed if x in path]
-        cut = agreed[0]
+    def _compile(self, state: State, byte: int, whole: bool) -> tuple[int | None, tuple[int, ...], State]:
+        """The step for a byte; `whole` allows a token that spans all that is pending."""
+        pending, end, lasts = state.pending + bytes((byte,)), len(state.pending), state.lasts
+        token = self.ranks.get(pending) if whole else None
+        last, live = None if token is None else (0, token), []
+        for start in (*state.live, end) if end else (0,):
+            found = pending[start:]
+            if last is None and start and (right := self.ranks.get(found)) is not None:
+                if self._is_stable(lasts[start - 1][1], right):
+                    last = (start, right)
+            if found in self.prefixes:
+                live.append(start)
+        lasts = (*lasts, last)
+        # Tokens are decided up to the last boundary that all ways to go on have in common.
+        ways = {end + 1, *live}
+        while len(ways) > 1:
+            furthest = max(ways)
+            ways.remove(furthest)
+            ways.add(lasts[furthest - 1][0])
+        cut = ways.pop()
         if not cut:
-            return (), self._state(state.before, pending, lasts)
-        emitted = self._path(lasts, cut)
-        moved = tuple((x[0] - cut, x[1]) if x and x[0] >= cut else None for x in lasts[cut:])
-        return emitted, self._state(emitted[-1], pending[cut:], moved)
-
-    def _boundaries(self, lasts: tuple, end: int) -> list[int]:
-        out = [end]
-        while end:
-            end = lasts[end - 1][0]
-            out.append(end)
-        return out
+            return token, (), self._state(pending, lasts, tuple(live))
+        moved = tuple((start - cut, right) for start, right in lasts[cut:])
+        return token, self._path(lasts, cut), self._state(pending[cut:], moved, tuple(start - cut for start in live if start >= cut))
 
     def _path(self, lasts: tuple, end: int) -> tuple[int, ...]:
         out = []
@@ -134,14 +137,19 @@ class Transducer:
             return [self.ranks[word]]
         if len(self.states) > MAX_STATES:
             self._restart()
-        state, out = self.root, []
+        state, before, out = self.root, START, []
         for byte in word:
             step = state.next.get(byte)
             if step is None:
-                step = state.next[byte] = self._compile(state, byte)
-            if step[0]:
-                out += step[0]
-            state = step[1]
+                step = state.next[byte] = self._compile(state, byte, True)
+            if step[0] is not None and not self._is_stable(before, step[0]):
+                step = state.apart.get(byte)
+                if step is None:
+                    step = state.apart[byte] = self._compile(state, byte, False)
+            if step[1]:
+                out += step[1]
+                before = out[-1]
+            state = step[2]
         if state.final is None:
             state.final = self._path(state.lasts, len(state.pending))
         out += state.final
@@ -151,9 +159,9 @@ class Transducer:
         """Token ids as little-endian 32-bit integers, remembered for frequent words."""
         known = self.words.get(word)
         if known is None:
-            known = np.array(self.encode(word), "<u4").tobytes()
-            if len(self.words) >= MAX_WORDS:
-                self.words.clear()
+            known = self.older.pop(word, None) or np.array(self.encode(word), "<u4").tobytes()
+            if len(self.words) >= MAX_WORDS // 2:
+                self.older, self.words = self.words, {}
             if len(word) <= 64:
                 self.words[word] = known
         return known
