@@ -36,6 +36,11 @@ def cut(total: int, longest: int) -> list[int]:
     return [longest] * (total // longest) + [1 << i for i in reversed(range(rest.bit_length())) if rest >> i & 1]
 
 
+@functools.cache
+def _unassigned() -> np.ndarray:
+    return np.array([unicodedata.category(chr(i)) == "Cn" for i in range(0x110000)])
+
+
 class WordTokenizer:
     """Runs a word-level BPE tokenizer once per distinct word instead of once per text."""
 
@@ -65,7 +70,16 @@ class WordTokenizer:
         distinct = words.dictionary.to_pylist()
         if new := [w for w in distinct if w not in self.known]:
             self._learn(new if len(self.known) + len(new) <= MAX_WORDS else distinct)
-        return unfold([self.known[w] for w in distinct], begins, words.indices.to_numpy(), runs.part_starts)
+        ids, edges = unfold([self.known[w] for w in distinct], begins, words.indices.to_numpy(), runs.part_starts)
+        new = np.flatnonzero(_unassigned()[runs.codes])
+        return self._whole(parts, ids, edges, np.unique(np.searchsorted(runs.part_starts, new, "right") - 1)) if len(new) else (ids, edges)
+
+    def _whole(self, parts: list[str], ids: np.ndarray, edges: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Leave some texts to the tokenizer itself: those with characters newer than Python's tables."""
+        found = np.split(ids, edges[1:-1])
+        for part in chosen:
+            found[part] = np.array(self.model.encode(parts[part], add_special_tokens=False).ids, "<u4")
+        return np.concatenate(found), np.cumsum([0, *map(len, found)])
 
     def encode(self, texts: list[str]) -> Iterator[np.ndarray]:
         """Token ids of each text."""
@@ -99,7 +113,8 @@ def pack(
     """Tokenise, end each document with `end_id` and cut it into sequences of power-of-two length.
 
     `tokenizer` is the path of a tokenizer file, which Spark sends to every
-    executor.  Returns one row per piece: the document's id, `start` (tokens of
+    executor.  The names of its special tokens are plain text in a document.
+    Returns one row per piece: the document's id, `start` (tokens of
     the document before it), `length`, `ids_crc32` (of its ids as little-endian
     32-bit integers), `doc_tokens`, `sequence_id`, `offset` (always 0, as a
     sequence is one piece) and, if asked for, `tokens`.  Write the result with

@@ -46,6 +46,8 @@ def test_transducer_gives_the_tokens_of_the_merge_rules_and_back():
 def test_words_are_tokenised_as_in_their_text():
     model = packing.WordTokenizer(vocabulary("word_bpe_49k.json"))
     texts = [*made_up(" \n'strevmldSTR01é.,!😀\tΣσİÅ½Ⅷ²"), "<|endoftext|> x"]
+    # Letters that came with recent versions of Unicode.
+    texts += [*made_up("a1 \u1c89\ua7cb\ua7da.", 50), "plain"]
     for text, ids in zip(texts, model.encode(texts), strict=True):
         assert ids.tolist() == model.model.encode(text, add_special_tokens=False).ids
 
