@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.session import ensure_checkpointing
@@ -29,3 +29,12 @@ def splittable(totals: DataFrame) -> DataFrame:
 def sent_if_few(ids: DataFrame) -> DataFrame:
     """A saved table of ids to filter large rows by: sent to every task if it is short enough."""
     return F.broadcast(ids) if ids.count() <= MAX_SENT_IDS else ids
+
+
+def small_batches(spark: SparkSession, size: str = "4m") -> None:
+    """Hand texts to Python a few megabytes at a time, whatever their length.
+
+    By default a batch ends after thousands of rows, which Spark and the Python
+    workers each hold several times over.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
