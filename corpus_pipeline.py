@@ -13,14 +13,16 @@ from clickcredit.llm import packing, personal_data, toxicity
 from clickcredit.llm.block_naming import exact_duplicates
 from clickcredit.llm.queries import tokenizer_file
 from clickcredit.llm.shingle_join import similar_documents
-from clickcredit.llm.staging import saved, sent_if_few
+from clickcredit.llm.staging import saved, sent_if_few, small_batches
 from clickcredit.session import run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model of the labelled ones does not reject."""
+    small_batches(spark)
     model = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.score_column(docs, model, into="_score").where(F.col("_score") < toxicity.REJECT).drop("_score")
+    score = max(docs.columns, key=len) + "_score"
+    return toxicity.score_column(docs, model, into=score).where(F.col(score) < toxicity.REJECT).drop(score)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,17 +32,22 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group connected by similar texts."""
+    small_batches(spark)
     return _without_dropped(docs, similar_documents(docs).withColumn("kept", F.expr("doc_id <=> component_id")))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with marks in place of personal data."""
+    small_batches(spark)
     redacted = personal_data.redact_column(docs, personal_data.train_span_judge(docs))
+    if "n_chars" not in docs.columns:
+        return redacted
     return redacted.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Training sequences of power-of-two length, with their tokens."""
+    small_batches(spark)
     return packing.pack(docs, tokenizer_file("word_bpe_49k.json"))
 
 
