@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from clickcredit.llm.staging import saved
 from clickcredit.llm.text_runs import pieces
 
+#: Bits of a token id and of a document's number in its run; a pair and a document fit in 64.
+ID_BITS, DOC_BITS = 24, 14
 #: Most documents of a run, however short they are.
 RUN_DOCS = 10_000
 #: Parts that the pairs are dealt to by their first token.
@@ -97,12 +99,13 @@ class Aligned:
     def __init__(self, texts: list[tuple[np.ndarray, np.ndarray]], a_bytes: np.ndarray, b_bytes: np.ndarray):
         self.a, self.b = (np.concatenate(side) for side in zip(*texts))
         self.stops = np.cumsum([[len(a), len(b)] for a, b in texts], axis=0)
-        a_ends, b_ends = np.cumsum(a_bytes[self.a]), np.cumsum(b_bytes[self.b])
+        in_a, in_b = (np.zeros(a_bytes[self.a].sum() + 1, bool) for _ in range(2))
+        in_a[np.cumsum(a_bytes[self.a])] = in_b[np.cumsum(b_bytes[self.b])] = True
+        before_a, before_b = np.cumsum(in_a) - in_a, np.cumsum(in_b) - in_b
         # Each stretch between two token ends lies in one token of either side, and is one link.
-        ends = np.union1d(a_ends, b_ends)
-        self.link_a, self.link_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
-        both = np.intersect1d(a_ends, b_ends, assume_unique=True)
-        self.group_a, self.group_b = np.searchsorted(a_ends, both), np.searchsorted(b_ends, both)
+        links, groups = np.flatnonzero(in_a | in_b), np.flatnonzero(in_a & in_b)
+        self.link_a, self.link_b = before_a[links], before_b[links]
+        self.group_a, self.group_b = before_a[groups], before_b[groups]
         self.link_owner, self.group_owner = (np.searchsorted(self.stops[:, 0], at, "right") for at in (self.link_a, self.group_a))
 
     def group_texts(self) -> list[bytes]:
@@ -122,11 +125,12 @@ class Aligned:
         return [joined[i:j] for i, j in zip([0, *stops], stops)]
 
 
-def _summed(records: np.ndarray) -> np.ndarray:
-    """Records (pair, document, links), ordered, with the links of equal ones added up."""
-    pairs, owner, links = records[:, np.lexsort(records[1::-1])]
-    new = np.flatnonzero(np.concatenate([[len(pairs) > 0], (pairs[1:] != pairs[:-1]) | (owner[1:] != owner[:-1])])[: len(pairs)])
-    return np.stack([pairs[new], owner[new], np.add.reduceat(links, new) if len(new) else links])
+def _summed(keys: np.ndarray, links: np.ndarray | None = None) -> np.ndarray:
+    """Distinct keys in order, and how often each occurs or the sum of its links."""
+    order = None if links is None else np.argsort(keys, kind="stable")
+    keys = np.sort(keys) if order is None else keys[order]
+    new = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    return np.stack([keys[new], np.diff([*new, len(keys)]) if order is None else np.add.reduceat(links[order], new)])
 
 
 class Run:
@@ -137,7 +141,8 @@ class Run:
         self.ids: list = []
         self.totals: list[np.ndarray] = []
         self.hashes: list = []
-        self.records = np.zeros((3, 0), np.int64)
+        #: Pair and document as one number, and the number of links.
+        self.records = np.zeros((2, 0), np.int64)
         self.waiting: list[tuple[int, tuple[np.ndarray, np.ndarray]]] = []
         self.tokens = self.held = 0
 
@@ -149,7 +154,7 @@ class Run:
             self.waiting.append((len(self.ids) - 1, text))
             self.tokens += len(text[0])
             self.held += len(text[0])
-            if self.held >= self.limit // 2:
+            if self.held >= self.limit:
                 self.align()
 
     def align(self) -> None:
@@ -164,9 +169,9 @@ class Run:
             first = not self.totals[owner].any()
             self.totals[owner] += (len(text[0]), len(text[1]), n_groups, n_links)
             self.hashes[owner].update((b"" if first else b";") + groups[:-1])
-        pairs = found.a[found.link_a] << 32 | found.b[found.link_b]
-        new = _summed(np.stack([pairs, owners[found.link_owner], np.ones_like(pairs)]))
-        self.records = _summed(np.concatenate([self.records, new], axis=1)) if self.records.size else new
+        pairs = found.a[found.link_a] << ID_BITS | found.b[found.link_b]
+        new = _summed(pairs << DOC_BITS | owners[found.link_owner])
+        self.records = _summed(*np.concatenate([self.records, new], axis=1)) if self.records.size else new
         self.waiting, self.held = [], 0
 
 
@@ -185,7 +190,7 @@ def merged(blocks: Iterable[bytes]) -> Iterator[tuple[int, int]]:
 
 def with_highest(counts: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int, int]]:
     """Add to each pair's count the highest one among the pairs of its first token."""
-    for _, pairs in groupby(counts, lambda found: found[0] >> 32):
+    for _, pairs in groupby(counts, lambda found: found[0] >> ID_BITS):
         pairs = list(pairs)
         highest = max(map(itemgetter(1), pairs))
         yield from ((pair, count, highest) for pair, count in pairs)
@@ -212,7 +217,7 @@ def _tokenizers(a: str, b: str) -> tuple[ByteBpe, PieceBpe]:
 
 
 def align_tokens(
-    docs: DataFrame, a: str, b: str, doc_id: str = "doc_id", text: str = "text", run_tokens: int = 1_500_000, piece_chars: int = 500_000
+    docs: DataFrame, a: str, b: str, doc_id: str = "doc_id", text: str = "text", run_tokens: int = 1_000_000, piece_chars: int = 500_000
 ) -> tuple[DataFrame, DataFrame]:
     """Links between the tokens that two tokenizers give the same bytes.
 
@@ -290,12 +295,14 @@ def _stored(run: Run, number: int) -> pa.RecordBatch:
     ids = pa.concat_arrays(run.ids)
     docs = pa.StructArray.from_arrays([ids, *map(pa.array, totals), pa.array(hashes)], ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"])
     parts, records, counts = [], [], []
-    dealt = (run.records[0] >> 32) % PARTS
-    for part in np.unique(dealt):
-        found = run.records[:, dealt == part]
+    keys, links = run.records
+    all_records = np.stack([keys >> DOC_BITS, keys & (1 << DOC_BITS) - 1, links])
+    dealt = (all_records[0] >> ID_BITS) % PARTS
+    for part in np.flatnonzero(np.bincount(dealt)):
+        found = all_records[:, dealt == part]
         parts.append(part)
         records.append(_pack(found.T))
-        counts.append(_pack(np.stack(np.unique(found[0], return_counts=True), axis=1)))
+        counts.append(_pack(_summed(found[0]).T))
     lists = pa.ListArray.from_arrays(pa.array([0] + [len(ids)] * (len(parts) + 1), pa.int32()), docs)
     values = [pa.array([number] * (len(parts) + 1), pa.int64()), pa.array([-1, *parts], pa.int32()), lists]
     return pa.RecordBatch.from_arrays([*values, pa.array([None, *records], pa.binary()), pa.array([None, *counts], pa.binary())], _COLUMNS)
@@ -338,4 +345,4 @@ def _added(held: pa.Table, shares: pa.Table) -> pa.Table:
 def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for row in _single_rows(batches):
         pairs, counts, highest = _unpack(row.column("totals")[0].as_py(), 3)
-        yield pa.RecordBatch.from_arrays([*map(pa.array, (pairs >> 32, pairs & 0xFFFFFFFF, counts, counts == highest))], ["a_id", "b_id", "n_docs", "best"])
+        yield pa.RecordBatch.from_arrays([*map(pa.array, (pairs >> ID_BITS, pairs & (1 << ID_BITS) - 1, counts, counts == highest))], ["a_id", "b_id", "n_docs", "best"])
