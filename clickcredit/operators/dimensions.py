@@ -93,6 +93,30 @@ def name_at_arrival(events: DataFrame, names: DataFrame) -> DataFrame:
     return events.join(names, valid).drop("_id", "valid_from", "valid_to")
 
 
+def deleted_accounts(users: DataFrame, changes: DataFrame) -> DataFrame:
+    """``user_id`` of accounts that the feed deletes and does not create again."""
+    gone = changes.where((F.col("op") == "d") & F.col("id").isNotNull()).select("id").distinct()
+    return gone.join(current_users(users, changes), "id", "left_anti").withColumnRenamed("id", "user_id")
+
+
+PERSONAL_COLUMNS = ("user_agent", "ip_address", "shipping_address", "billing_address")
+
+
+def erase_accounts(events: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Events with the user id and personal columns of deleted accounts set to NULL, marked by ``erased``.
+
+    Rows and all other values stay, so the events still count in reports.  Events
+    that were cleaned before keep their mark.
+    """
+    hit = F.col("_gone").isNotNull()
+    personal = {"user_id", *PERSONAL_COLUMNS}
+    before = F.coalesce("erased", F.lit(False)) if "erased" in events.columns else F.lit(False)
+    joined = events.join(deleted.select(F.col("user_id").alias("_gone")), F.col("user_id") == F.col("_gone"), "left")
+    return joined.select(
+        *[F.when(~hit, F.col(c)).alias(c) if c in personal else F.col(c) for c in events.columns if c != "erased"],
+        (hit | before).alias("erased"))
+
+
 def created_after(changes: DataFrame) -> DataFrame:
     """Per user id, the latest create in the feed (``_created_at``)."""
     return (changes.where(F.col("op") == "c")

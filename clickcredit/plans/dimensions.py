@@ -96,8 +96,39 @@ def load_products_dimension(spark: SparkSession, root: str, target: str | None =
     return stored(good, f"{base}/products").select("id", "name", "description", "price")
 
 
+def erase_deleted_accounts(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Write both logs again without the personal data of deleted accounts, and list what became of each row."""
+    deleted = D.deleted_accounts(tables.users_scan(spark, root), tables.user_changes(spark, root))
+    base, cleaned = target or run_dir(spark, "cleaned_logs"), []
+    for stream, log in (("clicks", tables.click_log(spark, root)), ("checkouts", tables.checkout_log(spark, root))):
+        name = tables.CLICK_LOG if stream == "clicks" else tables.CHECKOUT_LOG
+        rows = stored(D.erase_accounts(log, deleted), f"{base}/{name}.parquet")
+        cleaned.append(rows.withColumn("stream", F.lit(stream)))
+    return cleaned[0].unionByName(cleaned[1], allowMissingColumns=True).select(
+        "stream", "topic_partition", "topic_offset", "user_id", *D.PERSONAL_COLUMNS, "erased")
+
+
 # DuckDB statements of what the dimension jobs return.
 
+ERASE_DELETED_ACCOUNTS_SQL = """
+WITH feed AS (SELECT DISTINCT id, change_seq, op FROM user_changes),
+deleted AS (SELECT id FROM feed WHERE op IN ('c', 'd') GROUP BY id HAVING arg_max(op, change_seq) = 'd'),
+events AS (
+  SELECT 'clicks' AS stream, topic_partition, topic_offset, user_id, user_agent, ip_address,
+         NULL AS shipping_address, NULL AS billing_address FROM click_log
+  UNION ALL
+  SELECT 'checkouts', topic_partition, topic_offset, user_id, user_agent, ip_address,
+         shipping_address, billing_address FROM checkout_log)
+SELECT stream, topic_partition, topic_offset,
+       CASE WHEN d.id IS NULL THEN user_id END AS user_id,
+       CASE WHEN d.id IS NULL THEN user_agent END AS user_agent,
+       CASE WHEN d.id IS NULL THEN ip_address END AS ip_address,
+       CASE WHEN d.id IS NULL THEN shipping_address END AS shipping_address,
+       CASE WHEN d.id IS NULL THEN billing_address END AS billing_address,
+       d.id IS NOT NULL AS erased
+FROM events e LEFT JOIN deleted d ON e.user_id = d.id
+"""
+
 USERS_SCAN_SQL = "SELECT id, username FROM shop_users"
 
 PRODUCTS_SCAN_SQL = "SELECT id, name, price FROM catalog_products"

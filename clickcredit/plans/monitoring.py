@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickcredit.operators import lateness, monitoring, throughput
+from clickcredit.operators import delays, lateness, monitoring, throughput
 from clickcredit.session import run_dir
 from clickcredit.sources import tables
 
@@ -80,6 +80,11 @@ def watermark_progress(spark: SparkSession, root: str) -> DataFrame:
     return lateness.watermark_progress(_events(spark, root), 10)
 
 
+def watermark_delay_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """What watermark delays from 10 seconds to 4 hours drop, and the attributions this loses or changes."""
+    return delays.delay_sweep(tables.click_log(spark, root), tables.checkout_log(spark, root), tables.users_scan(spark, root))
+
+
 # DuckDB statements of what the monitoring jobs return.
 
 _COUNTERS = "('gc_time_ms_total', 'source_bytes_consumed_total')"
@@ -196,3 +201,35 @@ SELECT a.stream, a.minute, a.arrivals,
        coalesce(l.late, 0) AS late
 FROM a LEFT JOIN l USING (stream, minute)
 """
+
+_SEEN = """SELECT *, row_number() OVER () AS row, epoch_us(max(datetime_occured) OVER (
+    ORDER BY arrival_time, topic_partition, topic_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+  ) - epoch_us(datetime_occured) AS behind FROM {log} WHERE datetime_occured IS NOT NULL"""
+
+WATERMARK_DELAY_SWEEP_SQL = f"""
+WITH d AS (SELECT CAST(unnest([10, 60, 600, 14400]) AS INTEGER) AS delay_seconds),
+k AS ({_SEEN.format(log="click_log")}),
+o AS ({_SEEN.format(log="checkout_log")}),
+pairs AS (
+  SELECT o.row, o.behind AS own, k.behind, k.click_id, k.datetime_occured AS click_time, k.arrival_time
+  FROM o JOIN k ON o.user_id = k.user_id AND o.product_id = k.product_id
+   AND o.datetime_occured BETWEEN k.datetime_occured AND k.datetime_occured + INTERVAL 60 MINUTE
+  WHERE o.user_id IN (SELECT id FROM shop_users)),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY row ORDER BY click_time, click_id NULLS LAST, arrival_time) AS place FROM pairs),
+left_over AS (
+  SELECT *, row_number() OVER (PARTITION BY delay_seconds, row ORDER BY place) AS rn
+  FROM ranked, d WHERE coalesce(greatest(own, behind), -1) < delay_seconds * CAST(1000000 AS BIGINT)),
+fate AS (
+  SELECT d.delay_seconds, l.row IS NULL AS lost,
+         l.row IS NOT NULL AND (l.click_id IS DISTINCT FROM r.click_id OR l.click_time <> r.click_time) AS changed
+  FROM ranked r CROSS JOIN d LEFT JOIN left_over l ON l.row = r.row AND l.delay_seconds = d.delay_seconds AND l.rn = 1
+  WHERE r.place = 1)
+SELECT delay_seconds,
+       (SELECT count(*) FROM k WHERE behind >= delay_seconds * CAST(1000000 AS BIGINT)) AS dropped_clicks,
+       (SELECT count(*) FROM o WHERE behind >= delay_seconds * CAST(1000000 AS BIGINT)) AS dropped_checkouts,
+       (SELECT count(*) FROM ranked WHERE place = 1) AS attributed,
+       (SELECT count(*) FROM fate f WHERE f.delay_seconds = d.delay_seconds AND lost) AS lost,
+       (SELECT count(*) FROM fate f WHERE f.delay_seconds = d.delay_seconds AND changed) AS changed
+FROM d
+"""

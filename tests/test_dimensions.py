@@ -1,7 +1,9 @@
 """The user dimension against a brute-force replay of the change feed."""
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from clickcredit.operators.dimensions import deleted_accounts, erase_accounts
 from clickcredit.plans import dimensions
 from clickcredit.sources import tables
 
@@ -54,3 +56,16 @@ def test_names_as_of_arrival_match_replay(spark, mid_dir):
             want.append((r.checkout_id, int(r.user_id), state[int(r.user_id)]["username"]))
     have = sorted((r.checkout_id, int(r.user_id), r.user_name) for r in got.itertuples())
     assert have == sorted(want)
+
+
+def test_erasing_twice_changes_nothing(spark):
+    """Made-up accounts: 1 is deleted, 2 deleted and created again, 3 only clicked, 4 is unknown."""
+    users = spark.createDataFrame([(1, "ann"), (2, "bob"), (3, "cy")], "id long, username string")
+    feed = [(1, 1, "d", None), (2, 2, "d", None), (3, 2, "c", "bob"), (3, 2, "c", "bob")]
+    changes = spark.createDataFrame(feed, "change_seq long, id long, op string, username string").withColumn("changed_at", F.current_timestamp())
+    clicks = spark.createDataFrame([(u, "agent", "ip", "kept") for u in (1, 2, 3, 4, None, 1)], "user_id long, user_agent string, ip_address string, url string")
+    once = erase_accounts(clicks, deleted_accounts(users, changes))
+    gone, stay = (None, None, None, "kept", True), [(u, "agent", "ip", "kept", False) for u in (2, 3, 4, None)]
+    assert sorted(map(tuple, once.collect()), key=str) == sorted([gone, gone, *stay], key=str)
+    twice = erase_accounts(once, deleted_accounts(users, changes))
+    assert sorted(map(tuple, twice.collect()), key=str) == sorted(map(tuple, once.collect()), key=str)

@@ -21,6 +21,7 @@ CASES = [
     (dimensions.unknown_user_checkouts, dimensions.UNKNOWN_USER_CHECKOUTS_SQL),
     (dimensions.load_products_dimension, dimensions.LOAD_PRODUCTS_DIMENSION_SQL),
     (dimensions.load_users_dimension, dimensions.LOAD_USERS_DIMENSION_SQL),
+    (dimensions.erase_deleted_accounts, dimensions.ERASE_DELETED_ACCOUNTS_SQL),
     (monitoring.counter_rate, monitoring.COUNTER_RATE_SQL),
     (monitoring.counter_resets, monitoring.COUNTER_RESETS_SQL),
     (monitoring.gauge_summary, monitoring.GAUGE_SUMMARY_SQL),
@@ -32,6 +33,7 @@ CASES = [
     (monitoring.late_events, monitoring.LATE_EVENTS_SQL),
     (monitoring.late_event_counts, monitoring.LATE_EVENT_COUNTS_SQL),
     (monitoring.watermark_progress, monitoring.WATERMARK_PROGRESS_SQL),
+    (monitoring.watermark_delay_sweep, monitoring.WATERMARK_DELAY_SWEEP_SQL),
     (reports.top_click_users, reports.TOP_CLICK_USERS_SQL),
     (reports.product_funnel, reports.PRODUCT_FUNNEL_SQL),
     (reports.click_catalog_mismatch, reports.CLICK_CATALOG_MISMATCH_SQL),
