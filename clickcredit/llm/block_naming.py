@@ -79,7 +79,10 @@ def _names(parts: DataFrame) -> DataFrame:
     """`r1`, `r2`, `n_bytes` and the one integer `name` of each text."""
     key, done, most = ["n_bytes", "place", "block"], None, None
     while True:
-        numbers = parts.select(key).distinct().orderBy(key).withColumn("name", F.monotonically_increasing_id())
+        # Spark samples what it deals rows out by; for a block that is its hash, and only tasks sort the blocks themselves.
+        order = [F.xxhash64(c) if c == "block" else F.col(c) for c in key]
+        numbers = parts.select(key).distinct().repartitionByRange(*order).sortWithinPartitions(*order, *key)
+        numbers = numbers.withColumn("name", F.monotonically_increasing_id())
         named = saved(parts.join(numbers, key).select("r1", "r2", "n_bytes", "places", "place", "name"))
         ended = named.where("places = 1").select("r1", "r2", "n_bytes", "name").distinct()
         done = ended if done is None else done.union(ended)
