@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from clickcredit.llm.spans import SPANS
 
 MOST_STRINGS = 64
+#: Bytes that are looked up at a time; each needs about 20 bytes of memory.
+PART = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -56,8 +58,8 @@ RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 16),
     Rule("hex", r"(?<![0-9a-f])[0-9a-f]{32,}"),
     Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----", base=False),
-    Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,255}", base=False),
-    Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,255}", base=False),
+    Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}", base=False),
+    Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}", base=False),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}", base=False),
 )
 
@@ -134,11 +136,16 @@ class TrigramIndex:
     def read(self, texts: list[str]) -> dict[str, np.ndarray]:
         """Postings: sorted text numbers of each trigram."""
         encoded = [t.encode("utf-8", "replace").lower() for t in texts]
-        data = np.frombuffer(b"\0\0".join(encoded) + b"\0\0", np.uint8).astype(np.uint32)
-        hits = self.numbers[data[:-2] << 16 | data[1:-1] << 8 | data[2:]]
-        places = np.flatnonzero(hits)
+        data = np.frombuffer(b"\0\0".join(encoded) + b"\0\0", np.uint8)
+        found = []
+        for start in range(0, len(data) - 2, PART):
+            part = data[start : start + PART + 2].astype(np.uint32)
+            hits = self.numbers[part[:-2] << 16 | part[1:-1] << 8 | part[2:]]
+            places = np.flatnonzero(hits)
+            found.append((places + start, hits[places]))
+        places, number = map(np.concatenate, zip(*found)) if found else (np.zeros(0, np.int64),) * 2
         starts = np.concatenate([[0], np.cumsum([len(e) + 2 for e in encoded])])
-        owner, number = np.searchsorted(starts, places, "right") - 1, hits[places]
+        owner = np.searchsorted(starts, places, "right") - 1
         return {t: np.unique(owner[number == i + 1]) for i, t in enumerate(self.trigrams)}
 
 
@@ -168,16 +175,27 @@ class Scanner:
         return [list(map(named, sorted(spans))) for spans in found]
 
 
-def secret_spans(docs: DataFrame, text: str = "text", into: str = "spans", block: int = 500) -> DataFrame:
+def _blocks(texts: list[str], chars: int) -> Iterator[list[str]]:
+    """Runs of texts with at most so many characters in all; a longer text is alone."""
+    block, size = [], 0
+    for text in texts:
+        if block and size + len(text) > chars:
+            yield block
+            block, size = [], 0
+        block.append(text)
+        size += len(text)
+    if block:
+        yield block
+
+
+def secret_spans(docs: DataFrame, text: str = "text", into: str = "spans", block_chars: int = 1 << 21) -> DataFrame:
     """Add the secrets of every whole text as an array of spans; null counts as empty."""
 
     @F.pandas_udf(SPANS)
     def scan(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         scanner = Scanner()
         for batch in batches:
-            texts, out = batch.tolist(), []
-            for i in range(0, len(texts), block):
-                out += scanner.scan(texts[i : i + block])
+            out = [spans for block in _blocks(batch.tolist(), block_chars) for spans in scanner.scan(block)]
             yield pd.Series([[dict(zip(("kind", "start", "end", "base"), s)) for s in spans] for spans in out], dtype=object)
 
     return docs.withColumn(into, scan(F.coalesce(F.col(text).cast("string"), F.lit(""))))
