@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clickcredit.llm.staging import freeing
 from clickcredit.llm.text_runs import DIGIT, OTHER, Runs, by_text, unfold
 
 #: Memory bound of the remembered words in one Python worker; beyond it they are learnt anew.
@@ -133,7 +134,7 @@ def pack(
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = _tokenizer(name)
-        for whole in batches:
+        for whole in freeing(batches):
             for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
                 owner, rows, tokens = [], [], []
                 for row, ids in enumerate(model.encode(batch.column("text").to_pylist())):

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from clickcredit.llm.boosting import BoostedTrees
 from clickcredit.llm.sampling import sample_evenly
 from clickcredit.llm.spans import SPANS
+from clickcredit.llm.staging import freeing
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -191,7 +193,19 @@ class SpanJudge:
 
 def _new(proposed: list, sure: list) -> list:
     """Candidates that touch no find of the fixed rules."""
-    return [c for c in proposed if not any(s[1] < c[2] and c[1] < s[2] for s in sure)]
+    taken: list[list[int]] = []
+    for start, end in sorted(s[1:3] for s in sure):
+        if taken and start < taken[-1][1]:
+            taken[-1][1] = max(end, taken[-1][1])
+        else:
+            taken.append([start, end])
+    ends = [end for _, end in taken]
+
+    def free(start: int, end: int) -> bool:
+        after = bisect_right(ends, start)
+        return after == len(taken) or taken[after][0] >= end
+
+    return [c for c in proposed if free(*c[1:3])]
 
 
 def fit(texts: list[str], precision: float = 0.99) -> SpanJudge:
@@ -209,13 +223,13 @@ def fit(texts: list[str], precision: float = 0.99) -> SpanJudge:
                 rows[number % 2].append((c[0], features(text, *c), 0))
         for kind, start, end in sure:
             for other in disguised(kind, text[start:end]):
-                rows[number % 2] += _examples(text[:start], other, text[end:], kind, 1)
+                rows[number % 2] += _examples(text[max(0, start - AROUND) : start], other, text[end : end + AROUND], kind, 1)
     draw = random.Random(11)
     for number in range(PLACES if texts else 0):
         text = draw.choice(texts)
         place = text.find(" ", draw.randint(0, len(text))) + 1
         for kind, span, label in invented(draw):
-            rows[number % 2] += _examples(text[:place], span, " " + text[place:], kind, label)
+            rows[number % 2] += _examples(text[max(0, place - AROUND) : place], span, " " + text[place : place + AROUND], kind, label)
     judge = SpanJudge()
     if any(len({r[2] for r in half}) < 2 for half in rows):
         return judge
@@ -248,7 +262,7 @@ def personal_spans(docs: DataFrame, judge: SpanJudge, text: str = "text", into:
     @F.pandas_udf(SPANS)
     def find(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         names = ("kind", "start", "end", "base")
-        for batch in batches:
+        for batch in freeing(batches):
             yield pd.Series([[dict(zip(names, s)) for s in known.value.spans(t)] for t in batch], dtype=object)
 
     return docs.withColumn(into, find(F.coalesce(F.col(text).cast("string"), F.lit(""))))
@@ -270,7 +284,7 @@ def redact_column(docs: DataFrame, judge: SpanJudge, text: str = "text") -> Data
 
     @F.pandas_udf("string")
     def redact(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
+        for batch in freeing(batches):
             yield pd.Series([None if t is None else redacted(t, known.value.spans(t)) for t in batch], dtype=object)
 
     return docs.withColumn(text, redact(F.col(text).cast("string")))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.llm.components import connected_components
-from clickcredit.llm.staging import saved, sent_if_few, splittable
+from clickcredit.llm.staging import freeing, saved, sent_if_few, splittable
 from clickcredit.llm.text_runs import by_text
 
 #: Bound of the list of frequent shingles that every task gets.
@@ -125,7 +125,7 @@ def similar_documents(
 
 def _rows(batches: Iterator[pa.RecordBatch], words: int, part) -> Iterator[pa.RecordBatch]:
     """Per document: its id, the size of its set, the set's hash and the chosen part of the set."""
-    for whole in batches:
+    for whole in freeing(batches):
         for batch in (whole.slice(i, 1000) for i in range(0, whole.num_rows, 1000)):
             sizes, keys, grams = [], [], []
             for found in shingles(batch.column("text").to_pylist(), words):
@@ -163,7 +163,7 @@ def _rare_columns(matrix: DataFrame, percent: int) -> DataFrame:
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, entries = known.value
-        for batch in batches:
+        for batch in freeing(batches):
             found = []
             for row, key in enumerate(batch.column("key").to_pylist()):
                 grams = batch.column("grams")[row].values.to_numpy()

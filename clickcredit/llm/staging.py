@@ -2,11 +2,18 @@
 
 from __future__ import annotations
 
+import ctypes
+from collections.abc import Iterator
+from typing import TypeVar
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickcredit.session import ensure_checkpointing
 
+Batch = TypeVar("Batch")
+
 #: Most ids that are sent to every task; a longer list is joined by a shuffle.
 MAX_SENT_IDS = 1_000_000
 
@@ -38,3 +45,16 @@ def small_batches(spark: SparkSession, size: str = "4m") -> None:
     workers each hold several times over.
     """
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", size)
+
+
+def freeing(batches: Iterator[Batch]) -> Iterator[Batch]:
+    """The batches of a task; after the last one, memory that its Python worker has freed goes back to the system.
+
+    Workers live on from stage to stage, and the C library otherwise keeps for
+    each what its largest task so far has needed.
+    """
+    yield from batches
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU library has it
+    if trim:
+        trim(0)

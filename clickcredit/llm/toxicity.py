@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickcredit.llm.sampling import sample_evenly
+from clickcredit.llm.staging import freeing
 from clickcredit.llm.text_runs import LETTER, Runs, by_text
 
 WINDOW, STEP, HIDDEN = 32, 16, 8
@@ -278,7 +279,7 @@ def score_column(docs: DataFrame, model: ToxicityModel, text: str = "text", into
 
     @F.pandas_udf("double")
     def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in batches:
+        for batch in freeing(batches):
             yield pd.Series(known.value.scores(batch))
 
     return docs.withColumn(into, score(F.coalesce(F.col(text).cast("string"), F.lit(""))))

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import tempfile
+import time
 
 import numpy as np
 import pytest
@@ -105,6 +106,29 @@ def test_personal_data_rules_equal_their_patterns():
     assert [k for k, *_ in found] == ["ip", "card", "phone"]
 
 
+def test_candidates_beside_finds_equal_a_comparison_of_all():
+    draw = random.Random(5)
+    for _ in range(200):
+        spans = [("", a, a + draw.randint(1, 9)) for a in (draw.randint(0, 60) for _ in range(draw.randint(0, 12)))]
+        found, sure = spans[::2], spans[1::2]
+        assert personal_data._new(found, sure) == [c for c in found if not any(s[1] < c[2] and c[1] < s[2] for s in sure)]
+
+
+def test_a_text_full_of_addresses_takes_seconds():
+    text = "ask ann (at) example.com or bob@example.com today " * 20_000
+    began = time.process_time()
+    assert len(personal_data._new(personal_data.candidates(text), personal_data.base_spans(text))) == 20_000
+    assert time.process_time() - began < 10
+
+
+def test_secrets_are_found_across_the_parts_of_the_index(monkeypatch):
+    """Made-up credentials at every place around the end of a part."""
+    texts = ["x" * n + " password: hunter2hunter2 " + "gh" + "p_" + "z" * 300 for n in range(40)]
+    whole = secret_scan.Scanner().scan(texts)
+    monkeypatch.setattr(secret_scan, "PART", 7)
+    assert secret_scan.Scanner().scan(texts) == whole and all(len(s) == 2 and s[1][2] == len(t) for s, t in zip(whole, texts))
+
+
 def test_disguised_personal_data_is_learnt_and_redacted():
     # Names, addresses and numbers are made up.
     draw = random.Random(4)
