@@ -27,7 +27,7 @@ from clickcredit.sinks.keyed import KeyedTable
 
 
 def event_tables(spark, path: str, kind: str) -> tuple[KeyedTable, KeyedTable]:
-    """The (sink, survivors) tables of one event kind below ``path``."""
+    """The (sink, survivors) tables of one event kind below ``path``; the latter holds keys and moments only."""
     id_col, _ = dedup.event_spec(kind)
     sink = KeyedTable(spark, f"{path}/sink", [id_col])
     survivors = KeyedTable(spark, f"{path}/survivors", [id_col, "product_id", "user_id"])
@@ -38,22 +38,16 @@ def merge_event_batch(batch: DataFrame, kind: str, sink: KeyedTable, survivors:
                       batch_id: int, clock, per_id_order: str = "arrival") -> None:
     """Apply one batch of landed event rows; batch ids start at 0."""
     id_col, cols = dedup.event_spec(kind)
-    keys = [id_col, "product_id", "user_id"]
-    fresh = dedup.group_survivors(batch, kind).withColumn("_fresh", F.lit(True))
-    if batch_id == 0:
-        candidates = fresh
-    else:
-        before = survivors.read(before=batch_id)
-        # Stored survivors of the groups this batch touches (NULL equals NULL).
-        touched = fresh.select(*[F.col(k).alias(f"_t_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = before[k].eqNullSafe(touched[f"_t_{k}"])
-            cond = c if cond is None else cond & c
-        stored = before.join(touched, cond, "left_semi").withColumn("_fresh", F.lit(False))
-        candidates = stored.unionByName(fresh)
+    keys, moments = [id_col, "product_id", "user_id"], ["datetime_occured", "arrival_time", "topic_offset"]
+    candidates = batch.where(F.col(id_col).isNotNull()).select(*cols, "arrival_time", "topic_offset", F.lit(True).alias("_fresh"))
+    if batch_id > 0:
+        # Of a stored survivor, its moments decide whether a new row beats it.  One
+        # that was replaced is later than its successor, so it never wins.
+        stored = survivors.written(before=batch_id).select(*keys, *moments, F.lit(False).alias("_fresh"))
+        candidates = candidates.unionByName(stored, allowMissingColumns=True)
     # A stored survivor wins ties, so re-delivered rows never count as changes.
-    winners = first_row(candidates, keys, [*dedup.survivor_order(), "_fresh"])
+    # Dealt out by id, the rows move once for both picks, per group and per id.
+    winners = first_row(candidates.repartition(id_col), keys, [*dedup.survivor_order(), "_fresh"])
     changed = winners.where(F.col("_fresh")).drop("_fresh").cache()
     try:
         if per_id_order == "arrival":
@@ -61,7 +55,7 @@ def merge_event_batch(batch: DataFrame, kind: str, sink: KeyedTable, survivors:
         else:
             per_id = last_row(changed, [id_col], ["datetime_occured", "arrival_time"])
         rows = dedup.sink_columns(per_id, kind, clock)
-        survivors.upsert(changed, batch_id)
+        survivors.upsert(changed.select(*keys, *moments), batch_id)
         sink.upsert(rows, batch_id)
     finally:
         changed.unpersist()
