@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql import types as T
 
 from clickcredit.functions.money import double_money_overflows, float_money_overflows, float_to_money
 from clickcredit.functions.time import utc_day
@@ -106,17 +107,33 @@ def reused_ids(log: DataFrame, id_col: str, stream: str) -> DataFrame:
             .select(F.lit(stream).alias("stream"), "event_id", "pairs", "rows", "first_time", "last_time"))
 
 
+def _digest(rows: DataFrame, columns: list[str]) -> Column:
+    """SHA-256 of the values in ``columns``: equal for rows that a grouping finds equal, NULL included."""
+    def text(name: str) -> Column:
+        value, kind = F.col(name), rows.schema[name].dataType
+        if isinstance(kind, (T.FloatType, T.DoubleType)):
+            value = value + F.lit(0).cast(kind)  # turns -0.0 into 0.0
+        elif isinstance(kind, T.TimestampType):
+            value = F.unix_micros(value)
+        value = value.cast("string")
+        sized = F.concat(F.octet_length(value).cast("string"), F.lit(":"), value)
+        return F.coalesce(sized, F.lit("-")).cast("binary")
+
+    return F.unhex(F.sha2(F.concat(*[text(c) for c in columns]), 256))
+
+
 def duplicate_counts(log: DataFrame, id_col: str, stream: str) -> DataFrame:
     """Per arrival day: rows, distinct rows, distinct payloads, distinct ids.
 
     Distinct rows are distinct (partition, offset) pairs: rows equal in both
-    are exact copies.  Payloads compare every column but the landing ones.
+    are exact copies.  Payloads compare every column but the landing ones, by
+    their SHA-256, so that tasks hold 32 bytes of each.
     """
     payload = [c for c in log.columns if c not in ("topic_partition", "topic_offset", "arrival_time")]
     return log.groupBy(utc_day("arrival_time").alias("day")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_distinct(F.struct("topic_partition", "topic_offset", "arrival_time")).alias("distinct_rows"),
-        F.count_distinct(F.struct(*payload)).alias("distinct_payloads"),
+        F.count_distinct(_digest(log, payload)).alias("distinct_payloads"),
         F.count_distinct(id_col).alias("distinct_ids"),
     ).select(F.lit(stream).alias("stream"), "day", "rows", "distinct_rows", "distinct_payloads",
              "distinct_ids")

@@ -29,3 +29,11 @@ def test_survivors_keep_only_what_decides(spark, tmp_path):
         merge_event_batch(batch, "clicks", sink, survivors, min(number, 1), NOON, "event_time")
     assert "user_agent" not in survivors.written().columns
     assert {(r.click_id, float(r.price)) for r in sink.read().collect()} == {("a", 2.0), ("b", 1.0), ("c", 3.0)}
+
+
+def test_payloads_are_compared_by_digest(spark):
+    log = _clicks(spark, ("a", 1, 0.0, 1, 0), ("a", 1, -0.0, 1, 1), ("a", 1, None, 1, 2), (None, 1, None, 1, 3))
+    counts = quality.duplicate_counts(log, "click_id", "clicks")
+    row = counts.first()
+    assert (row["rows"], row.distinct_rows, row.distinct_payloads, row.distinct_ids) == (4, 4, 3, 1)
+    assert "sha2(" in counts._jdf.queryExecution().optimizedPlan().toString()
