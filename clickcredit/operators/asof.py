@@ -110,14 +110,14 @@ def next_at_or_after(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
             known = pa.concat_tables([held, known])
             is_target = known.column("_kind").to_numpy() == 1
             latest = np.maximum.accumulate(np.where(is_target, np.arange(len(is_target)), 0))
-            answers = known.take(pa.array(latest))
-            same = np.ones(len(latest), dtype=bool)
+            probes = np.flatnonzero(~is_target)
+            answers = latest[probes]
+            same = np.ones(len(probes), dtype=bool)
             for k in keys:
-                equal = pc.equal(known.column(k), answers.column(k))
+                equal = pc.equal(known.column(k).take(pa.array(probes)), known.column(k).take(pa.array(answers)))
                 same &= pc.fill_null(equal, False).to_numpy()
-            probes = np.flatnonzero(~is_target)
-            found = known.take(pa.array(latest[probes], mask=~same[probes]))
-            asked = rows.take(pa.array(probes - 1))
+            found = known.select(["_t"] + target_cols).take(pa.array(answers, mask=~same))
+            asked = rows.select(keys + ["_t"] + probe_cols).take(pa.array(probes - 1))
             held = known.slice(int(latest[-1]), 1)
             out = [*(asked.column(c) for c in keys + ["_t"] + probe_cols),
                    *(found.column(c) for c in ["_t"] + target_cols)]

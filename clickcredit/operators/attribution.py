@@ -208,6 +208,15 @@ def _matchable(checkouts: DataFrame) -> Column:
             & F.col("datetime_occured").isNotNull())
 
 
+def _clicks_in_question(clicks: DataFrame, checkouts: DataFrame) -> DataFrame:
+    """Clicks of a user on a product that this user checked out at some time.
+
+    No other click can lead to a checkout, so only these are put in order.
+    """
+    bought = checkouts.where(_matchable(checkouts)).select("user_id", "product_id")
+    return clicks.join(bought, ["user_id", "product_id"], "left_semi")
+
+
 def _click_targets(clicks: DataFrame, sign: int) -> DataFrame:
     usable = clicks.where(F.col("user_id").isNotNull() & F.col("product_id").isNotNull()
                           & F.col("datetime_occured").isNotNull())
@@ -230,7 +239,8 @@ def first_click_per_checkout_asof(checkouts: DataFrame, clicks: DataFrame,
     window_us = lookback_minutes * 60_000_000
     probes = checkouts.where(_matchable(checkouts)).withColumn(
         "_t", F.unix_micros("datetime_occured") - window_us)
-    found = next_at_or_after(probes, _click_targets(clicks, 1), ["user_id", "product_id"],
+    targets = _clicks_in_question(_click_targets(clicks, 1), checkouts)
+    found = next_at_or_after(probes, targets, ["user_id", "product_id"],
                              ["click_id", "_click_arrival_us"])
     hit = F.col("_target_t") <= F.unix_micros("datetime_occured")
     matched = found.select(
@@ -291,6 +301,7 @@ def first_click_per_user_product_asof(checkouts: DataFrame, clicks: DataFrame,
     click_probes = usable.select(
         "user_id", "product_id", F.unix_micros("datetime_occured").alias("_t"),
         "click_id", F.unix_micros("arrival_time").alias("_click_arrival_us"))
+    click_probes = _clicks_in_question(click_probes, checkouts)
     targets = checkouts.where(_matchable(checkouts)).select(
         "user_id", "product_id", F.unix_micros("datetime_occured").alias("_t"),
         *_CHECKOUT_TARGET, F.unix_micros("arrival_time").alias("_checkout_arrival_us"))

@@ -37,3 +37,9 @@ def test_payloads_are_compared_by_digest(spark):
     row = counts.first()
     assert (row["rows"], row.distinct_rows, row.distinct_payloads, row.distinct_ids) == (4, 4, 3, 1)
     assert "sha2(" in counts._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_only_clicks_on_bought_products_are_ordered(spark):
+    clicks = _clicks(spark, ("a", 1, 1.0, 1, 0), ("b", 2, 1.0, 1, 1), ("c", None, 1.0, 1, 2))
+    bought = _clicks(spark, ("x", 1, 1.0, 9, 5), ("y", None, 1.0, 9, 6))
+    assert [r.click_id for r in attribution._clicks_in_question(clicks, bought).collect()] == ["a"]
