@@ -39,6 +39,12 @@ def test_payloads_are_compared_by_digest(spark):
     assert "sha2(" in counts._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_filters_do_not_parse_messages_again(spark):
+    events = jobs.decoded_events(spark.createDataFrame([], ENVELOPE_SCHEMA), "clicks")
+    plan = events.where(F.col("user_id") > 0)._jdf.queryExecution()
+    assert plan.analyzed().toString() and plan.optimizedPlan().toString().count("parseJson") <= 2
+
+
 def test_only_clicks_on_bought_products_are_ordered(spark):
     clicks = _clicks(spark, ("a", 1, 1.0, 1, 0), ("b", 2, 1.0, 1, 1), ("c", None, 1.0, 1, 2))
     bought = _clicks(spark, ("x", 1, 1.0, 9, 5), ("y", None, 1.0, 9, 6))
