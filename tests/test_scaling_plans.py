@@ -45,6 +45,13 @@ def test_filters_do_not_parse_messages_again(spark):
     assert plan.analyzed().toString() and plan.optimizedPlan().toString().count("parseJson") <= 2
 
 
+def test_text_is_not_cast_from_variants(spark):
+    """Casting a variant to the whole payload takes longer than reading the message as JSON again."""
+    decoded = jobs.decoded_events(spark.createDataFrame([], ENVELOPE_SCHEMA), "clicks")
+    plan = decoded._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json(" in plan and "$, StructField(" not in plan
+
+
 def test_only_clicks_on_bought_products_are_ordered(spark):
     clicks = _clicks(spark, ("a", 1, 1.0, 1, 0), ("b", 2, 1.0, 1, 1), ("c", None, 1.0, 1, 2))
     bought = _clicks(spark, ("x", 1, 1.0, 9, 5), ("y", None, 1.0, 9, 6))
