@@ -25,15 +25,20 @@ def land_topics_query(envelopes: DataFrame, logs: dict[str, str], quarantine: st
     whatever micro-batch, is known by its partition and offset.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
-        rejected = []
-        for topic, log in logs.items():
-            decoded = wire.decode_messages(batch, topic).dropDuplicates(PLACE)
-            landed = _landed_before(decoded, log, batch_id)
-            events = wire.landed(decoded)
-            write_batch(events.join(landed, PLACE, "left_anti").select(*events.columns), log, batch_id)
-            rejected.append(decoded.where("malformed").select(
-                F.lit(topic).alias("topic"), *PLACE, "arrival_time", "message_key", "message_value"))
-        write_batch(reduce(DataFrame.unionByName, rejected), quarantine, batch_id)
+        # Kept for the micro-batch: its first offset, the log and the quarantine all read the decoded messages.
+        messages = {topic: wire.decode_messages(batch, topic).dropDuplicates(PLACE).persist() for topic in logs}
+        try:
+            for topic, log in logs.items():
+                landed = _landed_before(messages[topic], log, batch_id)
+                events = wire.landed(messages[topic])
+                write_batch(events.join(landed, PLACE, "left_anti").select(*events.columns), log, batch_id)
+            rejected = [decoded.where("malformed").select(
+                F.lit(topic).alias("topic"), *PLACE, "arrival_time", "message_key", "message_value")
+                for topic, decoded in messages.items()]
+            write_batch(reduce(DataFrame.unionByName, rejected), quarantine, batch_id)
+        finally:
+            for decoded in messages.values():
+                decoded.unpersist()
 
     return start(envelopes.writeStream.foreachBatch(land), name, checkpoint, trigger)
 
