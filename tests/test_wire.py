@@ -85,3 +85,22 @@ def test_times_outside_the_layout_and_repeated_fields(spark):
     found = {r["topic_offset"]: r for r in wire.decode_clicks(env).collect()}
     assert [found[i]["malformed"] for i in range(5)] == [True, True, True, False, False]
     assert found[4]["price"] == 2.0
+
+
+def test_only_unclear_messages_are_parsed_for_their_types(spark):
+    """Made-up messages: the plain ones settle without a variant, the odd ones get the reason of a strict decoder."""
+    time = '"datetime_occured": "2024-03-10 00:00:15.608"'
+    plain = ['{"click_id": "a", "user_id": 1, "price": 2.5, %s}' % time, '{"click_id":"a","product":null}', '{}',
+             r'{"click_id": "a", "product": "xé \"y\" [z]", "price": 3}']
+    odd = {'{"click_id": 5}': "bad_type", '{"click_id": "5", "click_id": 5}': "bad_type", r'{"click_id": "5", "click\u005fid": 5}': "bad_type",
+           r'{"click_id": 5, "a\"click_id": "x"}': "bad_type", '{"click_id": "a", "click_id" : 5}': "bad_type",
+           '{"url": "click_id", "click_id": true}': "bad_type", '{"user_id": "1"}': "bad_type", '{"user_id": 1.0}': "bad_type",
+           '{"price": "NaN"}': "bad_type", '{"price": NaN}': "not_json", "{'click_id': 'a'}": "not_json",
+           '{"click_id": "a"} x}': "not_json", '[{"click_id": "a"}': "not_json", '{"click_id": "a"': "not_json",
+           '{"datetime_occured": "2024-03-10"}': "bad_time", '{"click_id": "a", "x": {"click_id": 5}}': None,
+           '{"click_id": 5, "click_id": "a"}': None, ' {"click_id": "a", "price": -0.0}': None}
+    rows = spark.createDataFrame([(m,) for m in [*plain, *odd]], "message_value string")
+    checked = wire.with_validation(rows, wire.CLICK_FIELDS).select("message_value", "reject_reason", F.col("_v").isNull()).collect()
+    found = {message: (reason, settled) for message, reason, settled in checked}
+    assert {m: found[m] for m in plain} == {m: (None, True) for m in plain}
+    assert {m: found[m][0] for m in odd} == odd
