backfill_then_go_live: let micro-batches skip stored history

Symptom: Every micro-batch read all stored clicks and checkouts, however old, to pair its own events with those around them.
Evidence: The stored files had no bounds of their event times, because Spark's default timestamp form in Parquet has none. On 0.10 GB the job read 17,428,914 rows for 1.17 million landed clicks.
Fix: These files are written with bounded timestamps, and checkouts in order of time as clicks already were.
Effect: at 1 GB of input CPU 1229 -> 940 s, shuffle 4.61 -> 4.62 GB, spill 0.00 -> 0.00 GB, read 9.97 -> 4.67 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 656 -> 656 MB; at 6 GB of input CPU 4568 -> 3948 s, shuffle 29.74 -> 29.75 GB, spill 27.26 -> 27.19 GB, read 63.92 -> 27.76 GB, longest task 143 -> 119 s, peak JVM execution memory of a task 1560 -> 1560 MB; with hot keys, at 1 GB of input CPU 1119 -> 1049 s, shuffle 4.35 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 9.90 -> 4.57 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 405 -> 405 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -39,6 +41,22 @@ def pin_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", UTC)
 
 
+@contextlib.contextmanager
+def bounded_times(spark: SparkSession) -> Iterator[None]:
+    """Write Parquet timestamps in a form that has bounds, so that readers of a time range skip the rest.
+
+    Spark's default form (INT96) has none, and every reader scans the whole table.
+    The session's own setting is restored afterwards.
+    """
+    key = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared scratch folder, as named by ``spark.checkpoint.dir``.
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from clickcredit.operators import attribution, quality
@@ -56,3 +57,23 @@ def test_only_clicks_on_bought_products_are_ordered(spark):
     clicks = _clicks(spark, ("a", 1, 1.0, 1, 0), ("b", 2, 1.0, 1, 1), ("c", None, 1.0, 1, 2))
     bought = _clicks(spark, ("x", 1, 1.0, 9, 5), ("y", None, 1.0, 9, 6))
     assert [r.click_id for r in attribution._clicks_in_question(clicks, bought).collect()] == ["a"]
+
+
+def test_later_batches_can_skip_stored_events(spark, tmp_path):
+    """Stored events have bounds of their times, without which every micro-batch would read all of them."""
+    times = "spark.sql.parquet.outputTimestampType"
+    before = spark.conf.get(times)
+    clicks = _clicks(spark, ("a", 1, 1.0, 1, 0), ("b", 1, 1.0, 700, 1)).unionByName(
+        _clicks(spark, ("n", 1, 1.0, 1, 2)).withColumn("datetime_occured", F.lit(None).cast("timestamp")))
+    checkouts = clicks.select(F.col("click_id").alias("checkout_id"), "*", *[  # made-up purchases at the times of the clicks
+        F.lit(None).cast(kind).alias(c) for c, kind in (("payment_method", "string"), ("total_amount", "float"),
+                                                        ("shipping_address", "string"), ("billing_address", "string"))])
+    names = spark.createDataFrame([(1, "Ann", None, None)], "id long, username string, valid_from timestamp, valid_to timestamp")
+    jobs.backfill_attributions(clicks, checkouts, names, str(tmp_path))
+    for kind in ("clicks", "checkouts"):
+        files = [pq.ParquetFile(f).metadata for f in (tmp_path / kind / f"batch={jobs.HISTORY}").glob("*.parquet")]
+        time = files[0].schema.names.index("datetime_occured")
+        assert sum(f.num_rows for f in files) == 3
+        assert any(f.row_group(0).column(time).statistics.has_min_max for f in files if f.num_rows)
+    assert spark.conf.get(times) == before
+    assert {(r.checkout_id, r.click_id) for r in jobs.exact_attributions(spark, str(tmp_path)).collect()} == {("a", "a"), ("n", None)}
